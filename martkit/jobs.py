@@ -326,3 +326,38 @@ def check_fact_invariants(spark: SparkSession, folder: str) -> DataFrame:
 def check_store_matching(spark: SparkSession, folder: str) -> DataFrame:
     """How order-line store names match the register, directly or by alias."""
     return C.check_store_matching(star(spark, folder))
+
+
+# -- streams ------------------------------------------------------------------
+
+def stream_order_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the milestone extract into the latest-state table; final state."""
+    from martkit.session import new_run_dir
+    from martkit.streaming import orders as S
+    run = new_run_dir(spark, "order-state")
+    q = S.start_order_state_stream(S.read_stream(spark, folder, "stg_order_updates"),
+                                   f"{run}/state", f"{run}/checkpoint")
+    q.awaitTermination()
+    return S.read_order_state(spark, f"{run}/state")
+
+
+def stream_order_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the order extract into the fact table; the appended rows."""
+    from martkit.session import new_run_dir
+    from martkit.streaming import orders as S
+    run = new_run_dir(spark, "order-fact")
+    q = S.start_order_fact_stream(S.read_stream(spark, folder, "stg_orders"), star(spark, folder),
+                                  f"{run}/fact", f"{run}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{run}/fact")
+
+
+def stream_completeness_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the order extract into the completeness report; the final report."""
+    from martkit.session import new_run_dir
+    from martkit.streaming import orders as S
+    run = new_run_dir(spark, "completeness")
+    q = S.start_completeness_stream(S.read_stream(spark, folder, "stg_orders"),
+                                    star(spark, folder), f"{run}/report", f"{run}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{run}/report")

@@ -29,7 +29,8 @@ def builder(master: str = "local[*]", app_name: str = "martkit", shuffle_partiti
     for key, value in RECOMMENDED_CONF.items():
         b = b.config(key, value)
     return (b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-             .config("spark.ui.enabled", "false"))
+             .config("spark.ui.enabled", "false")
+             .config("spark.ui.showConsoleProgress", "false"))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
