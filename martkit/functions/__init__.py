@@ -1,28 +1,3 @@
-"""Column expressions shared by every job.  All are built-in Spark expressions,
-so they run inside whole-stage code generation with no Python worker."""
-
-from martkit.functions.text import (
-    blank_or_placeholder,
-    classify_keywords,
-    clean_name,
-    fold,
-    match_flag,
-    trim_spaces,
-)
-from martkit.functions.parse import (
-    date_key,
-    parse_decimal,
-    parse_grouped_int,
-    parse_int,
-    parse_iso_date,
-    parse_money,
-    parse_us_timestamp,
-)
-from martkit.functions.numeric import mean_of, round_money, round_ratio, share_pct
-
-__all__ = [
-    "blank_or_placeholder", "classify_keywords", "clean_name", "fold", "match_flag",
-    "trim_spaces", "date_key", "parse_decimal", "parse_grouped_int", "parse_int",
-    "parse_iso_date", "parse_money", "parse_us_timestamp", "mean_of", "round_money", "round_ratio",
-    "share_pct",
-]
+"""Column expressions shared by every job, written as Spark SQL text (see
+:mod:`martkit.functions.sql`).  All are built-in Spark expressions, so they run
+inside whole-stage code generation with no Python worker."""

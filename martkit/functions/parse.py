@@ -1,82 +1,84 @@
-"""Tolerant parsers for text cells.  Each returns NULL for anything it cannot read
-and never raises, so ANSI mode can stay on.  Shapes are checked with a regular
-expression first, then values are built from their parts, which makes the
-result independent of the session time zone and of lenient casts."""
+"""Tolerant parsers for text cells, as Spark SQL expressions.  Each yields NULL
+for anything it cannot read and never raises, so ANSI mode can stay on.  Shapes
+are checked with a regular expression first, then values are built from their
+parts, which makes the result independent of the session time zone and of
+lenient casts.  Inputs and outputs are SQL text."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from martkit.functions.sql import lit
 
-_US_TIMESTAMP = r"^ *(\d{1,2})/(\d{1,2})/(\d{4}) +(\d{1,2}):(\d{1,2}) *([AaPp][Mm]) *$"
-_ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-_INTEGER = r"^[+-]?\d+$"
-_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+US_TIMESTAMP = r"^ *(\d{1,2})/(\d{1,2})/(\d{4}) +(\d{1,2}):(\d{1,2}) *([AaPp][Mm]) *$"
+ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
+ISO_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+INTEGER = r"^[+-]?\d+$"
+DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
+#: Amount text that reads as cents under the shipped rule but as thousands under
+#: the documented one: optional minus, 1-3 digits, then groups of ``.ddd``.
+AMBIGUOUS_AMOUNT = r"^-?\d{1,3}(\.\d{3})+$"
 
-def _col(c):
-    return F.col(c) if isinstance(c, str) else c
 
+def _part(x: str, pattern: str, i: int, dtype: str = "int") -> str:
+    return f"CAST(regexp_extract({x}, {lit(pattern)}, {i}) AS {dtype})"
 
-def parse_us_timestamp(c: Column | str, day_first: bool = False) -> Column:
+
+def us_timestamp(x: str, day_first: bool = False) -> str:
     """``M/d/yyyy h:m AM`` on a 12-hour clock as ``timestamp_ntz``.
 
     Leading zeros are optional, AM/PM may be in any case and surrounding spaces
     are ignored.  Impossible dates (``02/30``) and hours outside 1-12 give NULL.
     With ``day_first`` the first two fields are read as day and month.
     """
-    c = _col(c)
-    part = [F.regexp_extract(c, _US_TIMESTAMP, i) for i in range(1, 7)]
-    first, second = part[0].cast("int"), part[1].cast("int")
+    first, second = _part(x, US_TIMESTAMP, 1), _part(x, US_TIMESTAMP, 2)
     month, day = (second, first) if day_first else (first, second)
-    hour12 = part[3].cast("int")
-    hour = F.when(F.upper(part[5]) == "PM", hour12 % 12 + 12).otherwise(hour12 % 12)
-    ts = F.try_make_timestamp_ntz(part[2].cast("int"), month, day, hour,
-                                  part[4].cast("int"), F.lit(0))
-    return F.when(c.rlike(_US_TIMESTAMP) & hour12.between(1, 12), ts)
+    hour12 = _part(x, US_TIMESTAMP, 4)
+    pm = f"upper(regexp_extract({x}, {lit(US_TIMESTAMP)}, 6)) = 'PM'"
+    hour = f"({hour12} % 12 + CASE WHEN {pm} THEN 12 ELSE 0 END)"
+    ts = (f"try_make_timestamp_ntz({_part(x, US_TIMESTAMP, 3)}, {month}, {day}, {hour}, "
+          f"{_part(x, US_TIMESTAMP, 5)}, 0)")
+    return f"CASE WHEN {x} RLIKE {lit(US_TIMESTAMP)} AND {hour12} BETWEEN 1 AND 12 THEN {ts} END"
 
 
-def parse_iso_date(c: Column | str) -> Column:
+def iso_date(x: str) -> str:
     """A trimmed ``yyyy-MM-dd`` text as a date; blank or invalid gives NULL."""
-    t = F.trim(_col(c))
-    parts = [F.regexp_extract(t, _ISO_DATE, i).cast("int") for i in range(1, 4)]
-    ts = F.try_make_timestamp_ntz(parts[0], parts[1], parts[2], F.lit(0), F.lit(0), F.lit(0))
-    return F.when(t.rlike(_ISO_DATE), F.to_date(ts))
+    t = f"trim({x})"
+    parts = [_part(t, ISO_DATE, i) for i in (1, 2, 3)]
+    return (f"CASE WHEN {t} RLIKE {lit(ISO_DATE)} THEN "
+            f"to_date(try_make_timestamp_ntz({parts[0]}, {parts[1]}, {parts[2]}, 0, 0, 0)) END")
 
 
-def parse_iso_timestamp(c: Column | str) -> Column:
+def iso_timestamp(x: str) -> str:
     """A trimmed ``yyyy-MM-dd HH:mm:ss`` text as ``timestamp_ntz``; invalid gives NULL."""
-    pattern = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-    t = F.trim(_col(c))
-    p = [F.regexp_extract(t, pattern, i).cast("int") for i in range(1, 7)]
-    ts = F.try_make_timestamp_ntz(p[0], p[1], p[2], p[3], p[4], p[5])
-    return F.when(t.rlike(pattern), ts)
+    t = f"trim({x})"
+    p = [_part(t, ISO_TIMESTAMP, i) for i in range(1, 7)]
+    return f"CASE WHEN {t} RLIKE {lit(ISO_TIMESTAMP)} THEN try_make_timestamp_ntz({', '.join(p)}) END"
 
 
-def parse_int(c: Column | str, dtype: str = "int") -> Column:
+def integer(x: str, dtype: str = "int") -> str:
     """Trimmed text read as a whole number with optional sign; else NULL."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(_INTEGER), t.try_cast(dtype))
+    t = f"trim({x})"
+    return f"CASE WHEN {t} RLIKE {lit(INTEGER)} THEN try_cast({t} AS {dtype}) END"
 
 
-def parse_grouped_int(c: Column | str, dtype: str = "int") -> Column:
+def grouped_integer(x: str, dtype: str = "int") -> str:
     """Dot-grouped whole number (``148.000`` is 148000): dots deleted, then
-    :func:`parse_int`."""
-    return parse_int(F.replace(F.trim(_col(c)), F.lit("."), F.lit("")), dtype)
+    :func:`integer`."""
+    return integer(f"replace(trim({x}), '.', '')", dtype)
 
 
-def parse_decimal(c: Column | str, precision: int = 6, scale: int = 4) -> Column:
+def decimal(x: str, precision: int = 6, scale: int = 4) -> str:
     """Trimmed dot-decimal text as ``decimal(precision, scale)``, rounded half up."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(_DECIMAL), t.try_cast(f"decimal({precision},{scale})"))
+    t = f"trim({x})"
+    return f"CASE WHEN {t} RLIKE {lit(DECIMAL)} THEN try_cast({t} AS decimal({precision},{scale})) END"
 
 
-def money_text(c: Column | str, symbol: str = "R$") -> Column:
+def money_text(x: str, symbol: str = "R$") -> str:
     """The money cell with every currency symbol and ASCII space deleted."""
-    return F.replace(F.replace(_col(c), F.lit(symbol), F.lit("")), F.lit(" "), F.lit(""))
+    return f"replace(replace({x}, {lit(symbol)}, ''), ' ', '')"
 
 
-def parse_money(c: Column | str, symbol: str = "R$", dot: str = "decimal") -> Column:
+def money(x: str, symbol: str = "R$", dot: str = "decimal") -> str:
     """Money text as ``decimal(15,2)``, rounded half up to cents.
 
     The symbol and spaces are deleted; ``''`` and ``'-'`` are NULL.  With a comma,
@@ -84,24 +86,17 @@ def parse_money(c: Column | str, symbol: str = "R$", dot: str = "decimal") -> Co
     text is read as it is, so ``1.200`` is 1.20.  ``dot='thousands'`` instead reads
     ``1.200`` and ``12.345.678`` (groups of exactly three digits) as grouped integers.
     """
-    s = money_text(c, symbol)
-    with_comma = F.replace(F.replace(s, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
+    s = money_text(x, symbol)
     plain = s
     if dot == "thousands":
-        plain = F.when(s.rlike(AMBIGUOUS_AMOUNT),
-                       F.replace(s, F.lit("."), F.lit(""))).otherwise(s)
-    text = F.when(s.contains(","), with_comma).otherwise(plain)
-    value = F.round(F.when(text.rlike(_DECIMAL), text.try_cast("decimal(38,10)")), 2)
-    return F.when(~s.isin("", "-"), value.try_cast("decimal(15,2)"))
-
-
-#: Amount text that reads as cents under the shipped rule but as thousands under
-#: the documented one: optional minus, 1-3 digits, then groups of ``.ddd``.
-AMBIGUOUS_AMOUNT = r"^-?\d{1,3}(\.\d{3})+$"
+        plain = f"CASE WHEN {s} RLIKE {lit(AMBIGUOUS_AMOUNT)} THEN replace({s}, '.', '') ELSE {s} END"
+    text = f"(CASE WHEN contains({s}, ',') THEN replace(replace({s}, '.', ''), ',', '.') ELSE {plain} END)"
+    value = (f"round(CASE WHEN {text} RLIKE {lit(DECIMAL)} THEN try_cast({text} AS decimal(38,10)) "
+             f"END, 2)")
+    return f"CASE WHEN {s} NOT IN ('', '-') THEN try_cast({value} AS decimal(15,2)) END"
 
 
-def date_key(d: Column | str, missing: int | None = -1) -> Column:
+def date_key(d: str, missing: int | None = -1) -> str:
     """``yyyyMMdd`` of a date or timestamp as an int, ``missing`` when NULL."""
-    d = _col(d)
-    key = F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)
-    return key if missing is None else F.coalesce(key, F.lit(missing))
+    key = f"(year({d}) * 10000 + month({d}) * 100 + dayofmonth({d}))"
+    return key if missing is None else f"coalesce({key}, {missing})"

@@ -1,4 +1,4 @@
-"""Text folding and rule-based labelling.
+"""Text folding and rule-based labelling, as Spark SQL expressions.
 
 The source system compares text ignoring case and accents.  Spark compares bytes,
 so every comparison that must ignore case and accents goes through :func:`fold`:
@@ -6,6 +6,9 @@ upper case, then canonical decomposition with the combining marks dropped.  Spar
 has no Unicode normalisation function, so the decomposition of precomposed Latin
 letters is applied with ``translate`` from a table derived from ``unicodedata``
 (rule below), and already-decomposed text loses its marks through ``\\p{M}``.
+
+Every function takes SQL text for its input (a column name or an expression)
+and returns SQL text; wrap with :func:`martkit.functions.sql.col` for a Column.
 """
 
 from __future__ import annotations
@@ -13,8 +16,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from martkit.functions.sql import lit
 
 # Code point ranges holding the precomposed Latin letters: Latin-1 Supplement,
 # Latin Extended-A and -B, and Latin Extended Additional.
@@ -39,56 +41,42 @@ def _accent_table() -> tuple[str, str]:
 ACCENTED, UNACCENTED = _accent_table()
 
 
-def fold(c: Column | str) -> Column:
+def fold(x: str) -> str:
     """Upper case with accents removed; spaces are kept (no trimming)."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.translate(F.upper(c), ACCENTED, UNACCENTED), r"\p{M}+", "")
+    return (f"regexp_replace(translate(upper({x}), {lit(ACCENTED)}, {lit(UNACCENTED)}), "
+            f"{lit(r'\p{M}+')}, '')")
 
 
-def trim_spaces(c: Column | str) -> Column:
+def trim_spaces(x: str) -> str:
     """Strip leading and trailing ASCII spaces (other whitespace is kept)."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.trim(c)
+    return f"trim({x})"
 
 
-def blank_or_placeholder(c: Column | str, tokens: Sequence[str] = ("", "-")) -> Column:
+def blank_or_placeholder(x: str, tokens: Sequence[str] = ("", "-")) -> str:
     """True when the cell is NULL or, once trimmed, one of ``tokens``."""
-    c = F.col(c) if isinstance(c, str) else c
-    return c.isNull() | F.trim(c).isin(list(tokens))
+    return f"({x} IS NULL OR trim({x}) IN ({', '.join(lit(t) for t in tokens)}))"
 
 
-def match_flag(c: Column | str, value_sets: Sequence[tuple[str, Sequence[str]]],
-               default: str) -> Column:
+def match_flag(x: str, value_sets: Sequence[tuple[str, Sequence[str]]], default: str) -> str:
     """Label a trimmed, folded value by exact membership in ordered value sets."""
-    key = fold(trim_spaces(c))
-    expr = None
-    for label, values in value_sets:
-        cond = key.isin(list(values))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(default))
-
-
-def classify_keywords(folded: Column, rules: Sequence[tuple], default: tuple) -> Column:
-    """First rule whose keyword the folded text contains wins.
+    key = fold(trim_spaces(x))
+    whens = " ".join(f"WHEN {key} IN ({', '.join(lit(v) for v in values)}) THEN {lit(label)}"
+                     for label, values in value_sets)
+    return f"CASE {whens} ELSE {lit(default)} END"
 
-    ``rules`` holds ``(keyword, label, ...)`` tuples; the result is a struct with
-    one field per label position (``l0``, ``l1``, ...).  NULL text gets ``default``.
-    """
-    def labels(values):
-        return F.struct(*[F.lit(v).alias(f"l{i}") for i, v in enumerate(values)])
 
-    expr = None
-    for keyword, *out in rules:
-        cond = folded.contains(keyword)
-        expr = F.when(cond, labels(out)) if expr is None else expr.when(cond, labels(out))
-    return expr.otherwise(labels(default))
+def classify_keywords(folded: str, rules: Sequence[tuple], default: str, position: int = 0) -> str:
+    """Label at ``position`` of the first rule ``(keyword, label, ...)`` whose
+    keyword the folded text contains; ``default`` when none (or NULL text)."""
+    whens = " ".join(f"WHEN contains({folded}, {lit(rule[0])}) THEN {lit(rule[1 + position])}"
+                     for rule in rules)
+    return f"CASE {whens} ELSE {lit(default)} END"
 
 
-def clean_name(c: Column | str, strip: Sequence[str] = ("/SC",)) -> Column:
+def clean_name(x: str, strip: Sequence[str] = ("/SC",)) -> str:
     """Match form of a store name: fold, delete each ``strip`` token, collapse runs
     of ASCII spaces, trim; an empty result is NULL.  Non-ASCII spaces stay."""
-    out = fold(c)
+    out = fold(x)
     for token in strip:
-        out = F.replace(out, F.lit(token), F.lit(""))
-    out = F.trim(F.regexp_replace(out, " +", " "))
-    return F.nullif(out, F.lit(""))
+        out = f"replace({out}, {lit(token)}, '')"
+    return f"nullif(trim(regexp_replace({out}, ' +', ' ')), '')"

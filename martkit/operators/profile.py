@@ -7,8 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.functions import text as T
 from martkit.functions.numeric import share_pct
-from martkit.functions.text import blank_or_placeholder, fold
+from martkit.functions.sql import col
+
+
+def fold(c: Column) -> Column:
+    """Case- and accent-insensitive form of a column (see martkit.functions.text)."""
+    return F.regexp_replace(F.translate(F.upper(c), T.ACCENTED, T.UNACCENTED), r"\p{M}+", "")
 
 
 def _long_form(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -61,7 +67,7 @@ def blank_profile(df: DataFrame, cols: Sequence[str] | None = None,
     aggregate over the table followed by an unpivot of a single row."""
     cols = list(cols or df.columns)
     counts = df.agg(F.count(F.lit(1)).alias("_rows"),
-                    *[F.count_if(blank_or_placeholder(F.col(c), tokens)).alias(f"_b{i}")
+                    *[F.expr(f"count_if({T.blank_or_placeholder(f'`{c}`', tokens)})").alias(f"_b{i}")
                       for i, c in enumerate(cols)])
     rows = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"_b{i}").alias("blanks"))
@@ -72,12 +78,12 @@ def blank_profile(df: DataFrame, cols: Sequence[str] | None = None,
         share_pct(F.col("_r.blanks"), F.col("rows")).alias("pct_blank"))
 
 
-def date_mask_audit(df: DataFrame, col: str,
-                    first: Callable[[Column], Column],
-                    second: Callable[[Column], Column]) -> DataFrame:
-    """How many values each of two parsers reads, how many both read differently,
-    and how many neither reads, in one aggregate."""
-    a, b = first(F.col(col)), second(F.col(col))
+def date_mask_audit(df: DataFrame, column: str,
+                    first: Callable[[str], str],
+                    second: Callable[[str], str]) -> DataFrame:
+    """How many values each of two parsers (SQL text builders) reads, how many
+    both read differently, and how many neither reads, in one aggregate."""
+    a, b = col(first(f"`{column}`")), col(second(f"`{column}`"))
     return df.select(a.alias("_a"), b.alias("_b")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("_a").alias("month_first"),

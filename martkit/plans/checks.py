@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.text import fold, trim_spaces
+from martkit.functions import text as T
+from martkit.functions.sql import col
 from martkit.operators.checks import foreign_key_summary, unique_key_summary, weight_sums
 from martkit.plans import rules as R
 from martkit.plans.reports import reconcile_allocation
@@ -44,12 +45,12 @@ def expected_row_counts(star: Star) -> DataFrame:
                       F.greatest(F.max(F.to_date("ordered_at")), F.max("delivered")).alias("hi"),
                       F.count(F.lit(1)).alias("fact_order"))
     dates = dates.select(F.coalesce(F.datediff("hi", "lo") + 1, F.lit(0)).alias("days"), "fact_order")
-    stores = s.stores.agg(F.count_distinct(trim_spaces(F.col("store_code"))).alias("stores"))
+    stores = s.stores.agg(F.count_distinct(F.trim("store_code")).alias("stores"))
     cats = s.orders.where(F.col("category").isNotNull()) \
-        .agg(F.count_distinct(fold(F.col("category"))).alias("cats"))
-    areas = s.store_areas.agg(F.count_distinct(trim_spaces(F.col("area_code"))).alias("areas"))
-    pairs = s.store_areas.agg(F.count_distinct(trim_spaces(F.col("store_code")),
-                                               trim_spaces(F.col("area_code"))).alias("pairs"))
+        .agg(F.count_distinct(col(T.fold("category"))).alias("cats"))
+    areas = s.store_areas.agg(F.count_distinct(F.trim("area_code")).alias("areas"))
+    pairs = s.store_areas.agg(F.count_distinct(F.trim("store_code"),
+                                               F.trim("area_code")).alias("pairs"))
     return dates.crossJoin(stores).crossJoin(cats).crossJoin(areas).crossJoin(pairs).select(
         (F.col("days") + 1).alias("dim_date"), (F.col("stores") + 1).alias("dim_store"),
         (F.col("cats") + 1).alias("dim_category"), (F.col("areas") + 1).alias("dim_area"),
@@ -147,7 +148,7 @@ def check_store_matching(star: Star) -> DataFrame:
     (map-side combined) so each spelling is cleaned and matched once."""
     s = star.staging
     spellings = s.orders.groupBy("store_name").agg(F.count(F.lit(1)).alias("n")) \
-        .select("n", store_match_name(F.col("store_name")).alias("pre"))
+        .select("n", col(store_match_name("store_name")).alias("pre"))
     keys = star.store_dim.where(F.col("store_key") != -1).select(F.col("match_key").alias("k")) \
         .where(F.col("k").isNotNull()).distinct()
     aliases = s.aliases.select(F.col("alias_name").alias("pre"), F.col("canonical_name").alias("post"))

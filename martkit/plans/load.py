@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.parse import parse_us_timestamp
-from martkit.functions.text import fold
+from martkit.functions import parse as P
+from martkit.functions import text as T
+from martkit.functions.sql import col
 from martkit.operators.keys import dense_keys, sequential_ids
 from martkit.plans.checks import Tables, run_checks
 from martkit.plans.quarantine import failed_rules
@@ -134,7 +135,7 @@ def extend_category_dimension(star: Star, cutoff: str = "2024-01-01") -> DataFra
     Existing rows, keys included, never change."""
     spark = star.staging.orders.sparkSession
     orders = star.staging.orders
-    early = orders.where(parse_us_timestamp(F.col("ordered_at")) < F.lit(cutoff).cast("timestamp_ntz"))
+    early = orders.where(col(P.us_timestamp("ordered_at")) < F.lit(cutoff).cast("timestamp_ntz"))
     path = table_path(spark, "dim_category")
     write_table(category_dimension(early), path, required=("category_key",))
     existing = read_table(spark, path)
@@ -147,7 +148,7 @@ def append_new_spellings(existing: DataFrame, orders: DataFrame) -> DataFrame:
     """Rows for folded spellings absent from ``existing``: keys continue after its
     largest key in binary order of the folded spelling."""
     known = existing.where(F.col("category_key") != -1) \
-        .select(fold(F.col("raw_category")).alias("category_fold"))
+        .select(col(T.fold("raw_category")).alias("category_fold"))
     fresh = category_spellings(orders).join(known, "category_fold", "left_anti")
     top = F.broadcast(existing.agg(F.coalesce(F.max("category_key"), F.lit(0)).alias("_top")))
     keyed = dense_keys(fresh, "category_fold", "_rank").crossJoin(top) \

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.parse import AMBIGUOUS_AMOUNT, money_text, parse_money, parse_us_timestamp
-from martkit.functions.text import trim_spaces
+from martkit.functions import parse as PA
+from martkit.functions.sql import col
 from martkit.operators import profile as P
 from martkit.operators.nearmatch import nearest_within
 from martkit.plans import rules as R
@@ -30,8 +30,8 @@ def blank_profile(star: Star) -> DataFrame:
 
 def date_mask_audit(star: Star) -> DataFrame:
     return P.date_mask_audit(star.staging.orders, "ordered_at",
-                             lambda c: parse_us_timestamp(c),
-                             lambda c: parse_us_timestamp(c, day_first=True))
+                             lambda c: PA.us_timestamp(c),
+                             lambda c: PA.us_timestamp(c, day_first=True))
 
 
 def _raw_counts(star: Star, col: str) -> DataFrame:
@@ -41,13 +41,13 @@ def _raw_counts(star: Star, col: str) -> DataFrame:
 
 def discount_flag_map(star: Star) -> DataFrame:
     return _raw_counts(star, "discount").select(
-        F.col("discount").alias("raw_discount"), discount_label(F.col("discount")).alias("discount"),
+        F.col("discount").alias("raw_discount"), col(discount_label("discount")).alias("discount"),
         "orders")
 
 
 def channel_map(star: Star) -> DataFrame:
     return _raw_counts(star, "channel").select(
-        F.col("channel").alias("raw_channel"), channel_label(F.col("channel")).alias("channel"),
+        F.col("channel").alias("raw_channel"), col(channel_label("channel")).alias("channel"),
         "orders")
 
 
@@ -61,7 +61,7 @@ def _with_aliases(df: DataFrame, star: Star, pre: str, out: str) -> DataFrame:
 def store_name_map(star: Star) -> DataFrame:
     """Each raw store-name spelling with its cleaned match name (aliases applied).
     Cleaning runs once per distinct spelling, after a map-side combined count."""
-    raw = _raw_counts(star, "store_name").withColumn("_pre", store_match_name(F.col("store_name")))
+    raw = _raw_counts(star, "store_name").withColumn("_pre", col(store_match_name("store_name")))
     return _with_aliases(raw, star, "_pre", "cleaned_name").select(
         F.col("store_name").alias("raw_store_name"), "cleaned_name", "orders")
 
@@ -87,9 +87,9 @@ def suggest_store_aliases(star: Star, max_edits: int = 2) -> DataFrame:
 
 
 def ambiguous_amount_audit(star: Star) -> DataFrame:
-    s = money_text(F.col("net_amount"))
-    amb = star.staging.orders.select(s.alias("_s"), parse_money(F.col("net_amount")).alias("_dec")) \
-        .where(F.col("_s").rlike(AMBIGUOUS_AMOUNT))
+    amb = star.staging.orders.select(col(PA.money_text("net_amount")).alias("_s"),
+                                     col(PA.money("net_amount")).alias("_dec")) \
+        .where(F.col("_s").rlike(PA.AMBIGUOUS_AMOUNT))
     thousands = F.replace(F.col("_s"), F.lit("."), F.lit("")).try_cast("decimal(38,0)")
     out = amb.agg(F.count(F.lit(1)).alias("n"), F.sum("_dec").alias("d"), F.sum(thousands).alias("t"))
     dec = F.coalesce(F.col("d"), F.lit(0)).cast("decimal(38,2)")
@@ -110,7 +110,7 @@ def store_code_crosscheck(star: Star) -> DataFrame:
     counted per (store key, normalised code), so only those pairs meet the
     register."""
     f = star.fact(store=True, category=False)
-    blank = F.col("store_code").isNull() | (trim_spaces(F.col("store_code")) == "")
+    blank = F.col("store_code").isNull() | (F.trim(F.col("store_code")) == "")
     pairs = f.groupBy("store_key", F.when(~blank, _normal_code(F.col("store_code"))).alias("code")) \
         .agg(F.count(F.lit(1)).alias("n"))
     register = star.store_dim.where(F.col("store_key") != -1) \

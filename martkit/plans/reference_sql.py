@@ -727,3 +727,51 @@ STREAM_ORDER_FACT = STAR + """SELECT order_number, CAST(order_date_key AS INTEGE
   CAST(delivery_date_key AS INTEGER) AS delivery_date_key, CAST(store_key AS BIGINT) AS store_key,
   CAST(category_key AS BIGINT) AS category_key, discount, channel, ordered_at, item_count, net_amount,
   days_to_pick, days_to_invoice, days_to_dispatch, days_to_deliver, days_total FROM fact"""
+
+
+def _stage_pick() -> str:
+    """CASE naming the stage with the largest exact mean s_<stage>/n_<stage>."""
+    stages = [name for name, _ in R.STAGES]
+    pick = "CASE"
+    for i, name in enumerate(stages):
+        conds = [f"n_{name} > 0"]
+        for j, other in enumerate(stages):
+            if j == i:
+                continue
+            op = ">" if j < i else ">="
+            conds.append(f"(n_{other} = 0 OR {H(f's_{name}')}*n_{other} {op} {H(f's_{other}')}*n_{name})")
+        pick += f" WHEN {' AND '.join(conds)} THEN '{name}'"
+    return pick + " END"
+
+
+STORE_SCORECARD = STAR + f"""SELECT store_code, size_band, CAST(orders AS BIGINT) AS orders,
+  {money_out('rev')} AS revenue, {rr('100*open', 'orders')} AS pct_open,
+  {rr('s_dispatch', 'n_dispatch')} AS avg_days_to_dispatch, {rr('s_t', 'n_t')} AS avg_days_total,
+  {rr('1000*items', 'population')} AS items_per_1000, {_stage_pick()} AS bottleneck_stage
+  FROM (SELECT s.store_code, s.size_band, s.population, count(f.store_key) AS orders,
+          sum(f.net_amount) AS rev, count(*) FILTER (WHERE f.delivery_date_key = -1) AS open,
+          sum(f.item_count) AS items, sum(f.days_total) AS s_t, count(f.days_total) AS n_t,
+          {', '.join(f"sum(f.{lag}) AS s_{name}, count(f.{lag}) AS n_{name}" for name, lag in R.STAGES)}
+        FROM store_dim s LEFT JOIN fact f ON f.store_key = s.store_key
+        WHERE s.store_key <> -1 GROUP BY s.store_code, s.size_band, s.population)"""
+
+BUILD_WAREHOUSE = STAR + """SELECT 'dim_date' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM date_dim
+  UNION ALL SELECT 'dim_store', count(*) FROM store_dim
+  UNION ALL SELECT 'dim_category', count(*) FROM cat_dim
+  UNION ALL SELECT 'dim_area', count(*) FROM area_dim
+  UNION ALL SELECT 'bridge_store_area', count(*) FROM bridge
+  UNION ALL SELECT 'fact_order', count(*) FROM fact"""
+
+EXTEND_CATEGORY_DIMENSION = STAR + f""", early AS (
+  SELECT {fold('category')} AS f, min(category) AS raw_category FROM stg_orders
+  WHERE category IS NOT NULL AND {us_ts('ordered_at')} < TIMESTAMP '2024-01-01' GROUP BY 1),
+early_dim AS (
+  SELECT CAST(row_number() OVER (ORDER BY f) AS BIGINT) AS category_key, raw_category,
+         {category_label('f', 0)} AS category_name, {category_label('f', 1)} AS category_group
+  FROM early
+  UNION ALL SELECT -1, 'N/I', 'Nao Informado', 'Nao Informado')
+SELECT * FROM early_dim
+UNION ALL
+SELECT (SELECT max(category_key) FROM early_dim) + row_number() OVER (ORDER BY f), raw_category,
+       {category_label('f', 0)}, {category_label('f', 1)}
+FROM cat_spell WHERE f NOT IN (SELECT f FROM early)"""

@@ -32,14 +32,16 @@ def _total(df: DataFrame, col: str, alias: str) -> DataFrame:
 
 def store_measures(star: Star) -> DataFrame:
     """One row per store key reached by the fact with exact sums and counts."""
-    f = star.fact(store=True, category=False)
-    return f.groupBy("store_key").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("item_count").alias("items"),
-        F.sum("net_amount").alias("revenue"),
-        F.count("net_amount").alias("n_amount"),
-        F.count_if(F.col("delivery_date_key") == -1).alias("open"),
-        *sum_count(LAGS))
+    def build():
+        f = star.fact(store=True, category=False)
+        return f.groupBy("store_key").agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("item_count").alias("items"),
+            F.sum("net_amount").alias("revenue"),
+            F.count("net_amount").alias("n_amount"),
+            F.count_if(F.col("delivery_date_key") == -1).alias("open"),
+            *sum_count(LAGS))
+    return star.memo("store_measures", build)
 
 
 def _store_attrs(star: Star, *cols: str) -> DataFrame:
@@ -79,19 +81,20 @@ def lead_time_populations(star: Star) -> DataFrame:
 
 def _slowest_stage(prefix: str = "s_", count_prefix: str = "n_") -> Column:
     """Struct (stage, s, n) of the stage with the largest mean s/n; earlier stage on
-    ties; NULL when no stage has a value.  Means are compared exactly by cross
-    multiplication in decimals."""
-    best = None
-    for stage, lag in R.STAGES:
-        s = F.col(f"{prefix}{lag}").cast("decimal(38,0)")
-        n = F.col(f"{count_prefix}{lag}").cast("decimal(38,0)")
-        cand = F.when(n > 0, F.struct(F.lit(stage).alias("stage"), s.alias("s"), n.alias("n")))
-        if best is None:
-            best = cand
-        else:
-            larger = cand["s"] * best["n"] > best["s"] * cand["n"]
-            best = F.when(best.isNull(), cand).when(cand.isNotNull() & larger, cand).otherwise(best)
-    return best
+    ties; NULL when no stage has a value.
+
+    The stages are folded left to right with the ``aggregate`` higher-order
+    function, comparing means exactly by cross multiplication in decimals, so the
+    expression grows linearly with the number of stages.
+    """
+    cands = ", ".join(
+        f"CASE WHEN `{count_prefix}{lag}` > 0 THEN named_struct('stage', '{stage}', "
+        f"'s', CAST(`{prefix}{lag}` AS decimal(38,0)), 'n', CAST(`{count_prefix}{lag}` AS decimal(38,0))) END"
+        for stage, lag in R.STAGES)
+    return F.expr(
+        f"aggregate(array({cands}), CAST(NULL AS struct<stage: string, s: decimal(38,0), n: decimal(38,0)>), "
+        "(best, x) -> CASE WHEN x IS NULL THEN best WHEN best IS NULL THEN x "
+        "WHEN x.s * best.n > best.s * x.n THEN x ELSE best END)")
 
 
 def _bottleneck_rows(df: DataFrame, segment: Column) -> DataFrame:
@@ -455,25 +458,31 @@ def completeness_report(star: Star) -> DataFrame:
     return completeness_from_fact(f)
 
 
-COMPLETENESS_ITEMS = (
-    ("no_store", F.col("store_key") == -1),
-    ("open_delivery", F.col("delivery_date_key") == -1),
-    ("no_item_count", F.col("item_count").isNull()),
-    ("no_net_amount", F.col("net_amount").isNull()),
-    ("no_channel", F.col("channel") == R.UNKNOWN),
-    ("no_discount_flag", F.col("discount") == R.UNKNOWN),
-)
+COMPLETENESS_ITEMS = ("no_store", "open_delivery", "no_item_count", "no_net_amount", "no_channel",
+                      "no_discount_flag")
+
+
+def completeness_conditions() -> list[tuple[str, Column]]:
+    """The six overlapping reasons a fact row is left out of some report."""
+    return [
+        ("no_store", F.col("store_key") == -1),
+        ("open_delivery", F.col("delivery_date_key") == -1),
+        ("no_item_count", F.col("item_count").isNull()),
+        ("no_net_amount", F.col("net_amount").isNull()),
+        ("no_channel", F.col("channel") == R.UNKNOWN),
+        ("no_discount_flag", F.col("discount") == R.UNKNOWN),
+    ]
 
 
 def completeness_counts(fact: DataFrame) -> DataFrame:
     """One row: all rows and the rows meeting each completeness item."""
     return fact.agg(F.count(F.lit(1)).alias("_rows"),
-                    *[F.count_if(cond).alias(f"_{name}") for name, cond in COMPLETENESS_ITEMS])
+                    *[F.count_if(cond).alias(f"_{name}") for name, cond in completeness_conditions()])
 
 
 def completeness_from_counts(counts: DataFrame) -> DataFrame:
     items = [(name, [F.col(f"_{name}").cast("long"), share_pct(F.col(f"_{name}"), F.col("_rows"))])
-             for name, _ in COMPLETENESS_ITEMS]
+             for name in COMPLETENESS_ITEMS]
     return unpivot_row(counts, "item", items, ["orders", "pct"])
 
 

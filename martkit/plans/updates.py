@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.parse import date_key, parse_iso_date, parse_iso_timestamp
-from martkit.functions.text import trim_spaces
+from martkit.functions import parse as P
+from martkit.functions.sql import col
 from martkit.operators.latest import latest_reported
 from martkit.plans import rules as R
 from martkit.plans.warehouse import Star, lag_columns
@@ -20,9 +20,9 @@ def latest_order_state(updates: DataFrame) -> DataFrame:
     """One row per trimmed order number: for each milestone the date reported by
     the latest extract that reported it (the later date on ties) and the latest
     extract time.  Order and repeats of lines do not matter."""
-    values = [(raw, parse_iso_date(F.col(raw))) for _, raw in MILESTONES]
-    return latest_reported(updates, trim_spaces(F.col("order_number")),
-                           parse_iso_timestamp(F.col("extracted_at")), values,
+    values = [(raw, col(P.iso_date(raw))) for _, raw in MILESTONES]
+    return latest_reported(updates, F.trim(F.col("order_number")),
+                           col(P.iso_timestamp("extracted_at")), values,
                            key_name="order_number", at_name="last_extracted_at")
 
 
@@ -40,7 +40,7 @@ def merge_milestones(lines: DataFrame, state: DataFrame) -> DataFrame:
         merged = merged.withColumn(name, F.coalesce(F.col(f"_u_{name}"), F.col(name)))
     merged = merged.drop("_on", *[f"_u_{n}" for n, _ in MILESTONES], *R.LAGS,
                          "delivery_date_key")
-    return merged.select("*", date_key(F.col("delivered")).alias("delivery_date_key"),
+    return merged.select("*", col(P.date_key("delivered")).alias("delivery_date_key"),
                          *lag_columns())
 
 
@@ -53,4 +53,4 @@ def unknown_order_updates(star: Star) -> DataFrame:
     """Update lines whose order number is on no order line: the side table."""
     known = star.lines.select("order_number").distinct()
     u = star.staging.order_updates
-    return u.join(known, trim_spaces(u["order_number"]) == known["order_number"], "left_anti")
+    return u.join(known, F.trim(u["order_number"]) == known["order_number"], "left_anti")

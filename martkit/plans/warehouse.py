@@ -12,101 +12,103 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.parse import (
-    date_key,
-    money_text,
-    parse_decimal,
-    parse_grouped_int,
-    parse_int,
-    parse_iso_date,
-    parse_money,
-    parse_us_timestamp,
-)
-from martkit.functions.text import classify_keywords, clean_name, fold, match_flag, trim_spaces
+from martkit.functions import parse as P
+from martkit.functions import text as T
+from martkit.functions.sql import as_, col, lit
 from martkit.operators.joins import apply_lookup, bounded_broadcast, prepare_lookup
 from martkit.operators.keys import add_unknown_member, dense_keys, first_line_per_key
 from martkit.plans import rules as R
 from martkit.sources.staging import STORE_COLUMNS, Staging
 
 # ---------------------------------------------------------------- line cleaning
+# Rules as SQL text over an input expression; see martkit.functions.
 
 
-def discount_label(c: Column) -> Column:
-    return match_flag(c, R.DISCOUNT_SETS, R.UNKNOWN)
+def discount_label(x: str) -> str:
+    return T.match_flag(x, R.DISCOUNT_SETS, R.UNKNOWN)
 
 
-def channel_label(c: Column) -> Column:
-    return classify_keywords(fold(trim_spaces(c)), R.CHANNEL_RULES, (R.UNKNOWN,))["l0"]
+def channel_label(x: str) -> str:
+    return T.classify_keywords(T.fold(T.trim_spaces(x)), R.CHANNEL_RULES, R.UNKNOWN)
 
 
-def category_labels(folded: Column) -> Column:
-    """Struct (l0 = category name, l1 = category group) of a folded spelling."""
-    return classify_keywords(folded, R.CATEGORY_RULES, (R.UNKNOWN, R.UNKNOWN))
+def category_name(folded: str) -> str:
+    return T.classify_keywords(folded, R.CATEGORY_RULES, R.UNKNOWN, 0)
 
 
-def store_match_name(c: Column) -> Column:
-    return clean_name(c, R.STORE_NAME_STRIP)
+def category_group(folded: str) -> str:
+    return T.classify_keywords(folded, R.CATEGORY_RULES, R.UNKNOWN, 1)
 
 
-def size_band(floor_area: Column) -> Column:
-    return (F.when(floor_area < R.SMALL_BELOW, R.SIZE_SMALL)
-             .when(floor_area <= R.MEDIUM_UP_TO, R.SIZE_MEDIUM)
-             .when(floor_area > R.MEDIUM_UP_TO, R.SIZE_LARGE)
-             .otherwise(R.UNKNOWN))
+def store_match_name(x: str) -> str:
+    return T.clean_name(x, R.STORE_NAME_STRIP)
 
 
-def milestone_columns(df: DataFrame) -> list[Column]:
-    """ERP day and the four milestone dates of an order line."""
-    return [
-        F.to_date(parse_us_timestamp(F.col("erp_at"))).alias("erp_day"),
-        parse_iso_date(F.col("picked_on")).alias("picked"),
-        parse_iso_date(F.col("invoiced_on")).alias("invoiced"),
-        parse_iso_date(F.col("dispatched_on")).alias("dispatched"),
-        parse_iso_date(F.col("delivered_on")).alias("delivered"),
-    ]
+def size_band(floor_area: str) -> str:
+    return (f"CASE WHEN {floor_area} < {R.SMALL_BELOW} THEN {lit(R.SIZE_SMALL)} "
+            f"WHEN {floor_area} <= {R.MEDIUM_UP_TO} THEN {lit(R.SIZE_MEDIUM)} "
+            f"WHEN {floor_area} > {R.MEDIUM_UP_TO} THEN {lit(R.SIZE_LARGE)} "
+            f"ELSE {lit(R.UNKNOWN)} END")
+
+
+MILESTONE_EXPRS = (
+    as_(f"to_date({P.us_timestamp('erp_at')})", "erp_day"),
+    as_(P.iso_date("picked_on"), "picked"),
+    as_(P.iso_date("invoiced_on"), "invoiced"),
+    as_(P.iso_date("dispatched_on"), "dispatched"),
+    as_(P.iso_date("delivered_on"), "delivered"),
+)
+
+#: Whole calendar days between consecutive milestones and from ERP entry to
+#: delivery; NULL when either end is missing, negative values kept.
+LAG_EXPRS = (
+    "datediff(picked, erp_day) AS days_to_pick",
+    "datediff(invoiced, picked) AS days_to_invoice",
+    "datediff(dispatched, invoiced) AS days_to_dispatch",
+    "datediff(delivered, dispatched) AS days_to_deliver",
+    "datediff(delivered, erp_day) AS days_total",
+)
 
 
 def lag_columns() -> list[Column]:
-    """Whole calendar days between consecutive milestones and from ERP entry to
-    delivery; NULL when either end is missing, negative values kept."""
-    return [
-        F.datediff("picked", "erp_day").alias("days_to_pick"),
-        F.datediff("invoiced", "picked").alias("days_to_invoice"),
-        F.datediff("dispatched", "invoiced").alias("days_to_dispatch"),
-        F.datediff("delivered", "dispatched").alias("days_to_deliver"),
-        F.datediff("delivered", "erp_day").alias("days_total"),
-    ]
+    return [F.expr(e) for e in LAG_EXPRS]
+
+
+def milestone_columns(df: DataFrame) -> list[Column]:
+    """ERP day and the four milestone dates of an order line."""
+    return [F.expr(e) for e in MILESTONE_EXPRS]
 
 
 def order_lines(orders: DataFrame) -> DataFrame:
     """Every order line typed, one row per line, without dimension keys.
 
-    Columns: order_number, ordered_at, order_date_key, erp_day, picked, invoiced,
-    dispatched, delivered, delivery_date_key, store_name (raw), store_code (raw),
-    store_match_name, category (raw), category_fold, discount, channel,
-    item_count, net_amount, amount_text (symbol and spaces removed) and the five lags.  Unused columns are pruned by the
-    optimizer, so a report pays only for what it reads.
+    Columns: order_number, ordered_at, erp_day, picked, invoiced, dispatched,
+    delivered, store_name (raw), store_code (raw), store_match_name, category
+    (raw), category_fold, discount, channel, item_count, net_amount, amount_text
+    (symbol and spaces removed), order_date_key, delivery_date_key and the five
+    lags.  Unused columns are pruned by the optimizer, so a report pays only for
+    what it reads.  Both projections are SQL text, parsed in one call each.
     """
-    typed = orders.select(
-        trim_spaces(F.col("order_number")).alias("order_number"),
-        parse_us_timestamp(F.col("ordered_at")).alias("ordered_at"),
-        *milestone_columns(orders),
-        F.col("store_name"),
-        F.col("store_code"),
-        store_match_name(F.col("store_name")).alias("store_match_name"),
-        F.col("category"),
-        fold(F.col("category")).alias("category_fold"),
-        discount_label(F.col("discount")).alias("discount"),
-        channel_label(F.col("channel")).alias("channel"),
-        parse_int(F.col("item_count")).alias("item_count"),
-        parse_money(F.col("net_amount")).alias("net_amount"),
-        money_text(F.col("net_amount")).alias("amount_text"),
+    typed = orders.selectExpr(
+        as_(T.trim_spaces("order_number"), "order_number"),
+        as_(P.us_timestamp("ordered_at"), "ordered_at"),
+        *MILESTONE_EXPRS,
+        "store_name",
+        "store_code",
+        as_(store_match_name("store_name"), "store_match_name"),
+        "category",
+        as_(T.fold("category"), "category_fold"),
+        as_(discount_label("discount"), "discount"),
+        as_(channel_label("channel"), "channel"),
+        as_(P.integer("item_count"), "item_count"),
+        as_(P.money("net_amount"), "net_amount"),
+        as_(P.money_text("net_amount"), "amount_text"),
     )
-    return typed.select(
+    return typed.selectExpr(
         "*",
-        date_key(F.to_date("ordered_at")).alias("order_date_key"),
-        date_key(F.col("delivered")).alias("delivery_date_key"),
-        *lag_columns(),
+        as_(P.date_key("to_date(ordered_at)"), "order_date_key"),
+        as_(P.date_key("delivered"), "delivery_date_key"),
+        *LAG_EXPRS,
     )
 
 
@@ -118,7 +120,7 @@ def date_dimension_between(spark, lo: Column, hi: Column, bounds: DataFrame) ->
     month_names = F.array(*[F.lit(m) for m in R.MONTH_NAMES])
     weekday_names = F.array(*[F.lit(d) for d in R.WEEKDAY_NAMES])
     dim = days.select(
-        date_key(F.col("date"), None).cast("int").alias("date_key"),
+        F.expr(P.date_key("date", None)).cast("int").alias("date_key"),
         F.col("date"),
         F.year("date").alias("year"),
         F.month("date").alias("month"),
@@ -155,21 +157,18 @@ def store_dimension(stores: DataFrame) -> DataFrame:
     (a map-side combined ``min`` of a struct).  ``store_key`` is the rank of the
     code; ``match_key`` the cleaned name that order lines are matched on.
     """
-    first = first_line_per_key(stores, trim_spaces(F.col("store_code")), list(STORE_COLUMNS),
+    first = first_line_per_key(stores, col(T.trim_spaces("store_code")), list(STORE_COLUMNS),
                                "store_code")
-    floor_area = parse_int(F.col("floor_area"))
-    typed = first.select(
-        F.col("store_code"),
-        store_match_name(F.col("store_name")).alias("match_key"),
-        trim_spaces(F.col("store_name")).alias("store_name"),
-        trim_spaces(F.col("city")).alias("city"),
-        trim_spaces(F.col("state")).alias("state"),
-        trim_spaces(F.col("region")).alias("region"),
-        parse_grouped_int(F.col("population")).alias("population"),
-        floor_area.alias("floor_area"),
-        size_band(floor_area).alias("size_band"),
-        trim_spaces(F.col("tier")).alias("tier"),
-        trim_spaces(F.col("format")).alias("format"),
+    floor_area = P.integer("floor_area")
+    typed = first.selectExpr(
+        "store_code",
+        as_(store_match_name("store_name"), "match_key"),
+        *[as_(T.trim_spaces(c), c) for c in ("store_name", "city", "state", "region")],
+        as_(P.grouped_integer("population"), "population"),
+        as_(floor_area, "floor_area"),
+        as_(size_band(floor_area), "size_band"),
+        as_(T.trim_spaces("tier"), "tier"),
+        as_(T.trim_spaces("format"), "format"),
     )
     keyed = dense_keys(typed, "store_code", "store_key")
     dim = keyed.select("store_key", "store_code", "match_key", "store_name", "city", "state",
@@ -183,15 +182,14 @@ def store_dimension(stores: DataFrame) -> DataFrame:
 def category_spellings(orders: DataFrame) -> DataFrame:
     """Distinct folded non-NULL categories with their binary-smallest raw spelling."""
     return orders.where(F.col("category").isNotNull()) \
-        .groupBy(fold(F.col("category")).alias("category_fold")) \
+        .groupBy(col(T.fold("category")).alias("category_fold")) \
         .agg(F.min("category").alias("raw_category"))
 
 
 def classify_spellings(spellings: DataFrame) -> DataFrame:
-    labels = category_labels(F.col("category_fold"))
-    return spellings.select("category_key", "raw_category",
-                            labels["l0"].alias("category_name"),
-                            labels["l1"].alias("category_group"))
+    return spellings.selectExpr("category_key", "raw_category",
+                                as_(category_name("category_fold"), "category_name"),
+                                as_(category_group("category_fold"), "category_group"))
 
 
 def category_dimension(orders: DataFrame) -> DataFrame:
@@ -210,10 +208,13 @@ def category_dimension(orders: DataFrame) -> DataFrame:
 def area_dimension(store_areas: DataFrame) -> DataFrame:
     """Collapse the repeated store-area lines into one row per trimmed area code:
     the largest name, division and household count among its lines."""
-    grouped = store_areas.groupBy(trim_spaces(F.col("area_code")).alias("area_code")).agg(
-        F.max(trim_spaces(F.col("area_name"))).alias("area_name"),
-        F.max(trim_spaces(F.col("division"))).alias("division"),
-        F.max(parse_grouped_int(F.col("households"))).alias("households"))
+    grouped = store_areas.selectExpr(
+        as_(T.trim_spaces("area_code"), "area_code"), as_(T.trim_spaces("area_name"), "area_name"),
+        as_(T.trim_spaces("division"), "division"),
+        as_(P.grouped_integer("households"), "households"),
+    ).groupBy("area_code").agg(F.max("area_name").alias("area_name"),
+                               F.max("division").alias("division"),
+                               F.max("households").alias("households"))
     keyed = dense_keys(grouped, "area_code", "area_key")
     dim = keyed.select("area_key", "area_code", "area_name", "division", "households")
     return add_unknown_member(dim, {"area_key": -1, "area_code": R.UNKNOWN_CODE,
@@ -227,9 +228,9 @@ def store_area_bridge(store_areas: DataFrame, area_dim: DataFrame) -> DataFrame:
     missing from the register stay, and weights are not renormalised.
     """
     areas = area_dim.where(F.col("area_key") != -1).select("area_code", "area_key")
-    lines = store_areas.select(trim_spaces(F.col("store_code")).alias("store_code"),
-                               trim_spaces(F.col("area_code")).alias("area_code"),
-                               parse_decimal(F.col("weight"), 6, 4).alias("weight"))
+    lines = store_areas.selectExpr(as_(T.trim_spaces("store_code"), "store_code"),
+                                   as_(T.trim_spaces("area_code"), "area_code"),
+                                   as_(P.decimal("weight", 6, 4), "weight"))
     return lines.join(bounded_broadcast(areas), "area_code") \
         .groupBy("store_code", "area_key").agg(F.max("weight").alias("weight")) \
         .select("store_code", F.col("area_key").cast("long"), F.col("weight").cast("decimal(6,4)"))
@@ -258,7 +259,7 @@ def store_lookup(store_dim: DataFrame, aliases: DataFrame) -> DataFrame:
 def category_lookup(category_dim: DataFrame) -> DataFrame:
     """Folded spelling -> category key, unknown member excluded."""
     return category_dim.where(F.col("category_key") != -1) \
-        .select(fold(F.col("raw_category")).alias("category_fold"), "category_key")
+        .selectExpr(as_(T.fold("raw_category"), "category_fold"), "category_key")
 
 
 FACT_COLUMNS = ("order_number", "order_date_key", "delivery_date_key", "store_key",
@@ -294,6 +295,14 @@ class Star:
 
     def __init__(self, staging: Staging):
         self.staging = staging
+        self._memo: dict = {}
+
+    def memo(self, key, build):
+        """Build a derived DataFrame once per star (e.g. per-store sums shared by
+        several parts of one report)."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -330,12 +339,14 @@ class Star:
 
     def fact(self, store: bool = True, category: bool = True) -> DataFrame:
         """Order lines with the requested dimension keys (and all line columns)."""
-        df = self.lines
-        if store:
-            df = with_store_key(df, self._store_lookup)
-        if category:
-            df = with_category_key(df, self._category_lookup)
-        return df
+        def build():
+            df = self.lines
+            if store:
+                df = with_store_key(df, self._store_lookup)
+            if category:
+                df = with_category_key(df, self._category_lookup)
+            return df
+        return self.memo(("fact", store, category), build)
 
     def order_fact(self) -> DataFrame:
         """The order fact's columns (without ``order_key``, added when written)."""

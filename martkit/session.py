@@ -37,14 +37,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
 
     Jobs write their tables and streaming checkpoints below it, so every executor
-    and a restarted driver see the same files.  Raises if the session names none.
+    and a restarted driver see the same files.  When the session names none, a
+    ``martkit-checkpoints`` folder under the session's warehouse folder
+    (``spark.sql.warehouse.dir``, the cluster's shared table location) is used
+    and registered as the context's checkpoint folder.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (a shared folder) before running jobs that write tables")
+        if not path:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            path = f"{warehouse}/martkit-checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 

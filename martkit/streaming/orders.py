@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.functions.parse import parse_iso_date, parse_iso_timestamp
-from martkit.functions.text import trim_spaces
+from martkit.functions import parse as P
+from martkit.functions.sql import col
 from martkit.operators.joins import prepare_lookup
 from martkit.plans.reports import completeness_counts, completeness_from_counts
 from martkit.plans.updates import MILESTONES
@@ -33,6 +33,7 @@ from martkit.plans.warehouse import (
     with_category_key,
     with_store_key,
 )
+from martkit.session import checkpoint_root
 from martkit.sources.staging import STAGING_SCHEMAS
 
 
@@ -64,6 +65,7 @@ def fixed_lookups(star: Star) -> tuple[DataFrame, DataFrame]:
     """Store and category lookups built beforehand from the whole tables and
     checkpointed to the shared checkpoint folder: the stream joins against these
     fixed rows, and their lineage does not reach into the stream's plan."""
+    checkpoint_root(star.staging.orders.sparkSession)
     stores = store_lookup(star.store_dim, star.staging.aliases).checkpoint(eager=True)
     cats = category_lookup(star.category_dim).checkpoint(eager=True)
     return (prepare_lookup(stores, "name", "store_key"),
@@ -96,10 +98,9 @@ def order_state_updates(updates_stream: DataFrame) -> DataFrame:
     """Streaming aggregate: per order, the (extract time, date) maximum of each
     reported milestone and the latest extract time.  Max is order-insensitive and
     idempotent, so late, reordered and repeated lines all give the same state."""
-    at = parse_iso_timestamp(F.col("extracted_at"))
-    base = updates_stream.select(trim_spaces(F.col("order_number")).alias("order_number"),
-                                 at.alias("_at"),
-                                 *[parse_iso_date(F.col(raw)).alias(raw) for _, raw in MILESTONES]) \
+    base = updates_stream.select(F.trim("order_number").alias("order_number"),
+                                 col(P.iso_timestamp("extracted_at")).alias("_at"),
+                                 *[col(P.iso_date(raw)).alias(raw) for _, raw in MILESTONES]) \
         .where(F.col("_at").isNotNull())
     aggs = [F.max(F.when(F.col(raw).isNotNull(),
                          F.struct(F.col("_at").alias("at"), F.col(raw).alias("v")))).alias(raw)
