@@ -20,7 +20,7 @@ AMBIGUOUS_AMOUNT = r"^-?\d{1,3}(\.\d{3})+$"
 
 
 def _part(x: str, pattern: str, i: int, dtype: str = "int") -> str:
-    return f"CAST(regexp_extract({x}, {lit(pattern)}, {i}) AS {dtype})"
+    return f"try_cast(regexp_extract({x}, {lit(pattern)}, {i}) AS {dtype})"
 
 
 def us_timestamp(x: str, day_first: bool = False) -> str:

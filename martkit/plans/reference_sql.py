@@ -33,11 +33,11 @@ def us_ts(x, day_first=False):
     def g(i):
         return f"regexp_extract({x}, '{_US}', {i})"
     m, d = (g(2), g(1)) if day_first else (g(1), g(2))
-    h = f"CAST({g(4)} AS INTEGER)"
+    h = f"TRY_CAST({g(4)} AS INTEGER)"
     return (f"(CASE WHEN regexp_matches({x}, '{_US}') AND {h} BETWEEN 1 AND 12 THEN "
-            f"try(make_timestamp(CAST({g(3)} AS BIGINT), CAST({m} AS BIGINT), CAST({d} AS BIGINT), "
+            f"try(make_timestamp(TRY_CAST({g(3)} AS BIGINT), TRY_CAST({m} AS BIGINT), TRY_CAST({d} AS BIGINT), "
             f"{h} % 12 + CASE WHEN upper({g(6)}) = 'PM' THEN 12 ELSE 0 END, "
-            f"CAST({g(5)} AS BIGINT), 0)) END)")
+            f"TRY_CAST({g(5)} AS BIGINT), 0)) END)")
 
 
 def iso_date(x):
