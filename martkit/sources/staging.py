@@ -67,6 +67,24 @@ def read_staging_csv(spark: SparkSession, path: str, table: str, sep: str = ";",
     return df.toDF(*target.fieldNames())
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch input over the cluster when its scan yields too few splits.
+
+    A Parquet file is split by row group, so one small file with one row group is
+    read by a single task and everything computed per line before the first
+    shuffle runs on one core.  When the scan has fewer partitions than the
+    session's default parallelism, the lines are dealt round-robin to that many
+    partitions; a large input already arriving in many splits is left as it is,
+    so no shuffle is added at scale.  Streaming inputs are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 @dataclass(frozen=True)
 class Staging:
     """The staging tables of one load."""
@@ -78,14 +96,22 @@ class Staging:
     aliases: DataFrame
 
 
-def load_staging(spark: SparkSession, folder: str) -> Staging:
-    """Read the staging tables kept as ``<folder>/<table>.parquet``."""
+def load_staging(spark: SparkSession, folder: str, spread_lines: bool = True) -> Staging:
+    """Read the staging tables kept as ``<folder>/<table>.parquet``.
+
+    With ``spread_lines`` the two line-level extracts (orders and milestone
+    updates) go through :func:`spread`; the small register tables do not.
+    """
     def r(name):
         return read_staging(spark, f"{folder.rstrip('/')}/{name}.parquet", name)
 
+    def lines(name):
+        df = r(name)
+        return spread(df) if spread_lines else df
+
     return Staging(
-        orders=r("stg_orders"),
-        order_updates=r("stg_order_updates"),
+        orders=lines("stg_orders"),
+        order_updates=lines("stg_order_updates"),
         stores=r("stg_stores"),
         store_areas=r("stg_store_areas"),
         aliases=r("store_aliases"),
