@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,17 +33,27 @@ def dense_keys(df: DataFrame, order_col: str, key: str, partitions: int | None =
     """Add ``key`` = rank of ``order_col`` in ascending binary order, from 1.
 
     ``df`` must hold each ``order_col`` value once (a dimension's natural key).
+    Range boundaries come from a sample of the data, so the ranged rows are
+    persisted: the row numbering and the per-partition counts then read the very
+    same partitions instead of two exchanges that could sample differently.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, F.col(order_col).asc_nulls_first()) \
-               .sortWithinPartitions(F.col(order_col).asc_nulls_first())
+               .sortWithinPartitions(F.col(order_col).asc_nulls_first()) \
+               .persist(StorageLevel.MEMORY_AND_DISK)
     return _number_rows(ranged, key)
 
 
 def sequential_ids(df: DataFrame, key: str) -> DataFrame:
     """Add ``key`` = distinct integers 1..N over the N rows, without a shuffle of
-    the rows themselves; which row gets which number is not specified."""
-    return _number_rows(df, key)
+    the rows themselves; which row gets which number is not specified.
+
+    The numbering and the per-partition counts are two branches over ``df``.  The
+    rows are persisted first, so both branches read the same partitions even when
+    ``df`` contains exchanges that adaptive execution could coalesce differently
+    in two separately planned branches.
+    """
+    return _number_rows(df.persist(StorageLevel.MEMORY_AND_DISK), key)
 
 
 def add_unknown_member(dim: DataFrame, values: Mapping[str, object]) -> DataFrame:

@@ -48,10 +48,11 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
 
 
-def write_and_read(df: DataFrame, name: str, required=()) -> tuple[DataFrame, int]:
+def write_and_read(df: DataFrame, name: str, required=(), persist: bool = True
+                   ) -> tuple[DataFrame, int]:
     spark = df.sparkSession
     path = table_path(spark, name)
-    n = write_table(df, path, required=required)
+    n = write_table(df, path, required=required, persist=persist)
     return read_table(spark, path), n
 
 
@@ -101,7 +102,9 @@ def write_dimensions(star: Star) -> tuple[dict[str, DataFrame], dict[str, int]]:
 
 
 def write_fact(star: Star) -> tuple[DataFrame, int]:
-    return write_and_read(with_order_key(star.fact()), "fact_order", FACT_REQUIRED)
+    """Write the fact with its order keys; the keyed rows are a projection over
+    rows :func:`sequential_ids` already persisted, so they are not persisted again."""
+    return write_and_read(with_order_key(star.fact()), "fact_order", FACT_REQUIRED, persist=False)
 
 
 def build_warehouse(star: Star, verify: bool = True) -> DataFrame:
@@ -168,6 +171,6 @@ def merge_order_updates(star: Star) -> DataFrame:
     spark = star.staging.orders.sparkSession
     state = latest_order_state(star.staging.order_updates)
     merged = merge_milestones(star.fact(), state)
-    write_and_read(with_order_key(merged), "fact_order", FACT_REQUIRED)
+    write_and_read(with_order_key(merged), "fact_order", FACT_REQUIRED, persist=False)
     write_table(unknown_order_updates(star), table_path(spark, "unknown_order_updates"))
     return read_table(spark, table_path(spark, "fact_order")).select(*MERGED_COLUMNS)

@@ -16,15 +16,19 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, required: Sequence[str] = (),
-                partition_by: Sequence[str] | None = None, mode: str = "overwrite") -> int:
+                partition_by: Sequence[str] | None = None, mode: str = "overwrite",
+                persist: bool = True) -> int:
     """Write ``df`` as Parquet at ``path`` and return the rows written.
 
     ``mode='overwrite'`` is a full refresh: a rerun replaces the table and never
     appends.  Before anything is written, the rows are counted together with the
     NULLs of every ``required`` column in one pass over the persisted result; any
     such NULL refuses the write, so an earlier good table is left in place.
+    ``persist=False`` skips the persist when ``df`` is cheap to compute twice
+    (for example a projection over rows that are already persisted).
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if persist:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = df.agg(F.count(F.lit(1)).alias("rows"),
                        *[F.count_if(F.col(c).isNull()).alias(f"null_{i}")
@@ -38,7 +42,8 @@ def write_table(df: DataFrame, path: str, required: Sequence[str] = (),
         writer.parquet(path)
         return int(stats["rows"])
     finally:
-        df.unpersist()
+        if persist:
+            df.unpersist()
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -26,8 +26,7 @@ def test_checks_fire_on_broken_tables(spark):
     good = C.Tables.from_star(s)
     # A fact that lost a row, repeats a key and points at a missing store.
     broken_fact = good.fact_order.limit(10).unionByName(good.fact_order.limit(1)) \
-        .withColumn("store_key", F.when(F.col("order_number") == F.lit("PED-0000000000"), F.lit(99999))
-                    .otherwise(F.col("store_key")))
+        .withColumn("store_key", F.lit(99999).cast("long"))
     broken = C.Tables(good.dim_date, good.dim_store.unionByName(good.dim_store.limit(1)),
                       good.dim_category, good.dim_area,
                       good.bridge_store_area.withColumn("weight", F.col("weight") / 2), broken_fact)
