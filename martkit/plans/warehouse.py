@@ -181,9 +181,14 @@ def store_dimension(stores: DataFrame) -> DataFrame:
 
 def category_spellings(orders: DataFrame) -> DataFrame:
     """Distinct folded non-NULL categories with their binary-smallest raw spelling."""
-    return orders.where(F.col("category").isNotNull()) \
-        .groupBy(col(T.fold("category")).alias("category_fold")) \
-        .agg(F.min("category").alias("raw_category"))
+    # A min over strings plans a sort-based aggregate, so the order lines are first
+    # reduced to distinct (fold, spelling) pairs by a keys-only hash aggregate.
+    # ``min_by(x, x)`` equals ``min(x)``; it is used because the optimizer drops a
+    # distinct below a plain ``min`` as redundant, which would sort every line.
+    pairs = orders.where(F.col("category").isNotNull()) \
+        .select(col(T.fold("category")).alias("category_fold"), "category").distinct()
+    return pairs.groupBy("category_fold").agg(
+        F.min_by("category", "category").alias("raw_category"))
 
 
 def classify_spellings(spellings: DataFrame) -> DataFrame:

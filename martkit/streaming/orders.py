@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martkit.functions import parse as P
 from martkit.functions.sql import col
 from martkit.operators.joins import prepare_lookup
+from martkit.operators.latest import pack, unpack_date
 from martkit.plans.reports import completeness_counts, completeness_from_counts
 from martkit.plans.updates import MILESTONES
 from martkit.plans.warehouse import (
@@ -96,14 +97,13 @@ STATE_COLUMNS = ("order_number", "picked_on", "invoiced_on", "dispatched_on", "d
 
 def order_state_updates(updates_stream: DataFrame) -> DataFrame:
     """Streaming aggregate: per order, the (extract time, date) maximum of each
-    reported milestone and the latest extract time.  Max is order-insensitive and
+    reported milestone, packed into one long, and the latest extract time.  Max is order-insensitive and
     idempotent, so late, reordered and repeated lines all give the same state."""
     base = updates_stream.select(F.trim("order_number").alias("order_number"),
                                  col(P.iso_timestamp("extracted_at")).alias("_at"),
                                  *[col(P.iso_date(raw)).alias(raw) for _, raw in MILESTONES]) \
         .where(F.col("_at").isNotNull())
-    aggs = [F.max(F.when(F.col(raw).isNotNull(),
-                         F.struct(F.col("_at").alias("at"), F.col(raw).alias("v")))).alias(raw)
+    aggs = [F.max(F.when(F.col(raw).isNotNull(), pack(F.col("_at"), F.col(raw)))).alias(raw)
             for _, raw in MILESTONES]
     return base.groupBy("order_number").agg(*aggs, F.max("_at").alias("last_extracted_at"))
 
@@ -114,7 +114,7 @@ def start_order_state_stream(updates_stream: DataFrame, state_dir: str, checkpoi
     """Keep the latest milestone state per order current under ``state_dir``."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
         out = batch.select("order_number",
-                           *[F.col(f"{raw}.v").alias(raw) for _, raw in MILESTONES],
+                           *[unpack_date(F.col(raw)).alias(raw) for _, raw in MILESTONES],
                            "last_extracted_at")
         # Overwriting this batch's own folder makes a replayed batch idempotent.
         out.write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
