@@ -73,3 +73,8 @@ def first_line_per_key(df: DataFrame, key: Column, columns: list[str], key_name:
     best = F.min(F.struct(*[F.col(c) for c in columns])).alias("_best")
     return df.groupBy(key.alias(key_name)).agg(best) \
              .select(key_name, *[F.col(f"_best.{c}").alias(c) for c in columns if c != key_name])
+
+
+def assign_surrogate_keys(df: DataFrame, order_by: str, name: str) -> DataFrame:
+    """Dense integer keys from 1 in binary order of a unique natural key column."""
+    return dense_keys(df, order_by, name)

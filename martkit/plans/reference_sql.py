@@ -238,6 +238,8 @@ ORDER_MEASURES = STAR + "SELECT order_number, item_count, net_amount FROM lines"
 MILESTONE_LAGS = STAR + ("SELECT order_number, days_to_pick, days_to_invoice, days_to_dispatch, "
                          "days_to_deliver, days_total FROM lines")
 
+# Which line gets which order_key is left open, so this reference numbers lines
+# in scan order; the tests compare the fact without the key (STREAM_ORDER_FACT).
 ORDER_FACT = STAR + """SELECT CAST(row_number() OVER () AS BIGINT) AS order_key, order_number,
   CAST(order_date_key AS INTEGER) AS order_date_key, CAST(delivery_date_key AS INTEGER) AS delivery_date_key,
   CAST(store_key AS BIGINT) AS store_key, CAST(category_key AS BIGINT) AS category_key, discount, channel,
