@@ -361,3 +361,8 @@ def stream_completeness_report(spark: SparkSession, folder: str) -> DataFrame:
                                     star(spark, folder), f"{run}/report", f"{run}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{run}/report")
+
+
+def open_orders_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """Open deliveries per size band by days waited since the last milestone."""
+    return Rp.open_orders_aging(star(spark, folder))

@@ -777,3 +777,15 @@ UNION ALL
 SELECT (SELECT max(category_key) FROM early_dim) + row_number() OVER (ORDER BY f), raw_category,
        {category_label('f', 0)}, {category_label('f', 1)}
 FROM cat_spell WHERE f NOT IN (SELECT f FROM early)"""
+
+OPEN_ORDERS_AGING = STAR + """SELECT size_band, age_bucket, CAST(count(*) AS BIGINT) AS orders,
+  """ + rr("100*count(*)", "max(band_open)") + """ AS pct_of_open
+  FROM (SELECT s.size_band,
+          CASE WHEN age IS NULL THEN 'unknown' WHEN age <= 7 THEN '0-7' WHEN age <= 14 THEN '8-14'
+               WHEN age <= 30 THEN '15-30' ELSE '31+' END AS age_bucket,
+          count(*) OVER (PARTITION BY s.size_band) AS band_open
+        FROM (SELECT f.*, date_diff('day', coalesce(f.dispatched, f.invoiced, f.picked, f.erp_day,
+                       CAST(f.ordered_at AS DATE)), (SELECT max(CAST(ordered_at AS DATE)) FROM lines)) AS age
+              FROM fact f WHERE f.delivery_date_key = -1) o
+        JOIN store_dim s ON s.store_key = o.store_key)
+  GROUP BY size_band, age_bucket"""

@@ -109,10 +109,12 @@ def _bottleneck_rows(df: DataFrame, segment: Column) -> DataFrame:
 
 
 def bottleneck_stage(star: Star) -> DataFrame:
-    bands = _by_band(star)
-    network = bands.agg(*resum(LAGS))
-    return _bottleneck_rows(network, F.lit(R.NETWORK)).unionByName(
-        _bottleneck_rows(bands, F.col("size_band")))
+    """Network and per-band rows from one ``rollup`` over the per-store sums, so the
+    fact is aggregated once for both levels."""
+    per_store = store_measures(star).join(_store_attrs(star, "size_band"), "store_key")
+    rolled = per_store.rollup("size_band").agg(*resum(LAGS), F.grouping_id().alias("_g"))
+    segment = F.when(F.col("_g") == 1, F.lit(R.NETWORK)).otherwise(F.col("size_band"))
+    return _bottleneck_rows(rolled, segment)
 
 
 def lead_time_percentiles(star: Star, quantiles=(0.5, 0.9)) -> DataFrame:
@@ -124,12 +126,14 @@ def lead_time_percentiles(star: Star, quantiles=(0.5, 0.9)) -> DataFrame:
     day values of each segment: exact, and the rows never gather in one task.
     """
     f = star.fact(store=True, category=False).where(F.col("days_total").isNotNull())
-    hist = f.groupBy("store_key", "days_total").agg(F.count(F.lit(1)).alias("n")) \
-        .join(_store_attrs(star, "size_band"), "store_key") \
-        .groupBy(F.col("size_band").alias("segment"), "days_total").agg(F.sum("n").alias("n"))
-    network = hist.groupBy("days_total").agg(F.sum("n").alias("n")) \
-        .select(F.lit(R.NETWORK).alias("segment"), "days_total", "n")
-    h = hist.unionByName(network)
+    per_store = f.groupBy("store_key", "days_total").agg(F.count(F.lit(1)).alias("n")) \
+        .join(_store_attrs(star, "size_band"), "store_key")
+    # One rollup gives both the per-band and the network histogram.
+    rolled = per_store.rollup("days_total", "size_band").agg(F.sum("n").alias("n"),
+                                                             F.grouping_id().alias("_g"))
+    h = rolled.where(F.col("_g") != 3).select(
+        F.when(F.col("_g") == 1, F.lit(R.NETWORK)).otherwise(F.col("size_band")).alias("segment"),
+        "days_total", "n")
     w = Window.partitionBy("segment")
     h = h.select("segment", "days_total", "n",
                  F.sum("n").over(w.orderBy("days_total").rowsBetween(
@@ -561,3 +565,37 @@ def open_orders_by_stage(star: Star) -> DataFrame:
     return banded.select("size_band", "last_stage", F.col("n").cast("long").alias("orders"),
                          share_pct(F.col("n"), band_rows).alias("pct_of_band")) \
         .where(F.col("last_stage").isNotNull())
+
+
+AGE_BUCKETS = ((7, "0-7"), (14, "8-14"), (30, "15-30"))  # (inclusive upper days, label)
+AGE_OLDEST = "31+"
+
+
+def open_orders_aging(star: Star) -> DataFrame:
+    """How long open deliveries have been waiting, per store size band.
+
+    For every fact row still open (delivery date key -1), the age is the number
+    of days from its last reached milestone (dispatch, invoice, pick, ERP entry,
+    else the order date) to the extract's cut-off, the latest valid order date
+    of the whole extract.  Ages fall in buckets 0-7, 8-14, 15-30 and 31+ days;
+    a row with no date at all is 'unknown'.  pct_of_open is the bucket's share
+    of the band's open rows.  The cut-off is a one-row aggregate joined to every
+    row; the rows are counted per (store, bucket) before the store dimension is
+    joined.
+    """
+    f = star.fact(store=True, category=False)
+    cutoff = F.broadcast(star.lines.agg(F.max(F.to_date("ordered_at")).alias("_cutoff")))
+    last = F.coalesce("dispatched", "invoiced", "picked", "erp_day", F.to_date("ordered_at"))
+    age = F.datediff(F.col("_cutoff"), last)
+    bucket = F.when(age.isNull(), F.lit("unknown"))
+    for upper, label in AGE_BUCKETS:
+        bucket = bucket.when(age <= upper, F.lit(label))
+    bucket = bucket.otherwise(F.lit(AGE_OLDEST))
+    per_store = f.where(F.col("delivery_date_key") == -1).crossJoin(cutoff) \
+        .groupBy("store_key", bucket.alias("age_bucket")).agg(F.count(F.lit(1)).alias("n"))
+    banded = per_store.join(_store_attrs(star, "size_band"), "store_key") \
+        .groupBy("size_band", "age_bucket").agg(F.sum("n").alias("n"))
+    # A handful of buckets per band, so the band window sees a handful of rows.
+    band_open = F.sum("n").over(Window.partitionBy("size_band"))
+    return banded.select("size_band", "age_bucket", F.col("n").cast("long").alias("orders"),
+                         share_pct(F.col("n"), band_open).alias("pct_of_open"))
