@@ -8,6 +8,7 @@ checked for NULL before anything is written.  Staging tables are only read.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ from martkit.plans.warehouse import (
     fact_projection,
     store_area_bridge,
 )
-from martkit.session import output_root
+from martkit.session import checkpoint_root, output_root
 from martkit.sources.tables import read_table, write_table
 
 FACT_ORDER = ("order_key", "order_number", "order_date_key", "delivery_date_key", "store_key",
@@ -50,9 +51,25 @@ def table_path(spark: SparkSession, name: str) -> str:
 
 def write_and_read(df: DataFrame, name: str, required=(), persist: bool = True
                    ) -> tuple[DataFrame, int]:
+    """Write ``df`` as table ``name``; return the written rows and their count.
+
+    The returned DataFrame is the persisted result itself, not a new read of the
+    table's folder, so a later refresh of the same table does not change rows a
+    caller still holds (and open choices such as order keys stay as written).
+    """
+    spark = df.sparkSession
+    path = table_path(spark, name)
+    if persist:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = write_table(df, path, required=required, persist=False)
+    return df, n
+
+
+def write_and_reread(df: DataFrame, name: str, required=()) -> tuple[DataFrame, int]:
+    """Write ``df`` as table ``name`` and read the table back from its folder."""
     spark = df.sparkSession
     path = table_path(spark, name)
-    n = write_table(df, path, required=required, persist=persist)
+    n = write_table(df, path, required=required)
     return read_table(spark, path), n
 
 
@@ -94,9 +111,9 @@ def write_dimensions(star: Star) -> tuple[dict[str, DataFrame], dict[str, int]]:
              "dim_category": star.category_dim, "dim_area": star.area_dim}
     tables, counts = {}, {}
     for name, df in built.items():
-        tables[name], counts[name] = write_and_read(df, name, KEYS[name])
+        tables[name], counts[name] = write_and_reread(df, name, KEYS[name])
     bridge = store_area_bridge(star.staging.store_areas, tables["dim_area"])
-    tables["bridge_store_area"], counts["bridge_store_area"] = write_and_read(
+    tables["bridge_store_area"], counts["bridge_store_area"] = write_and_reread(
         bridge, "bridge_store_area", KEYS["bridge_store_area"])
     return tables, counts
 
@@ -116,20 +133,27 @@ def build_warehouse(star: Star, verify: bool = True) -> DataFrame:
     written = WrittenStar(star.staging, dims)
     fact, counts["fact_order"] = write_fact(written)
     if verify:
-        tables = Tables(dims["dim_date"], dims["dim_store"], dims["dim_category"],
-                        dims["dim_area"], dims["bridge_store_area"], fact)
-        write_table(run_checks(written, tables), table_path(spark, "load_checks"))
+        verify_tables(written, dims, fact)
     rows = [(name, counts[name]) for name in ("dim_date", "dim_store", "dim_category", "dim_area",
                                               "bridge_store_area", "fact_order")]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def verify_tables(written: Star, dims: dict[str, DataFrame], fact: DataFrame) -> DataFrame:
+    """Run the seven checks over written tables and write the summary as
+    ``load_checks``; returns the summary rows."""
+    tables = Tables(dims["dim_date"], dims["dim_store"], dims["dim_category"],
+                    dims["dim_area"], dims["bridge_store_area"], fact)
+    return write_and_read(run_checks(written, tables), "load_checks")[0]
+
+
 def verify_load(star: Star) -> DataFrame:
     """Build the warehouse, run the checks on the written tables and write the
     summary; returns one row per check."""
-    spark = star.staging.orders.sparkSession
-    build_warehouse(star, verify=True)
-    return read_table(spark, table_path(spark, "load_checks"))
+    dims, _ = write_dimensions(star)
+    written = WrittenStar(star.staging, dims)
+    fact, _ = write_fact(written)
+    return verify_tables(written, dims, fact)
 
 
 def extend_category_dimension(star: Star, cutoff: str = "2024-01-01") -> DataFrame:
@@ -141,10 +165,14 @@ def extend_category_dimension(star: Star, cutoff: str = "2024-01-01") -> DataFra
     early = orders.where(col(P.us_timestamp("ordered_at")) < F.lit(cutoff).cast("timestamp_ntz"))
     path = table_path(spark, "dim_category")
     write_table(category_dimension(early), path, required=("category_key",))
-    existing = read_table(spark, path)
-    new_rows = append_new_spellings(existing, orders)
-    write_table(new_rows, path, mode="append")
-    return read_table(spark, path)
+    # Both inputs of the append are checkpointed (to the shared checkpoint folder)
+    # before it, so neither can be recomputed from a folder that already holds the
+    # appended rows.
+    checkpoint_root(spark)
+    existing = read_table(spark, path).checkpoint(eager=True)
+    new_rows = append_new_spellings(existing, orders).checkpoint(eager=True)
+    write_table(new_rows, path, mode="append", persist=False)
+    return existing.unionByName(new_rows)
 
 
 def append_new_spellings(existing: DataFrame, orders: DataFrame) -> DataFrame:
@@ -171,6 +199,6 @@ def merge_order_updates(star: Star) -> DataFrame:
     spark = star.staging.orders.sparkSession
     state = latest_order_state(star.staging.order_updates)
     merged = merge_milestones(star.fact(), state)
-    write_and_read(with_order_key(merged), "fact_order", FACT_REQUIRED, persist=False)
+    fact, _ = write_and_read(with_order_key(merged), "fact_order", FACT_REQUIRED, persist=False)
     write_table(unknown_order_updates(star), table_path(spark, "unknown_order_updates"))
-    return read_table(spark, table_path(spark, "fact_order")).select(*MERGED_COLUMNS)
+    return fact.select(*MERGED_COLUMNS)

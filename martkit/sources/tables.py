@@ -17,7 +17,7 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, required: Sequence[str] = (),
                 partition_by: Sequence[str] | None = None, mode: str = "overwrite",
-                persist: bool = True) -> int:
+                persist: bool = True, keep: bool = False) -> int:
     """Write ``df`` as Parquet at ``path`` and return the rows written.
 
     ``mode='overwrite'`` is a full refresh: a rerun replaces the table and never
@@ -26,6 +26,8 @@ def write_table(df: DataFrame, path: str, required: Sequence[str] = (),
     such NULL refuses the write, so an earlier good table is left in place.
     ``persist=False`` skips the persist when ``df`` is cheap to compute twice
     (for example a projection over rows that are already persisted).
+    ``keep=True`` leaves the persisted rows in place for the caller, so the rows
+    it goes on to read are exactly the rows written.
     """
     if persist:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -42,7 +44,7 @@ def write_table(df: DataFrame, path: str, required: Sequence[str] = (),
         writer.parquet(path)
         return int(stats["rows"])
     finally:
-        if persist:
+        if persist and not keep:
             df.unpersist()
 
 
