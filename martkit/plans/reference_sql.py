@@ -789,3 +789,13 @@ OPEN_ORDERS_AGING = STAR + """SELECT size_band, age_bucket, CAST(count(*) AS BIG
               FROM fact f WHERE f.delivery_date_key = -1) o
         JOIN store_dim s ON s.store_key = o.store_key)
   GROUP BY size_band, age_bucket"""
+
+_CHECK_SQL = (("check_row_counts", CHECK_ROW_COUNTS), ("check_unique_keys", CHECK_UNIQUE_KEYS),
+              ("check_foreign_keys", CHECK_FOREIGN_KEYS), ("check_bridge_weights", CHECK_BRIDGE_WEIGHTS),
+              ("check_classification", CHECK_CLASSIFICATION), ("reconcile_allocation", RECONCILE_ALLOCATION),
+              ("check_fact_invariants", CHECK_FACT_INVARIANTS))
+
+VERIFY_LOAD = " UNION ALL ".join(
+    f"SELECT '{name}' AS check_name, CAST(count(*) AS BIGINT) AS checked_rows, "
+    f"CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS violations, "
+    f"count(*) FILTER (WHERE NOT ok) = 0 AS passed FROM ({sql})" for name, sql in _CHECK_SQL)
