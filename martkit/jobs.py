@@ -360,7 +360,7 @@ def stream_completeness_report(spark: SparkSession, folder: str) -> DataFrame:
     q = S.start_completeness_stream(S.read_stream(spark, folder, "stg_orders"),
                                     star(spark, folder), f"{run}/report", f"{run}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/report")
+    return S.read_completeness_report(spark, f"{run}/report")
 
 
 def open_orders_aging(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,19 @@
-"""Writing modelled tables as a full refresh to a declared schema."""
+"""Modelled tables as versioned snapshots.
+
+A table is a folder holding one sub-folder per write (``v-<version>``) and a
+small manifest (``_manifest``) that lists the writes.  A full refresh writes a
+new version and registers it; readers take the latest full version plus any
+appends registered after it.  Nothing is ever deleted or overwritten: a refresh
+replaces the table for every reader once it is registered, a write that fails
+leaves the previous version in place, and a reader of an older version keeps
+reading consistent files.  Old versions can be cleaned up by the folder's owner.
+"""
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -9,26 +21,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_MANIFEST_SCHEMA = "version string, kind string, rows bigint, schema string"
+
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select ``schema``'s columns in order, cast to its types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _new_version() -> str:
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:10]}"
+
+
 def write_table(df: DataFrame, path: str, required: Sequence[str] = (),
                 partition_by: Sequence[str] | None = None, mode: str = "overwrite",
                 persist: bool = True, keep: bool = False) -> int:
-    """Write ``df`` as Parquet at ``path`` and return the rows written.
-
-    ``mode='overwrite'`` is a full refresh: a rerun replaces the table and never
-    appends.  Before anything is written, the rows are counted together with the
-    NULLs of every ``required`` column in one pass over the persisted result; any
-    such NULL refuses the write, so an earlier good table is left in place.
-    ``persist=False`` skips the persist when ``df`` is cheap to compute twice
-    (for example a projection over rows that are already persisted).
-    ``keep=True`` leaves the persisted rows in place for the caller, so the rows
-    it goes on to read are exactly the rows written.
+    """Write ``df`` as a new version of the table at ``path``; rows written.
+
+    ``mode='overwrite'`` registers a full version (a full refresh: readers see
+    only it); ``mode='append'`` registers rows added to the current version.
+    Before anything is written the rows are counted together with the NULLs of
+    every ``required`` column in one pass; any such NULL refuses the write.
+    ``persist=False`` skips persisting ``df`` when it is cheap to compute twice;
+    ``keep=True`` leaves the persisted rows in place for the caller.
     """
+    if mode not in ("overwrite", "append"):
+        raise ValueError("mode must be 'overwrite' or 'append'")
+    spark = df.sparkSession
     if persist:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -38,15 +57,36 @@ def write_table(df: DataFrame, path: str, required: Sequence[str] = (),
         bad = {c: stats[f"null_{i}"] for i, c in enumerate(required) if stats[f"null_{i}"]}
         if bad:
             raise ValueError(f"refusing to write {path}: NULL in required columns {bad}")
-        writer = df.write.mode(mode)
+        version = _new_version()
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        writer.parquet(f"{path}/v-{version}")
+        kind = "full" if mode == "overwrite" else "append"
+        entry = [(version, kind, int(stats["rows"]), df.schema.json())]
+        spark.createDataFrame(entry, _MANIFEST_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(f"{path}/_manifest")
         return int(stats["rows"])
     finally:
         if persist and not keep:
             df.unpersist()
 
 
+def current_versions(spark: SparkSession, path: str) -> list[tuple[str, StructType]]:
+    """Version folders making up the table now: the latest full version and the
+    appends registered after it, oldest first.  The manifest has one row per
+    write, so reading it on the driver is cheap."""
+    entries = sorted(spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{path}/_manifest").collect(),
+                     key=lambda r: r.version)
+    fulls = [i for i, r in enumerate(entries) if r.kind == "full"]
+    if not fulls:
+        raise FileNotFoundError(f"no full version registered for table {path}")
+    return [(f"{path}/v-{r.version}", StructType.fromJson(json.loads(r.schema)))
+            for r in entries[fulls[-1]:]]
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The table's current rows (see :func:`current_versions`)."""
+    versions = current_versions(spark, path)
+    schema = versions[0][1]
+    return spark.read.schema(schema).parquet(*[p for p, _ in versions])

@@ -4,10 +4,16 @@
   through the file sink, whose commit log makes the output exactly-once.
 * :func:`start_order_state_stream` keeps the latest milestone state per order in
   Spark's state store (no watermark: late lines still count).  Each batch emits
-  the new full state of the orders it touched, written idempotently to its own
-  batch folder; :func:`read_order_state` keeps the newest row per order.
+  the new full state of the orders it touched into its own batch folder;
+  :func:`read_order_state` keeps the newest row per order.
 * :func:`start_completeness_stream` keeps the six completeness counters in a
-  global streaming aggregate and replaces the small report table every batch.
+  global streaming aggregate and writes the six-row report every batch;
+  :func:`read_completeness_report` returns the newest one.
+
+Batch output goes to ``batch=<id>/attempt=<uuid>`` folders and nothing is
+overwritten: a batch replayed after a restart writes a second attempt with the
+same rows (the state store replays from its committed version), and readers
+use one attempt of the newest batch.
 
 Dimensions used by the streams are built beforehand and stay fixed while the
 stream runs (stream-static joins).
@@ -15,6 +21,8 @@ stream runs (stream-static joins).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -116,8 +124,8 @@ def start_order_state_stream(updates_stream: DataFrame, state_dir: str, checkpoi
         out = batch.select("order_number",
                            *[unpack_date(F.col(raw)).alias(raw) for _, raw in MILESTONES],
                            "last_extracted_at")
-        # Overwriting this batch's own folder makes a replayed batch idempotent.
-        out.write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
+        out.write.mode("errorifexists").parquet(
+            f"{state_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     writer = order_state_updates(updates_stream).writeStream.outputMode("update") \
         .option("checkpointLocation", checkpoint).foreachBatch(upsert)
@@ -125,9 +133,11 @@ def start_order_state_stream(updates_stream: DataFrame, state_dir: str, checkpoi
 
 
 def read_order_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current state: per order, the row written by the newest batch."""
+    """Current state: per order, the row written by the newest batch (attempts of
+    one batch hold the same rows, so any of them will do)."""
     log = spark.read.parquet(state_dir)
-    newest = F.max_by(F.struct(*[F.col(c) for c in STATE_COLUMNS[1:]]), F.col("batch"))
+    newest = F.max_by(F.struct(*[F.col(c) for c in STATE_COLUMNS[1:]]),
+                      F.struct(F.col("batch"), F.col("attempt")))
     return log.groupBy("order_number").agg(newest.alias("_s")) \
         .select("order_number", *[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS[1:]])
 
@@ -143,8 +153,17 @@ def start_completeness_stream(orders_stream: DataFrame, star: Star, report: str,
     fact = with_store_key(order_lines(orders_stream), stores)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        completeness_from_counts(batch).write.mode("overwrite").parquet(report)
+        completeness_from_counts(batch).write.mode("errorifexists").parquet(
+            f"{report}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     writer = completeness_counts(fact).writeStream.outputMode("complete") \
         .option("checkpointLocation", checkpoint).foreachBatch(replace)
     return _run(writer, available_now, processing_time)
+
+
+def read_completeness_report(spark: SparkSession, report: str) -> DataFrame:
+    """The six-row report written by the newest batch (one of its attempts)."""
+    df = spark.read.parquet(report)
+    newest = df.agg(F.max(F.struct("batch", "attempt")).alias("_n"))
+    return df.join(F.broadcast(newest), (df["batch"] == newest["_n.batch"])
+                   & (df["attempt"] == newest["_n.attempt"])).select("item", "orders", "pct")

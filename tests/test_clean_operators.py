@@ -5,8 +5,8 @@ from decimal import Decimal
 
 from martkit.operators import clean as C
 from martkit.operators.keys import assign_surrogate_keys
-from martkit.sources.staging import read_staging, read_staging_csv
-from martkit.sources.tables import write_table
+from martkit.sources.staging import read_staging_csv
+from martkit.sources.tables import current_versions, write_table
 
 
 def test_table_operators_compose(spark):
@@ -60,6 +60,7 @@ def test_csv_to_parquet_round_trip(spark, scratch_dir):
     df = read_staging_csv(spark, path, "stg_stores", source_columns=header)
     assert df.columns[0] == "store_code" and dict(df.dtypes)["population"] == "string"
     write_table(df, f"{scratch_dir}/stores", required=("store_code",))
-    back = read_staging(spark, f"{scratch_dir}/stores", "stg_stores")
+    (version, _), = current_versions(spark, f"{scratch_dir}/stores")
+    back = spark.read.schema(df.schema).parquet(version)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     assert sorted(r.store_name for r in back.collect() if r.store_name) == ["Loja Um"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import martkit.jobs as J
 from conftest import data_dir
 from martkit.plans import load as L
-from martkit.sources.tables import write_table
+from martkit.sources.tables import current_versions, read_table, write_table
 
 
 def test_build_warehouse_rerun_replaces_tables(spark):
@@ -14,11 +14,11 @@ def test_build_warehouse_rerun_replaces_tables(spark):
     first = {r.table_name: r.row_count for r in J.build_warehouse(spark, folder).collect()}
     second = {r.table_name: r.row_count for r in J.build_warehouse(spark, folder).collect()}
     assert first == second
-    fact = spark.read.parquet(L.table_path(spark, "fact_order"))
+    fact = read_table(spark, L.table_path(spark, "fact_order"))
     assert fact.count() == first["fact_order"] == spark.read.parquet(f"{folder}/stg_orders.parquet").count()
     keys = [r.order_key for r in fact.select("order_key").collect()]
     assert sorted(keys) == list(range(1, len(keys) + 1))
-    checks = spark.read.parquet(L.table_path(spark, "load_checks"))
+    checks = read_table(spark, L.table_path(spark, "load_checks"))
     assert checks.count() == 7
 
 
@@ -28,7 +28,20 @@ def test_write_refuses_null_required_keys(spark, scratch_dir):
     bad = spark.createDataFrame([(1,), (None,)], "k int")
     with pytest.raises(ValueError):
         write_table(bad, f"{scratch_dir}/t", required=("k",))
-    assert spark.read.parquet(f"{scratch_dir}/t").count() == 2
+    assert read_table(spark, f"{scratch_dir}/t").count() == 2
+
+
+def test_refresh_replaces_and_append_adds(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    write_table(spark.createDataFrame([(1,), (2,)], "k int"), path)
+    write_table(spark.createDataFrame([(3,)], "k int"), path)
+    assert sorted(r.k for r in read_table(spark, path).collect()) == [3]
+    write_table(spark.createDataFrame([(4,)], "k int"), path, mode="append")
+    assert sorted(r.k for r in read_table(spark, path).collect()) == [3, 4]
+    assert len(current_versions(spark, path)) == 2
+    empty = spark.createDataFrame([], "k int")
+    write_table(empty, path)
+    assert read_table(spark, path).count() == 0
 
 
 def test_extend_category_dimension_keeps_existing_keys(spark):

@@ -63,7 +63,8 @@ def test_completeness_stream_equals_batch(spark, scratch_dir):
     star = Star(load_staging(spark, folder))
     stream = S.read_stream(spark, src, "stg_orders", glob="*.parquet", max_files_per_trigger=1)
     S.start_completeness_stream(stream, star, f"{scratch_dir}/report", f"{scratch_dir}/ck").awaitTermination()
-    assert rows(spark.read.parquet(f"{scratch_dir}/report")) == rows(Rp.completeness_report(star))
+    got = S.read_completeness_report(spark, f"{scratch_dir}/report")
+    assert rows(got) == rows(Rp.completeness_report(star))
 
 
 def test_stream_jobs_run_on_a_staging_folder(spark):
