@@ -20,6 +20,7 @@ def spark():
 
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (builder("local[4]", "martkit-tests", shuffle_partitions=8)
+               .config("spark.driver.memory", "4g")
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
@@ -29,6 +30,15 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def release_cached_rows(request):
+    """Jobs persist lookups and keyed rows; each test collects its results, so the
+    cache is cleared after it to keep one long session within its memory."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
+
+
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
