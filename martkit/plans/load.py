@@ -8,6 +8,8 @@ checked for NULL before anything is written.  Staging tables are only read.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ from martkit.plans.warehouse import (
     store_area_bridge,
 )
 from martkit.session import checkpoint_root, output_root
-from martkit.sources.tables import read_table, write_table
+from martkit.sources.tables import read_table, write_table, write_version
 
 FACT_ORDER = ("order_key", "order_number", "order_date_key", "delivery_date_key", "store_key",
               "category_key", "discount", "channel", "ordered_at", "item_count", "net_amount",
@@ -66,11 +68,11 @@ def write_and_read(df: DataFrame, name: str, required=(), persist: bool = True
 
 
 def write_and_reread(df: DataFrame, name: str, required=()) -> tuple[DataFrame, int]:
-    """Write ``df`` as table ``name`` and read the table back from its folder."""
+    """Write ``df`` as a full version of table ``name`` and read that version's
+    files back (the version this load registered, whatever is registered later)."""
     spark = df.sparkSession
-    path = table_path(spark, name)
-    n = write_table(df, path, required=required)
-    return read_table(spark, path), n
+    n, version = write_version(df, table_path(spark, name), required=required)
+    return spark.read.schema(df.schema).parquet(version), n
 
 
 def with_order_key(fact: DataFrame) -> DataFrame:
@@ -110,8 +112,13 @@ def write_dimensions(star: Star) -> tuple[dict[str, DataFrame], dict[str, int]]:
     built = {"dim_date": star.date_dim, "dim_store": star.store_dim,
              "dim_category": star.category_dim, "dim_area": star.area_dim}
     tables, counts = {}, {}
-    for name, df in built.items():
-        tables[name], counts[name] = write_and_reread(df, name, KEYS[name])
+    # The four dimensions are independent, so their jobs are submitted together
+    # from driver threads and share the cluster instead of running one by one.
+    with ThreadPoolExecutor(max_workers=len(built)) as pool:
+        futures = {name: pool.submit(write_and_reread, df, name, KEYS[name])
+                   for name, df in built.items()}
+        for name, fut in futures.items():
+            tables[name], counts[name] = fut.result()
     bridge = store_area_bridge(star.staging.store_areas, tables["dim_area"])
     tables["bridge_store_area"], counts["bridge_store_area"] = write_and_reread(
         bridge, "bridge_store_area", KEYS["bridge_store_area"])

@@ -36,7 +36,14 @@ def _new_version() -> str:
 def write_table(df: DataFrame, path: str, required: Sequence[str] = (),
                 partition_by: Sequence[str] | None = None, mode: str = "overwrite",
                 persist: bool = True, keep: bool = False) -> int:
-    """Write ``df`` as a new version of the table at ``path``; rows written.
+    return write_version(df, path, required, partition_by, mode, persist, keep)[0]
+
+
+def write_version(df: DataFrame, path: str, required: Sequence[str] = (),
+                  partition_by: Sequence[str] | None = None, mode: str = "overwrite",
+                  persist: bool = True, keep: bool = False) -> tuple[int, str]:
+    """Write ``df`` as a new version of the table at ``path``; returns the rows
+    written and the new version's folder (:func:`write_table` returns the rows).
 
     ``mode='overwrite'`` registers a full version (a full refresh: readers see
     only it); ``mode='append'`` registers rows added to the current version.
@@ -66,7 +73,7 @@ def write_table(df: DataFrame, path: str, required: Sequence[str] = (),
         entry = [(version, kind, int(stats["rows"]), df.schema.json())]
         spark.createDataFrame(entry, _MANIFEST_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(f"{path}/_manifest")
-        return int(stats["rows"])
+        return int(stats["rows"]), f"{path}/v-{version}"
     finally:
         if persist and not keep:
             df.unpersist()
