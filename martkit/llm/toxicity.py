@@ -1,7 +1,8 @@
 """Toxic passages by maximum-scoring segment search.
 
-Words get log-odds of standing in toxic rather than clean documents, with a Dirichlet prior
-that keeps rare words near zero.  One linear scan over a document's word scores finds every
+Words and their beginnings get log-odds of standing in toxic rather than clean documents, with
+a Dirichlet prior that keeps rare ones near zero; a word that is not known scores as the
+longest beginning that is, so inflected and compound forms count too.  One linear scan over a document's word scores finds every
 segment that no longer or shorter segment beats.  How high the best segments of clean text
 score by chance follows an extreme-value distribution; what a document scores beyond it,
 over all its segments, is calibrated to a probability.
@@ -26,8 +27,9 @@ from martkit.llm.storage import stored
 MOST_LABELLED = 20_000
 #: At most so many words have a score of their own; those whose log-odds are surest.
 MOST_WORDS = 20_000
-#: Weight of the prior in words, and the least standard deviations from zero that count.
-PRIOR, LEAST_Z = 5_000.0, 3.0
+#: Documents that the prior adds for each word, clean and toxic ones in their proportion, and
+#: the least standard deviations from zero that count.
+PRIOR, LEAST_Z = 3.0, 3.0
 #: What every word takes from a segment, so that clean text scores below zero.
 STEP = 0.2
 REJECT = 0.7
@@ -36,6 +38,13 @@ SEGMENTS, SCORE = "words long, scores array<double>", "score double"
 KINDS = {SEGMENTS: (pa.int64(), pa.list_(pa.float64())), SCORE: (pa.float64(),)}
 
 _WORD = re.compile(r"[^\W\d_]+")
+#: Lengths of the beginnings that are counted besides whole words.
+HEADS = (6, 5, 4)
+
+
+def features(word: str) -> list[str]:
+    """The word and its beginnings, the most telling first.  ``*`` marks a beginning."""
+    return [word, *(word[:n] + "*" for n in HEADS if len(word) >= n)]
 
 
 @dataclass
@@ -48,6 +57,14 @@ class Model:
     slope: float = 0.0
     offset: float = 0.0
 
+    def __post_init__(self) -> None:
+        self.starts = {feature.rstrip("*")[:HEADS[-1]] for feature in self.scores}
+
+    def word(self, word: str) -> float:
+        if word[:HEADS[-1]] not in self.starts:
+            return 0.0
+        return next((self.scores[f] for f in features(word) if f in self.scores), 0.0)
+
     def evidence(self, words: int, scores: list[float]) -> float:
         """What segments score beyond the level that clean text of that length reaches by chance."""
         chance = math.log(max(self.density * words, 1e-9))
@@ -88,18 +105,18 @@ def segments(scores: list[tuple[int, float]], step: float = STEP) -> list[tuple[
 def passages(text: str, model: Model) -> tuple[int, list[tuple[int, int, float]]]:
     """The number of words, and the best segments: first word, word after the last, score."""
     words = _WORD.findall(text.lower())
-    get = model.scores.get
-    return len(words), segments([(i, s) for i, w in enumerate(words) if (s := get(w))])
+    score = model.word
+    return len(words), segments([(i, s) for i, w in enumerate(words) if (s := score(w))])
 
 
 def _word_scores(docs: DataFrame) -> tuple[dict[str, float], float]:
-    """Log-odds of each word, from documents with ``text`` and ``toxic``; and the rate at which
+    """Log-odds of each word, by how many documents with ``text`` and ``toxic`` have it; and the rate at which
     chance scores fall off: where the mean of exp(rate * score) over clean words is 1."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = Counter((w, toxic.as_py()) for text, toxic in zip(*batch.columns)
-                           for w in _WORD.findall((text.as_py() or "").lower()))
+            seen = Counter((feature, toxic.as_py()) for text, toxic in zip(*batch.columns) for feature in
+                           {f for w in set(_WORD.findall((text.as_py() or "").lower())) for f in features(w)})
             words, labels = zip(*seen) if seen else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(labels, pa.int32()),
                                               pa.array(seen.values(), pa.int64())], ["word", "toxic", "n"])
@@ -107,21 +124,23 @@ def _word_scores(docs: DataFrame) -> tuple[dict[str, float], float]:
     counts = docs.select("text", "toxic").mapInArrow(count, "word string, toxic int, n long")
     by_word = stored(counts.groupBy("word").agg(F.sum(F.col("n") * F.col("toxic")).alias("bad"),
                                                 F.sum(F.col("n") * (1 - F.col("toxic"))).alias("good")), "words")
-    all_bad, all_good = by_word.agg(F.sum("bad"), F.sum("good")).first()
+    all_bad, all_good = (docs.filter(F.col("toxic") == t).count() for t in (1, 0))
     if not all_bad or not all_good:
         return {}, 1.0
-    prior = PRIOR * (F.col("bad") + F.col("good")) / (all_bad + all_good)
-    bad, good = F.col("bad") + prior, F.col("good") + prior
-    odds = F.log(bad / (all_bad + PRIOR - bad)) - F.log(good / (all_good + PRIOR - good))
+    toxic = all_bad / (all_bad + all_good)
+    bad, good = F.col("bad") + PRIOR * toxic, F.col("good") + PRIOR * (1 - toxic)
+    odds = F.log(bad / (all_bad + PRIOR * toxic)) - F.log(good / (all_good + PRIOR * (1 - toxic)))
     sure = odds / F.sqrt(1 / bad + 1 / good)
-    share = (F.col("good") + prior) / (all_good + PRIOR)
+    places = by_word.filter("word NOT LIKE '%*'").agg(F.sum("good")).first()[0]
+    share = F.col("good") / max(places or 0, 1)
     best = by_word.select("word", odds.alias("odds"), sure.alias("z"), share.alias("share")) \
                   .filter(F.abs("z") >= LEAST_Z).orderBy(F.abs("z").desc(), "word").limit(MOST_WORDS).collect()
     odds, share = (np.array([r[c] for r in best]) for c in ("odds", "share"))
+    whole = np.array([not r.word.endswith("*") for r in best], bool)
     low, high = 0.0, 50.0
     for _ in range(60):
         rate = (low + high) / 2
-        mean = (share * np.exp(rate * (odds - STEP))).sum() + (1 - share.sum()) * math.exp(-rate * STEP)
+        mean = (share[whole] * np.exp(rate * (odds[whole] - STEP))).sum() + (1 - share[whole].sum()) * math.exp(-rate * STEP)
         low, high = (rate, high) if mean < 1 else (low, rate)
     return {r.word: r.odds for r in best}, max(low, 1e-3)
 
@@ -167,7 +186,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
                   .filter("toxic IN (0, 1) AND id IS NOT NULL").orderBy(F.xxhash64("id"), "id").limit(MOST_LABELLED)
     known = stored(known, "labels")  # its size is bounded, so it goes to every executor
     taught = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(known), "id")
-    taught = stored(taught, "taught")
+    taught = stored(taught.dropDuplicates(["text"]), "taught")  # copies would count as evidence
     half = F.pmod(F.xxhash64("id", F.lit("half")), F.lit(2))
     model = Model(*_word_scores(taught.filter(half == 0)))
 
