@@ -1,13 +1,14 @@
 """Near duplicates by b-bit MinHash, confirmed on whole shingle sets.
 
 Each document's set of word shingles is reduced to MINIMA hash minima.  Documents that agree on
-all minima of a band are candidates.  Of each minimum two bits are kept, packed in four numbers;
+all minima of a band are candidates.  Of each minimum two bits are kept, packed in a few numbers;
 counting equal bit pairs, and correcting for those equal by chance, estimates how similar two
 candidates are.  Those not clearly below the limit are compared on their whole sets.
 
-Equal sets are one candidate.  Within a band's group every member is first compared with one
-centre only; members that this leaves in different components are then compared with each other.
-So a large group of copies costs one comparison each, and yet no link is lost.
+Equal sets are one candidate.  Within a band's group every member is first compared with a few
+centres only: the document with most candidates, which is often the original, and some at
+random.  Only members that this leaves in different components are then compared with each
+other.  So a large group of copies costs a few comparisons each, and yet no link is lost.
 """
 
 from __future__ import annotations
@@ -26,9 +27,13 @@ from martkit.llm.storage import decided, stored
 SHINGLE = 5
 #: Two sets of similarity 0.8 agree on no band once in ten million pairs.
 BANDS, BAND_ROWS = 32, 4
-MINIMA = BANDS * BAND_ROWS
-#: A pair is compared unless its estimate is so far below the limit: six standard deviations.
-MARGIN = 0.25
+#: More minima than the bands need make the estimate sharper; each number holds 32 of them.
+NUMBERS = 16
+MINIMA = NUMBERS * 32
+#: A pair is compared unless its estimate is so far below the limit: over five standard deviations.
+MARGIN = 0.11
+#: Random centres of each band's group.
+CENTRES = 2
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _random = np.random.default_rng(20240229)
@@ -72,13 +77,13 @@ def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
 
 
 def signature(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The band keys, and two bits of each minimum packed in four numbers."""
+    """The band keys, and two bits of each minimum packed in a few numbers."""
     least = np.full(MINIMA, np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(found), 2048):
-        np.minimum(least, (found[at:at + 2048, None] * _TIMES + _PLUS).min(0), out=least)
-    bands = _mix((_mix(least).reshape(BANDS, BAND_ROWS) * _TIMES[:BAND_ROWS]).sum(1, dtype=np.uint64)
+    for at in range(0, len(found), 256):
+        np.minimum(least, (found[at:at + 256, None] * _TIMES + _PLUS).min(0), out=least)
+    bands = _mix((_mix(least[:BANDS * BAND_ROWS]).reshape(BANDS, BAND_ROWS) * _TIMES[:BAND_ROWS]).sum(1, dtype=np.uint64)
                  + np.arange(BANDS, dtype=np.uint64))
-    bits = (_mix(least) & np.uint64(3)).reshape(4, 32) << np.arange(0, 64, 2, dtype=np.uint64)
+    bits = (_mix(least) & np.uint64(3)).reshape(NUMBERS, 32) << np.arange(0, 64, 2, dtype=np.uint64)
     return bands.view(np.int64), np.bitwise_or.reduce(bits, 1).view(np.int64)
 
 
@@ -92,13 +97,13 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(found):
                 own = signature(found)
             else:
-                own = np.zeros(BANDS, np.int64), np.zeros(4, np.int64)
+                own = np.zeros(BANDS, np.int64), np.zeros(NUMBERS, np.int64)
             bands.append(own[0])
             bits.append(own[1])
         count = len(sizes)
         lists = [pa.ListArray.from_arrays(pa.array(np.arange(count + 1) * width, pa.int32()),
                                           pa.array(np.concatenate(v) if v else np.empty(0, np.int64)))
-                 for v, width in ((bands, BANDS), (bits, 4))]
+                 for v, width in ((bands, BANDS), (bits, NUMBERS))]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                                           *lists], ["id", "n", "digest", "bands", "bits"])
 
@@ -123,7 +128,7 @@ def _likely(a: str, b: str, percent: int) -> Column:
     """Whether sizes allow the similarity and the equal bit pairs do not speak against it."""
     sizes = f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n)"
     differ = " + ".join(f"bit_count(({a}.bits[{i}] ^ {b}.bits[{i}] | shiftrightunsigned({a}.bits[{i}] ^ {b}.bits[{i}], 1))"
-                        f" & {0x5555555555555555}L)" for i in range(4))
+                        f" & {0x5555555555555555}L)" for i in range(NUMBERS))
     return F.expr(f"{sizes} AND (1 - ({differ}) / {MINIMA}D - 0.25) / 0.75 >= {percent / 100 - MARGIN}")
 
 
@@ -155,21 +160,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     single = stored(sets.join(copies, "id", "left_anti").drop("digest"), "distinct")
 
     banded = single.select("id", F.explode("bands").alias("band"))
-    centres = banded.groupBy("band").agg(F.min("id").alias("centre"), F.max("id").alias("last")).filter("centre < last")
-    members = stored(banded.join(centres, "band").select("band", "id", "centre"), "bands")
+    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    members = stored(banded.join(sizes, "band"), "bands")
+    weights = members.groupBy("id").agg(F.sum("size").alias("weight"))
+    picks = [F.max(F.struct("weight", "id"))["id"], *(F.min(F.struct(F.xxhash64("id", F.lit(i)), "id"))["id"] for i in range(CENTRES))]
+    centres = members.join(weights, "id").groupBy("band").agg(F.array_distinct(F.array(*picks)).alias("centres")) \
+                     .select("band", F.explode("centres").alias("centre"))
+    around = members.join(centres, "band").filter("id != centre") \
+                    .select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct()
     brief = single.select("id", "n", "bits")
 
     def likely(pairs: DataFrame) -> DataFrame:
         left, right = (brief.select(F.col("id").alias(c), F.struct("n", "bits").alias(f"_{c}")) for c in "ab")
         return pairs.join(left, "a").join(right, "b").filter(_likely("_a", "_b", percent)).select("a", "b")
 
-    stars = stored(likely(members.filter("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()),
-                   "pairs")
+    stars = stored(likely(around), "pairs")
     links = stored(_confirmed(stars, rows, single, percent), "links")
 
     # Groups that the centres have not joined: compare across their components.
     joined = components(links)
-    placed = members.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = members.select("band", "id").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
     open_rows = stored(placed.join(apart.select("band"), "band").join(brief, "id").select("band", "component", "id", "n", "bits"), "open")
     across = open_rows.alias("l").join(open_rows.alias("r"), (F.col("l.band") == F.col("r.band"))
@@ -180,8 +190,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     if not more.isEmpty():
         links = links.unionByName(_confirmed(more, rows, single, percent))
     found = components(links.unionByName(copies.toDF("a", "b")))
-    sizes = signed.groupBy("id").agg(F.max("n").alias("n_shingles"))
-    return sizes.join(found, "id", "left").select(
+    counts = signed.groupBy("id").agg(F.max("n").alias("n_shingles"))
+    return counts.join(found, "id", "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"),
         F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"))
 
