@@ -33,7 +33,7 @@ MINIMA = NUMBERS * 32
 #: A pair is compared unless its estimate is so far below the limit: over five standard deviations.
 MARGIN = 0.11
 #: Random centres of each band's group.
-CENTRES = 2
+CENTRES = 8
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _random = np.random.default_rng(20240229)
@@ -134,7 +134,7 @@ def _likely(a: str, b: str, percent: int) -> Column:
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose whole sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     found = stored(docs.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, found binary").dropDuplicates(["id"]), "sets")
     n = sizes.select("id", "n")
     both = pairs.join(found.select(F.col("id").alias("a"), F.col("found").alias("left")), "a") \
