@@ -10,7 +10,7 @@ from martkit.functions.sql import lit
 
 US_TIMESTAMP = r"^ *(\d{1,2})/(\d{1,2})/(\d{4}) +(\d{1,2}):(\d{1,2}) *([AaPp][Mm]) *$"
 ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-ISO_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+ISO_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
 INTEGER = r"^[+-]?\d+$"
 DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
@@ -91,9 +91,8 @@ def money(x: str, symbol: str = "R$", dot: str = "decimal") -> str:
     if dot == "thousands":
         plain = f"CASE WHEN {s} RLIKE {lit(AMBIGUOUS_AMOUNT)} THEN replace({s}, '.', '') ELSE {s} END"
     text = f"(CASE WHEN contains({s}, ',') THEN replace(replace({s}, '.', ''), ',', '.') ELSE {plain} END)"
-    value = (f"round(CASE WHEN {text} RLIKE {lit(DECIMAL)} THEN try_cast({text} AS decimal(38,10)) "
-             f"END, 2)")
-    return f"CASE WHEN {s} NOT IN ('', '-') THEN try_cast({value} AS decimal(15,2)) END"
+    # The cast from text rounds once; rounding to more places first could round up twice.
+    return f"CASE WHEN {s} NOT IN ('', '-') AND {text} RLIKE {lit(DECIMAL)} THEN try_cast({text} AS decimal(15,2)) END"
 
 
 def date_key(d: str, missing: int | None = -1) -> str:

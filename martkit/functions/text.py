@@ -3,7 +3,7 @@
 The source system compares text ignoring case and accents.  Spark compares bytes,
 so every comparison that must ignore case and accents goes through :func:`fold`:
 upper case, then canonical decomposition with the combining marks dropped.  Spark
-has no Unicode normalisation function, so the decomposition of precomposed Latin
+has no Unicode normalisation function, so the decomposition of precomposed
 letters is applied with ``translate`` from a table derived from ``unicodedata``
 (rule below), and already-decomposed text loses its marks through ``\\p{M}``.
 
@@ -18,23 +18,18 @@ from collections.abc import Sequence
 
 from martkit.functions.sql import lit
 
-# Code point ranges holding the precomposed Latin letters: Latin-1 Supplement,
-# Latin Extended-A and -B, and Latin Extended Additional.
-_LATIN_RANGES = ((0x00C0, 0x024F), (0x1E00, 0x1EFF))
-
-
 def _accent_table() -> tuple[str, str]:
     """Pairs (letter, base letter) for every letter whose canonical decomposition
     is one base character followed only by combining marks."""
     src, dst = [], []
-    for lo, hi in _LATIN_RANGES:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            parts = unicodedata.normalize("NFD", ch)
-            base = [c for c in parts if not unicodedata.category(c).startswith("M")]
-            if len(parts) > 1 and len(base) == 1 and base[0] != ch:
-                src.append(ch)
-                dst.append(base[0])
+    for ch in map(chr, range(0xC0, 0x110000)):
+        if not unicodedata.decomposition(ch):
+            continue
+        parts = unicodedata.normalize("NFD", ch)
+        base = [c for c in parts if not unicodedata.category(c).startswith("M")]
+        if len(parts) > 1 and len(base) == 1 and base[0] != ch:
+            src.append(ch)
+            dst.append(base[0])
     return "".join(src), "".join(dst)
 
 

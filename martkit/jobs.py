@@ -14,6 +14,7 @@ from martkit.plans import load as L
 from martkit.plans import profiling as P
 from martkit.plans import reports as Rp
 from martkit.plans import updates as U
+from martkit.plans import versions as V
 from martkit.plans.warehouse import Star
 from martkit.sources.staging import load_staging
 
@@ -366,3 +367,8 @@ def stream_completeness_report(spark: SparkSession, folder: str) -> DataFrame:
 def open_orders_aging(spark: SparkSession, folder: str) -> DataFrame:
     """Open deliveries per size band by days waited since the last milestone."""
     return Rp.open_orders_aging(star(spark, folder))
+
+
+def repeated_order_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders on several lines of the load log ``stg_order_loads``, and the version that counts."""
+    return V.repeated_order_versions(spark.read.parquet(f"{folder}/stg_order_loads.parquet"))

@@ -6,21 +6,22 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest number of rows a lookup table may have to be broadcast.  Dimension rows
-#: here are well under 1 KiB, so this keeps a broadcast below ~100 MiB.
-BROADCAST_MAX_ROWS = 200_000
+#: Largest size of a lookup table that is broadcast: rows, and bytes of its values as text.
+BROADCAST_MAX_ROWS, BROADCAST_MAX_BYTES = 200_000, 64 << 20
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Persist ``df``, count it, and mark it for broadcast only if it has at most
-    ``max_rows`` rows.  Beyond the bound the join stays a shuffle join, which
+    """Persist ``df``, measure it, and mark it for broadcast only if it has at most
+    ``max_rows`` rows and BROADCAST_MAX_BYTES bytes.  Beyond the bound the join stays a shuffle join, which
     adaptive execution can still split when one key is hot.
 
     The count materialises the persisted rows, so the join that follows reads
     them instead of computing the table again.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= max_rows:
+    values = F.concat_ws("", *(F.col(c).cast("string") for c in df.columns))
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(F.octet_length(values))).first()
+    if rows <= max_rows and (size or 0) <= BROADCAST_MAX_BYTES:
         return F.broadcast(df)
     return df
 

@@ -23,11 +23,11 @@ def deletion_variants(s: Column, k: int) -> Column:
     positions = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
 
     def drop1(i):
-        return F.concat(F.substring(s, 1, i - 1), F.substring(s, i + 1, 1 << 20))
+        return F.concat(F.substring(s, 1, i - 1), F.substring(s, i + 1, n))
 
     def drop2(i, j):
         return F.concat(F.substring(s, 1, i - 1), F.substring(s, i + 1, j - i - 1),
-                        F.substring(s, j + 1, 1 << 20))
+                        F.substring(s, j + 1, n))
 
     parts = [F.array(s)]
     if k >= 1:

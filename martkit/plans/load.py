@@ -166,11 +166,12 @@ def verify_load(star: Star) -> DataFrame:
 def extend_category_dimension(star: Star, cutoff: str = "2024-01-01") -> DataFrame:
     """Write the category dimension of the lines ordered before ``cutoff``, then
     append one row per folded spelling it lacks, numbered after its largest key.
-    Existing rows, keys included, never change."""
+    Existing rows, keys included, never change.  The table is one of its own, so the
+    warehouse's fact keeps pointing at the categories it was loaded with."""
     spark = star.staging.orders.sparkSession
     orders = star.staging.orders
     early = orders.where(col(P.us_timestamp("ordered_at")) < F.lit(cutoff).cast("timestamp_ntz"))
-    path = table_path(spark, "dim_category")
+    path = table_path(spark, "dim_category_extended")
     write_table(category_dimension(early), path, required=("category_key",))
     # Both inputs of the append are checkpointed (to the shared checkpoint folder)
     # before it, so neither can be recomputed from a folder that already holds the

@@ -62,7 +62,7 @@ def money(x):
     s = money_text(x)
     t = f"(CASE WHEN contains({s}, ',') THEN replace(replace({s}, '.', ''), ',', '.') ELSE {s} END)"
     return (f"(CASE WHEN {s} NOT IN ('', '-') AND regexp_matches({t}, '{_DEC}') THEN "
-            f"try_cast(round(try_cast({t} AS DECIMAL(38,10)), 2) AS DECIMAL(15,2)) END)")
+            f"try_cast({t} AS DECIMAL(15,2)) END)")
 
 
 def weight(x):
@@ -451,16 +451,15 @@ OPEN_ORDERS_BY_STAGE = STAR + f"""SELECT size_band, last_stage, CAST(count(*) AS
         FROM fact f JOIN store_dim s ON s.store_key = f.store_key)
   WHERE delivery_date_key = -1 GROUP BY size_band, last_stage"""
 
-LEAD_TIME_PERCENTILES = STAR + """SELECT segment, CAST(count(*) AS BIGINT) AS delivered,
+LEAD_TIME_PERCENTILES = STAR + """SELECT segment, CAST(count(days_total) AS BIGINT) AS delivered,
   CAST(min(days_total) FILTER (WHERE pos >= ceil(0.5 * n)) AS INTEGER) AS p50_days_total,
   CAST(min(days_total) FILTER (WHERE pos >= ceil(0.9 * n)) AS INTEGER) AS p90_days_total
   FROM (SELECT segment, days_total,
-          row_number() OVER (PARTITION BY segment ORDER BY days_total) AS pos,
-          count(*) OVER (PARTITION BY segment) AS n
-        FROM (SELECT 'REDE' AS segment, days_total FROM fact WHERE days_total IS NOT NULL
+          row_number() OVER (PARTITION BY segment ORDER BY days_total NULLS LAST) AS pos,
+          count(days_total) OVER (PARTITION BY segment) AS n
+        FROM (SELECT 'REDE' AS segment, days_total FROM fact
               UNION ALL
-              SELECT s.size_band, f.days_total FROM fact f JOIN store_dim s ON s.store_key = f.store_key
-              WHERE f.days_total IS NOT NULL))
+              SELECT s.size_band, f.days_total FROM fact f JOIN store_dim s ON s.store_key = f.store_key))
   GROUP BY segment"""
 
 

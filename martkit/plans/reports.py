@@ -125,7 +125,7 @@ def lead_time_percentiles(star: Star, quantiles=(0.5, 0.9)) -> DataFrame:
     position ``ceil(q * n)`` is found from running counts over the few distinct
     day values of each segment: exact, and the rows never gather in one task.
     """
-    f = star.fact(store=True, category=False).where(F.col("days_total").isNotNull())
+    f = star.fact(store=True, category=False)
     per_store = f.groupBy("store_key", "days_total").agg(F.count(F.lit(1)).alias("n")) \
         .join(_store_attrs(star, "size_band"), "store_key")
     # One rollup gives both the per-band and the network histogram.
@@ -134,6 +134,8 @@ def lead_time_percentiles(star: Star, quantiles=(0.5, 0.9)) -> DataFrame:
     h = rolled.where(F.col("_g") != 3).select(
         F.when(F.col("_g") == 1, F.lit(R.NETWORK)).otherwise(F.col("size_band")).alias("segment"),
         "days_total", "n")
+    # A segment without deliveries keeps its row: open orders stay in, but count for nothing.
+    h = h.withColumn("n", F.when(F.col("days_total").isNotNull(), F.col("n")).otherwise(0))
     w = Window.partitionBy("segment")
     h = h.select("segment", "days_total", "n",
                  F.sum("n").over(w.orderBy("days_total").rowsBetween(

@@ -50,14 +50,13 @@ def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None =
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of one staging table in ``folder`` with its all-text schema.
 
-    ``glob`` selects the table's files when the folder holds other files too
-    (default ``<table>.parquet``); new files that land later are picked up.
+    The table is one file or a folder of part files, named ``<table>.parquet`` and
+    perhaps more; ``glob`` names it otherwise.  New files that land later are picked up.
     """
-    reader = spark.readStream.schema(STAGING_SCHEMAS[table]) \
-        .option("pathGlobFilter", glob or f"{table}.parquet")
+    reader = spark.readStream.schema(STAGING_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{glob or table + '.parquet*'}")
 
 
 def _run(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
