@@ -180,8 +180,10 @@ class Encoder(dict):
         super().__init__()
         self.pieces = Pieces(encode)
 
+    keep = KEEP
+
     def __missing__(self, part: str) -> bytes:
-        if len(self) >= KEEP:
+        if len(self) >= self.keep:
             self.clear()
         if part.isalpha():
             ids = self.pieces.encode(" " + part)

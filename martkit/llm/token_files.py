@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.llm.bpe import Encoder
+from martkit.llm.bpe import MARKS, Encoder
 from martkit.llm.storage import file_system, shared_folder, stored
 
 FRAME_BYTES = 1 << 20
@@ -99,22 +99,55 @@ def read_file(source, keys: set[int] | None = None) -> Iterator[tuple[int, bytes
         at, done, first = at + packed, done + length, last
 
 
+class LibraryEncoder(Encoder):
+    """Lets the tokenizer library cut and encode, once for each word it has not seen lately."""
+
+    keep = 900_000
+
+    def __init__(self, tokenizer):
+        super().__init__(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+        names = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        #: Whether a token starts with a space, which byte-level vocabularies write as a letter.
+        self.opens = np.array([name is not None and name[0] == "\u0120" for name in names])
+
+    def whole(self, text: str) -> bytes:
+        ids = self.pieces.encode(text)
+        return pack(f"<{len(ids)}I", *ids)
+
+    def learn(self, texts: list[str]) -> None:
+        """Encode the new words of ``texts`` together, which costs much less than one by one.
+
+        Each follows a space and has letters only, so a token that starts with a space starts a word.
+        """
+        new = set().union(*(text.split(" ") for text in texts)).difference(self)
+        words = list({w for p in new if (w := p[:-1] if p[-1:] in MARKS else p).isalpha() and w not in self})
+        if len(self) + len(new) > self.keep:
+            self.clear()
+        for at in range(0, len(words), 10_000):
+            some = words[at:at + 10_000]
+            ids = np.array(self.pieces.encode(" " + " ".join(some)), "<u4")
+            starts = (4 * np.flatnonzero(self.opens[ids])).tolist()
+            data = ids.tobytes()
+            self.update(zip(some, (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)]))))
+
+
 @lru_cache(2)
-def _encoder(path: str) -> Encoder:
+def _encoder(path: str) -> LibraryEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return LibraryEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
-
+    return LibraryEncoder(tokenizer)
 
-class LibraryEncoder(Encoder):
-    """Lets the library cut what is not repeated into pieces itself."""
 
-    def whole(self, text: str) -> bytes:
-        ids = self.pieces.encode(text)
-        return pack(f"<{len(ids)}I", *ids)
+def _encoded(batches: Iterable[pa.RecordBatch], encoder: LibraryEncoder, end: bytes) -> Iterator[tuple[int, bytes]]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            keys, texts = (column.to_pylist() for column in batch.slice(at, 500).columns)
+            texts = [text or "" for text in texts]
+            encoder.learn(texts)
+            yield from ((key, encoder(text) + end) for key, text in zip(keys, texts))
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id",
@@ -130,8 +163,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, key: st
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _encoder(tokenizer_path), pack("<I", end_id)
-        rows = ((number.as_py(), encoder(body.as_py() or "") + end)
-                for batch in batches for number, body in zip(*batch.columns))
+        rows = _encoded(batches, encoder, end)
         start = next(rows, None)
         if start is None:
             return
