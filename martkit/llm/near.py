@@ -166,15 +166,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     picks = [F.max(F.struct("weight", "id"))["id"], *(F.min(F.struct(F.xxhash64("id", F.lit(i)), "id"))["id"] for i in range(CENTRES))]
     centres = members.join(weights, "id").groupBy("band").agg(F.array_distinct(F.array(*picks)).alias("centres")) \
                      .select("band", F.explode("centres").alias("centre"))
-    around = members.join(centres, "band").filter("id != centre") \
-                    .select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct()
     brief = single.select("id", "n", "bits")
-
-    def likely(pairs: DataFrame) -> DataFrame:
-        left, right = (brief.select(F.col("id").alias(c), F.struct("n", "bits").alias(f"_{c}")) for c in "ab")
-        return pairs.join(left, "a").join(right, "b").filter(_likely("_a", "_b", percent)).select("a", "b")
-
-    stars = stored(likely(around), "pairs")
+    centres = centres.join(brief.withColumnRenamed("id", "centre"), "centre").withColumnRenamed("centre", "id")
+    likely = (F.col("l.band") == F.col("r.band")) & (F.col("l.id") != F.col("r.id")) & _likely("l", "r", percent)
+    around = members.select("band", "id").join(brief, "id").alias("l").join(centres.alias("r"), likely)
+    stars = stored(around.select(F.greatest("l.id", "r.id").alias("a"), F.least("l.id", "r.id").alias("b")).distinct(), "pairs")
     links = stored(_confirmed(stars, rows, single, percent), "links")
 
     # Groups that the centres have not joined: compare across their components.
