@@ -28,12 +28,12 @@ SHINGLE = 5
 #: Two sets of similarity 0.8 agree on no band once in ten million pairs.
 BANDS, BAND_ROWS = 32, 4
 #: More minima than the bands need make the estimate sharper; each number holds 32 of them.
-NUMBERS = 16
+NUMBERS = 32
 MINIMA = NUMBERS * 32
 #: A pair is compared unless its estimate is so far below the limit: over five standard deviations.
-MARGIN = 0.11
+MARGIN = 0.075
 #: Random centres of each band's group.
-CENTRES = 8
+CENTRES = 2
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _random = np.random.default_rng(20240229)
@@ -132,6 +132,11 @@ def _likely(a: str, b: str, percent: int) -> Column:
     return F.expr(f"{sizes} AND (1 - ({differ}) / {MINIMA}D - 0.25) / 0.75 >= {percent / 100 - MARGIN}")
 
 
+def _first_band(a: str, b: str) -> Column:
+    """The first band key that two rows share, so that a pair can be met once instead of in each common band."""
+    return F.expr("CASE " + " ".join(f"WHEN {a}.bands[{i}] = {b}.bands[{i}] THEN {a}.bands[{i}]" for i in range(BANDS)) + " END")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose whole sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
@@ -177,9 +182,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     joined = components(links)
     placed = members.select("band", "id").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    open_rows = stored(placed.join(apart.select("band"), "band").join(brief, "id").select("band", "component", "id", "n", "bits"), "open")
+    open_rows = stored(placed.join(apart.select("band"), "band").join(single.select("id", "n", "bits", "bands"), "id"), "open")
     across = open_rows.alias("l").join(open_rows.alias("r"), (F.col("l.band") == F.col("r.band"))
-                                       & (F.col("l.component") < F.col("r.component")) & _likely("l", "r", percent))
+                                       & (F.col("l.component") < F.col("r.component")) & (_first_band("l", "r") == F.col("l.band"))
+                                               & _likely("l", "r", percent))
     more = across.select(F.greatest("l.id", "r.id").alias("a"), F.least("l.id", "r.id").alias("b")).distinct() \
                  .join(stars, ["a", "b"], "left_anti")
     more = stored(more, "pairs")
