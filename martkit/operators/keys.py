@@ -14,19 +14,26 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martkit.session import new_run_dir
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
 def _number_rows(df: DataFrame, key: str) -> DataFrame:
     ids = df.withColumn("_id", F.monotonically_increasing_id())
-    ids = ids.withColumn("_part", F.shiftright("_id", _POS_BITS)) \
-             .withColumn("_pos", F.col("_id").bitwiseAND((1 << _POS_BITS) - 1))
+    return _shift_positions(ids.withColumn("_part", F.shiftright("_id", _POS_BITS))
+                               .withColumn("_pos", F.col("_id").bitwiseAND((1 << _POS_BITS) - 1))
+                               .drop("_id"), key)
+
+
+def _shift_positions(ids: DataFrame, key: str) -> DataFrame:
+    """``key`` = the row's position ``_pos`` in its part ``_part``, after all parts before it."""
     counts = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return (ids.join(F.broadcast(offsets), "_part")
                .withColumn(key, (F.col("_off") + F.col("_pos") + 1).cast("long"))
-               .drop("_id", "_part", "_pos", "_off"))
+               .drop("_part", "_pos", "_off"))
 
 
 def dense_keys(df: DataFrame, order_col: str, key: str, partitions: int | None = None) -> DataFrame:
@@ -48,12 +55,15 @@ def sequential_ids(df: DataFrame, key: str) -> DataFrame:
     """Add ``key`` = distinct integers 1..N over the N rows, without a shuffle of
     the rows themselves; which row gets which number is not specified.
 
-    The numbering and the per-partition counts are two branches over ``df``.  The
-    rows are persisted first, so both branches read the same partitions even when
-    ``df`` contains exchanges that adaptive execution could coalesce differently
-    in two separately planned branches.
+    The rows are written once below the shared run folder and numbered by file and
+    position as they are read back.  Nothing is cached on executors, and a row keeps
+    its number when an executor is lost and its partitions are computed again.
     """
-    return _number_rows(df.persist(StorageLevel.MEMORY_AND_DISK), key)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, "numbered")
+    df.write.parquet(path)
+    rows = spark.read.schema(df.schema).parquet(path)
+    return _shift_positions(rows.select("*", F.col("_metadata.file_path").alias("_part"),
+                                        F.col("_metadata.row_index").alias("_pos")), key)
 
 
 def add_unknown_member(dim: DataFrame, values: Mapping[str, object]) -> DataFrame:

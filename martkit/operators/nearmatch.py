@@ -1,43 +1,24 @@
 """Exact near matching of strings by Levenshtein distance, without a cross join.
 
-Two strings are within ``k`` edits exactly when deleting at most ``k`` characters
-from each can make them equal (a substitution is one deletion on each side, an
-insertion a deletion on the other).  So every string is expanded into its
-deletion variants (up to ``k`` deleted characters), the two sides are equi-joined
-on variant text, and only the pairs that share a variant -- the candidates --
-are measured with the built-in ``levenshtein``.  The join keys are whole
-strings, so no group of unrelated strings meets; no pair is missed.
+A string cut into ``k + 1`` pieces keeps at least one of them whole when at most ``k``
+edits are made to it, and that piece moves by at most ``k`` characters.  So every target
+is cut into pieces, every query offers the substrings that such a piece could have become,
+and only pairs that agree on a piece, with lengths at most ``k`` apart, are measured with
+the built-in ``levenshtein``.  No pair is missed: a target of fewer than ``k + 1``
+characters has an empty piece, which every query of about its length offers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def deletion_variants(s: Column, k: int) -> Column:
-    """Distinct strings made from ``s`` by deleting at most ``k`` characters (k<=2)."""
-    if k not in (0, 1, 2):
-        raise ValueError("k must be 0, 1 or 2")
-    n = F.char_length(s)
-    positions = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-
-    def drop1(i):
-        return F.concat(F.substring(s, 1, i - 1), F.substring(s, i + 1, n))
-
-    def drop2(i, j):
-        return F.concat(F.substring(s, 1, i - 1), F.substring(s, i + 1, j - i - 1),
-                        F.substring(s, j + 1, n))
-
-    parts = [F.array(s)]
-    if k >= 1:
-        parts.append(F.when(n >= 1, F.transform(positions, drop1)).otherwise(F.array()))
-    if k >= 2:
-        pairs = F.flatten(F.transform(
-            positions,
-            lambda i: F.transform(F.filter(positions, lambda j: j > i), lambda j: drop2(i, j))))
-        parts.append(F.when(n >= 2, pairs).otherwise(F.array()))
-    return F.array_distinct(F.concat(*parts))
+def _cut(strings: DataFrame, text: str, k: int, shift: str = "0") -> DataFrame:
+    """The piece ``_i`` that a string of ``_n`` characters has, read from ``text`` at ``shift``."""
+    first, end = f"_n * _i div {k + 1}", f"_n * (_i + 1) div {k + 1}"
+    return strings.where(f"{first} + {shift} >= 0 AND {end} + {shift} <= char_length({text})") \
+        .selectExpr(text, "_n", "_i", f"substring({text}, int({first} + {shift} + 1), int({end} - {first})) AS _piece")
 
 
 def nearest_within(queries: DataFrame, q_col: str, targets: DataFrame, t_col: str,
@@ -50,9 +31,11 @@ def nearest_within(queries: DataFrame, q_col: str, targets: DataFrame, t_col: st
     """
     q = queries.select(F.col(q_col).alias("_q")).where(F.col("_q").isNotNull()).distinct()
     t = targets.select(F.col(t_col).alias("_t")).where(F.col("_t").isNotNull()).distinct()
-    qv = q.select("_q", F.explode(deletion_variants(F.col("_q"), k)).alias("_v"))
-    tv = t.select("_t", F.explode(deletion_variants(F.col("_t"), k)).alias("_v"))
-    pairs = qv.join(tv, "_v").select("_q", "_t").distinct()
+    lengths = q.selectExpr("_q", f"explode(sequence(greatest(char_length(_q) - {k}, 0), char_length(_q) + {k})) AS _n")
+    shifted = lengths.selectExpr("*", f"explode(sequence(0, {k})) AS _i").selectExpr("*", f"explode(sequence(-{k}, {k})) AS _shift")
+    pieces = t.selectExpr("_t", "char_length(_t) AS _n", f"explode(sequence(0, {k})) AS _i")
+    pairs = _cut(shifted, "_q", k, "_shift").join(_cut(pieces, "_t", k), ["_n", "_i", "_piece"]) \
+        .select("_q", "_t").distinct()
     scored = pairs.select("_q", "_t", F.levenshtein("_q", "_t", k).alias("_d")) \
                   .where(F.col("_d") >= 0)
     best = scored.groupBy("_q").agg(F.min(F.struct("_d", "_t")).alias("_m"),

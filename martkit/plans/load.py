@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,27 +50,12 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
 
 
-def write_and_read(df: DataFrame, name: str, required=(), persist: bool = True
-                   ) -> tuple[DataFrame, int]:
-    """Write ``df`` as table ``name``; return the written rows and their count.
-
-    The returned DataFrame is the persisted result itself, not a new read of the
-    table's folder, so a later refresh of the same table does not change rows a
-    caller still holds (and open choices such as order keys stay as written).
-    """
-    spark = df.sparkSession
-    path = table_path(spark, name)
-    if persist:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = write_table(df, path, required=required, persist=False)
-    return df, n
-
-
-def write_and_reread(df: DataFrame, name: str, required=()) -> tuple[DataFrame, int]:
+def write_and_reread(df: DataFrame, name: str, required=(), persist: bool = True
+                     ) -> tuple[DataFrame, int]:
     """Write ``df`` as a full version of table ``name`` and read that version's
     files back (the version this load registered, whatever is registered later)."""
     spark = df.sparkSession
-    n, version = write_version(df, table_path(spark, name), required=required)
+    n, version = write_version(df, table_path(spark, name), required=required, persist=persist)
     return spark.read.schema(df.schema).parquet(version), n
 
 
@@ -126,9 +110,9 @@ def write_dimensions(star: Star) -> tuple[dict[str, DataFrame], dict[str, int]]:
 
 
 def write_fact(star: Star) -> tuple[DataFrame, int]:
-    """Write the fact with its order keys; the keyed rows are a projection over
-    rows :func:`sequential_ids` already persisted, so they are not persisted again."""
-    return write_and_read(with_order_key(star.fact()), "fact_order", FACT_REQUIRED, persist=False)
+    """Write the fact with its order keys and read the stored rows back.  The keyed rows
+    are a projection over files that :func:`sequential_ids` wrote, so they are not persisted."""
+    return write_and_reread(with_order_key(star.fact()), "fact_order", FACT_REQUIRED, persist=False)
 
 
 def build_warehouse(star: Star, verify: bool = True) -> DataFrame:
@@ -151,7 +135,7 @@ def verify_tables(written: Star, dims: dict[str, DataFrame], fact: DataFrame) ->
     ``load_checks``; returns the summary rows."""
     tables = Tables(dims["dim_date"], dims["dim_store"], dims["dim_category"],
                     dims["dim_area"], dims["bridge_store_area"], fact)
-    return write_and_read(run_checks(written, tables), "load_checks")[0]
+    return write_and_reread(run_checks(written, tables), "load_checks")[0]
 
 
 def verify_load(star: Star) -> DataFrame:
@@ -196,7 +180,7 @@ def append_new_spellings(existing: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def quarantine_order_rows(star: Star) -> DataFrame:
-    df, _ = write_and_read(failed_rules(star), "quarantine_orders")
+    df, _ = write_and_reread(failed_rules(star), "quarantine_orders")
     return df
 
 
@@ -207,6 +191,6 @@ def merge_order_updates(star: Star) -> DataFrame:
     spark = star.staging.orders.sparkSession
     state = latest_order_state(star.staging.order_updates)
     merged = merge_milestones(star.fact(), state)
-    fact, _ = write_and_read(with_order_key(merged), "fact_order", FACT_REQUIRED, persist=False)
+    fact, _ = write_and_reread(with_order_key(merged), "fact_order", FACT_REQUIRED, persist=False)
     write_table(unknown_order_updates(star), table_path(spark, "unknown_order_updates"))
     return fact.select(*MERGED_COLUMNS)

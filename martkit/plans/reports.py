@@ -316,16 +316,15 @@ def area_store_contributions(star: Star) -> DataFrame:
 
 def market_gap(star: Star) -> DataFrame:
     """Areas ranked by how far their share of pet households exceeds their share
-    of revenue.  The area table is small (one row per service area), so the
-    global totals and the rank are windows over it."""
+    of revenue.  Totals are one-row aggregates; only the rank is a window over all areas."""
     total = _total(store_measures(star), "revenue", "T")
     areas = star.area_dim.where(F.col("area_key") != -1) \
         .select("area_key", "area_code", "area_name", "households")
     alloc = _allocated_by_area(star).withColumn("_reached", F.lit(True))
-    a = areas.join(alloc, "area_key", "left").crossJoin(total)
+    households = areas.agg(F.sum("households").alias("H"))
+    a = areas.join(alloc, "area_key", "left").crossJoin(total).crossJoin(households)
     a = a.withColumn("A", F.when(F.col("_reached"), F.col("allocated"))
                      .otherwise(F.lit(0).cast("decimal(38,6)")))
-    a = a.withColumn("H", F.sum("households").over(Window.partitionBy()))
     hh = F.col("households").cast("decimal(38,0)")
     H = F.col("H").cast("decimal(38,0)")
     T, A = F.col("T"), F.col("A")

@@ -37,6 +37,14 @@ def test_nearest_within_matches_brute_force(spark):
             assert got[s] == (best, len(at), at[0] if len(at) == 1 else None), s
 
 
+def test_nearest_within_takes_long_names(spark):
+    name = "".join(chr(65 + i * i % 23) for i in range(5000))
+    q = spark.createDataFrame([(name[:100] + name[101:4000] + "é" + name[4001:],), (name[3:],)], "q string")
+    t = spark.createDataFrame([(name,), ("A",)], "t string")
+    got = {r.q: (r.distance, r.candidates) for r in nearest_within(q, "q", t, "t", 2).collect()}
+    assert sorted(got.values(), key=str) == [(2, 1), (None, 0)]
+
+
 def test_dense_keys_rank_in_binary_order(spark):
     values = [f"K{i:03d}" for i in range(200)] + ["a", "Á", "b"]
     random.Random(1).shuffle(values)
