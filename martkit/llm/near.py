@@ -8,12 +8,12 @@ candidates are.  Those not clearly below the limit are compared on their whole s
 Equal sets are one candidate.  Within a band's group every member is first compared with a few
 centres only: the document with most candidates, which is often the original, and some at
 random.  Only members that this leaves in different components are then compared with each
-other.  So a large group of copies costs a few comparisons each, and yet no link is lost.
+other, in blocks of bounded size.  So a large group of copies costs a few comparisons each, and yet no link is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -34,6 +34,8 @@ MINIMA = NUMBERS * 32
 MARGIN = 0.075
 #: Random centres of each band's group.
 CENTRES = 2
+#: Documents of a band's group that are compared with each other at a time, about.
+BLOCK = 128
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _random = np.random.default_rng(20240229)
@@ -132,9 +134,33 @@ def _likely(a: str, b: str, percent: int) -> Column:
     return F.expr(f"{sizes} AND (1 - ({differ}) / {MINIMA}D - 0.25) / 0.75 >= {percent / 100 - MARGIN}")
 
 
-def _first_band(a: str, b: str) -> Column:
-    """The first band key that two rows share, so that a pair can be met once instead of in each common band."""
-    return F.expr("CASE " + " ".join(f"WHEN {a}.bands[{i}] = {b}.bands[{i}] THEN {a}.bands[{i}]" for i in range(BANDS)) + " END")
+def _likely_between(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """As :func:`_likely`, for all pairs between two blocks of a band's group at a time.
+
+    Only documents of different components are paired, and each pair only in the first band it shares.
+    """
+    def columns(block: pa.StructArray) -> tuple[np.ndarray, ...]:
+        plain = (block.field(name).to_numpy() for name in ("id", "n", "component"))
+        return *plain, *(block.field(name).flatten().to_numpy().reshape(len(block), -1) for name in ("bands", "bits"))
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.empty((2, 0), np.int64)]
+            for band, same, left, right in zip(*batch.columns):
+                id_a, n_a, part_a, bands_a, bits_a = columns(left.values)
+                id_b, n_b, part_b, bands_b, bits_b = columns(right.values)
+                fits = 100 * np.minimum.outer(n_a, n_b) >= percent * np.maximum.outer(n_a, n_b)
+                fits &= part_a[:, None] != part_b
+                a, b = np.nonzero(np.triu(fits, 1) if same.as_py() else fits)
+                differ = (bits_a[a] ^ bits_b[b]).view(np.uint64)
+                differ = np.bitwise_count((differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(1, dtype=np.int64)
+                near = (1 - differ / MINIMA - 0.25) / 0.75 >= percent / 100 - MARGIN
+                a, b = a[near], b[near]
+                first = (bands_a[a] == bands_b[b]).argmax(1)
+                here = bands_a[a, first] == band.as_py()
+                found.append(np.stack((np.maximum(id_a[a], id_b[b]), np.minimum(id_a[a], id_b[b])))[:, here])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, 1)], ["a", "b"])
+    return pairs
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
@@ -181,13 +207,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     # Groups that the centres have not joined: compare across their components.
     joined = components(links)
     placed = members.select("band", "id").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    apart = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    open_rows = stored(placed.join(apart.select("band"), "band").join(single.select("id", "n", "bits", "bands"), "id"), "open")
-    across = open_rows.alias("l").join(open_rows.alias("r"), (F.col("l.band") == F.col("r.band"))
-                                       & (F.col("l.component") < F.col("r.component")) & (_first_band("l", "r") == F.col("l.band"))
-                                               & _likely("l", "r", percent))
-    more = across.select(F.greatest("l.id", "r.id").alias("a"), F.least("l.id", "r.id").alias("b")).distinct() \
-                 .join(stars, ["a", "b"], "left_anti")
+    apart = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("size"))
+    rows_apart = placed.join(apart.filter("x < y").select("band", "size"), "band").join(single.select("id", "n", "bits", "bands"), "id")
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK)).alias("block")
+    blocks = stored(rows_apart.groupBy("band", block).agg(F.collect_list(F.struct("id", "n", "component", "bands", "bits")).alias("docs")),
+                    "blocks")
+    across = blocks.alias("l").join(blocks.alias("r"), (F.col("l.band") == F.col("r.band")) & (F.col("l.block") <= F.col("r.block")))
+    more = across.select("l.band", F.col("l.block") == F.col("r.block"), F.col("l.docs").alias("left"), F.col("r.docs").alias("right")) \
+                 .mapInArrow(_likely_between(percent), "a long, b long").distinct().join(stars, ["a", "b"], "left_anti")
     more = stored(more, "pairs")
     if not more.isEmpty():
         links = links.unionByName(_confirmed(more, rows, single, percent))
