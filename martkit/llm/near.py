@@ -39,8 +39,10 @@ BLOCK = 128
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _random = np.random.default_rng(20240229)
-_TIMES = _random.integers(0, 1 << 63, MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
-_PLUS = _random.integers(0, 1 << 63, MINIMA, np.uint64)
+#: The hash functions of the minima have 32 bits, which processors handle many at a time.
+_TIMES = _random.integers(0, 1 << 31, MINIMA, np.uint32) * np.uint32(2) + np.uint32(1)
+_PLUS = _random.integers(0, 1 << 32, MINIMA, np.uint32)
+_ROWS = _random.integers(0, 1 << 63, BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -80,12 +82,17 @@ def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
 
 def signature(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The band keys, and two bits of each minimum packed in a few numbers."""
-    least = np.full(MINIMA, np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(found), 256):
-        np.minimum(least, (found[at:at + 256, None] * _TIMES + _PLUS).min(0), out=least)
-    bands = _mix((_mix(least[:BANDS * BAND_ROWS]).reshape(BANDS, BAND_ROWS) * _TIMES[:BAND_ROWS]).sum(1, dtype=np.uint64)
+    least = np.full(MINIMA, np.iinfo(np.uint32).max, np.uint32)
+    upper, room = (found >> np.uint64(32)).astype(np.uint32), np.empty((min(len(found), 256), MINIMA), np.uint32)
+    for at in range(0, len(upper), 256):
+        part = upper[at:at + 256, None]
+        hashed = np.multiply(part, _TIMES, out=room[:len(part)])
+        hashed += _PLUS
+        np.minimum(least, hashed.min(0), out=least)
+    least = _mix(least.astype(np.uint64))
+    bands = _mix((least[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS) * _ROWS).sum(1, dtype=np.uint64)
                  + np.arange(BANDS, dtype=np.uint64))
-    bits = (_mix(least) & np.uint64(3)).reshape(NUMBERS, 32) << np.arange(0, 64, 2, dtype=np.uint64)
+    bits = (least & np.uint64(3)).reshape(NUMBERS, 32) << np.arange(0, 64, 2, dtype=np.uint64)
     return bands.view(np.int64), np.bitwise_or.reduce(bits, 1).view(np.int64)
 
 
