@@ -2,8 +2,8 @@
 category extension, the quarantine side table and the milestone merge.
 
 Every write is a full refresh of its table (``overwrite``) under the output
-folder (see :func:`martkit.session.output_root`), and required key columns are
-checked for NULL before anything is written.  Staging tables are only read.
+folder (see :func:`martkit.session.output_root`), and a table with a NULL in a
+required key column is refused.  Staging tables are only read.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ from martkit.sources.tables import read_table, write_table, write_version
 FACT_ORDER = ("order_key", "order_number", "order_date_key", "delivery_date_key", "store_key",
               "category_key", "discount", "channel", "ordered_at", "item_count", "net_amount",
               "days_to_pick", "days_to_invoice", "days_to_dispatch", "days_to_deliver", "days_total")
+#: Stored with the fact, so that later extracts can be merged into it.
+FACT_MILESTONES = ("erp_day", "picked", "invoiced", "dispatched", "delivered")
 FACT_REQUIRED = ("order_date_key", "delivery_date_key", "store_key", "category_key")
 
 KEYS = {"dim_date": ("date_key",), "dim_store": ("store_key", "store_code"),
@@ -50,17 +52,16 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
 
 
-def write_and_reread(df: DataFrame, name: str, required=(), persist: bool = True
-                     ) -> tuple[DataFrame, int]:
+def write_and_reread(df: DataFrame, name: str, required=()) -> tuple[DataFrame, int]:
     """Write ``df`` as a full version of table ``name`` and read that version's
     files back (the version this load registered, whatever is registered later)."""
     spark = df.sparkSession
-    n, version = write_version(df, table_path(spark, name), required=required, persist=persist)
+    n, version = write_version(df, table_path(spark, name), required=required)
     return spark.read.schema(df.schema).parquet(version), n
 
 
 def with_order_key(fact: DataFrame) -> DataFrame:
-    return sequential_ids(fact_projection(fact), "order_key").select(*FACT_ORDER)
+    return sequential_ids(fact_projection(fact, *FACT_MILESTONES), "order_key").select(*FACT_ORDER, *FACT_MILESTONES)
 
 
 class WrittenStar(Star):
@@ -110,9 +111,10 @@ def write_dimensions(star: Star) -> tuple[dict[str, DataFrame], dict[str, int]]:
 
 
 def write_fact(star: Star) -> tuple[DataFrame, int]:
-    """Write the fact with its order keys and read the stored rows back.  The keyed rows
-    are a projection over files that :func:`sequential_ids` wrote, so they are not persisted."""
-    return write_and_reread(with_order_key(star.fact()), "fact_order", FACT_REQUIRED, persist=False)
+    """Write the fact with its order keys and milestone dates, and read the stored rows back
+    without those dates."""
+    fact, rows = write_and_reread(with_order_key(star.fact()), "fact_order", FACT_REQUIRED)
+    return fact.select(*FACT_ORDER), rows
 
 
 def build_warehouse(star: Star, verify: bool = True) -> DataFrame:
@@ -163,7 +165,7 @@ def extend_category_dimension(star: Star, cutoff: str = "2024-01-01") -> DataFra
     checkpoint_root(spark)
     existing = read_table(spark, path).checkpoint(eager=True)
     new_rows = append_new_spellings(existing, orders).checkpoint(eager=True)
-    write_table(new_rows, path, mode="append", persist=False)
+    write_table(new_rows, path, mode="append")
     return existing.unionByName(new_rows)
 
 
@@ -184,13 +186,21 @@ def quarantine_order_rows(star: Star) -> DataFrame:
     return df
 
 
+def merge_into_fact(spark: SparkSession, updates: DataFrame) -> DataFrame:
+    """Merge the latest milestones of ``updates`` into the written fact by order number.
+
+    Only the milestones, the delivery date key and the lags change; order keys and all other
+    columns stay as they were loaded, and merging the same updates again changes nothing.
+    Updates that name no order of the fact go to the side table ``unknown_order_updates``.
+    """
+    fact = read_table(spark, table_path(spark, "fact_order"))
+    merged = merge_milestones(fact, latest_order_state(updates)).select(*fact.columns)
+    written, _ = write_and_reread(merged, "fact_order", FACT_REQUIRED)
+    write_table(unknown_order_updates(updates, fact), table_path(spark, "unknown_order_updates"))
+    return written
+
+
 def merge_order_updates(star: Star) -> DataFrame:
-    """Merge the latest milestone state into the fact by order number, write the
-    merged fact and the updates that name unknown orders, return the merged
-    keys and lags.  Deterministic in its inputs, so a rerun gives the same fact."""
-    spark = star.staging.orders.sparkSession
-    state = latest_order_state(star.staging.order_updates)
-    merged = merge_milestones(star.fact(), state)
-    fact, _ = write_and_reread(with_order_key(merged), "fact_order", FACT_REQUIRED, persist=False)
-    write_table(unknown_order_updates(star), table_path(spark, "unknown_order_updates"))
-    return fact.select(*MERGED_COLUMNS)
+    """Load the fact and merge the later milestone extracts into it; merged keys and lags."""
+    write_fact(star)
+    return merge_into_fact(star.staging.orders.sparkSession, star.staging.order_updates).select(*MERGED_COLUMNS)

@@ -10,7 +10,7 @@ from martkit.functions import parse as P
 from martkit.functions.sql import col
 from martkit.operators.latest import latest_reported
 from martkit.plans import rules as R
-from martkit.plans.warehouse import Star, lag_columns
+from martkit.plans.warehouse import lag_columns
 
 MILESTONES = (("picked", "picked_on"), ("invoiced", "invoiced_on"),
               ("dispatched", "dispatched_on"), ("delivered", "delivered_on"))
@@ -44,13 +44,7 @@ def merge_milestones(lines: DataFrame, state: DataFrame) -> DataFrame:
                          *lag_columns())
 
 
-def merge_order_updates(star: Star) -> DataFrame:
-    state = latest_order_state(star.staging.order_updates)
-    return merge_milestones(star.lines, state).select(*MERGED_COLUMNS)
-
-
-def unknown_order_updates(star: Star) -> DataFrame:
-    """Update lines whose order number is on no order line: the side table."""
-    known = star.lines.select("order_number").distinct()
-    u = star.staging.order_updates
-    return u.join(known, F.trim(u["order_number"]) == known["order_number"], "left_anti")
+def unknown_order_updates(updates: DataFrame, fact: DataFrame) -> DataFrame:
+    """Update lines whose order number is on no row of the fact: the side table."""
+    known = fact.select("order_number").distinct()
+    return updates.join(known, F.trim(updates["order_number"]) == known["order_number"], "left_anti")

@@ -283,12 +283,13 @@ def with_category_key(lines: DataFrame, prepared: DataFrame) -> DataFrame:
     return apply_lookup(lines, prepared, "category_fold", "category_key")
 
 
-def fact_projection(fact: DataFrame) -> DataFrame:
+def fact_projection(fact: DataFrame, *more: str) -> DataFrame:
+    """The columns of the order fact, and ``more``."""
     return fact.select(
         "order_number", F.col("order_date_key").cast("int"), F.col("delivery_date_key").cast("int"),
         F.col("store_key").cast("long"), F.col("category_key").cast("long"), "discount", "channel",
         "ordered_at", "item_count", "net_amount", "days_to_pick", "days_to_invoice",
-        "days_to_dispatch", "days_to_deliver", "days_total")
+        "days_to_dispatch", "days_to_deliver", "days_total", *more)
 
 
 class Star:

@@ -16,8 +16,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,49 +33,39 @@ def _new_version() -> str:
 
 
 def write_table(df: DataFrame, path: str, required: Sequence[str] = (),
-                partition_by: Sequence[str] | None = None, mode: str = "overwrite",
-                persist: bool = True, keep: bool = False) -> int:
-    return write_version(df, path, required, partition_by, mode, persist, keep)[0]
+                partition_by: Sequence[str] | None = None, mode: str = "overwrite") -> int:
+    return write_version(df, path, required, partition_by, mode)[0]
 
 
 def write_version(df: DataFrame, path: str, required: Sequence[str] = (),
-                  partition_by: Sequence[str] | None = None, mode: str = "overwrite",
-                  persist: bool = True, keep: bool = False) -> tuple[int, str]:
+                  partition_by: Sequence[str] | None = None, mode: str = "overwrite") -> tuple[int, str]:
     """Write ``df`` as a new version of the table at ``path``; returns the rows
     written and the new version's folder (:func:`write_table` returns the rows).
 
     ``mode='overwrite'`` registers a full version (a full refresh: readers see
     only it); ``mode='append'`` registers rows added to the current version.
-    Before anything is written the rows are counted together with the NULLs of
-    every ``required`` column in one pass; any such NULL refuses the write.
-    ``persist=False`` skips persisting ``df`` when it is cheap to compute twice;
-    ``keep=True`` leaves the persisted rows in place for the caller.
+    The rows, and the NULLs of every ``required`` column, are counted while they are
+    written, so ``df`` is computed once and not cached.  With any such NULL the version
+    is refused: it is never registered, and readers keep the previous one.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
-    spark = df.sparkSession
-    if persist:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = df.agg(F.count(F.lit(1)).alias("rows"),
-                       *[F.count_if(F.col(c).isNull()).alias(f"null_{i}")
-                         for i, c in enumerate(required)]).first()
-        bad = {c: stats[f"null_{i}"] for i, c in enumerate(required) if stats[f"null_{i}"]}
-        if bad:
-            raise ValueError(f"refusing to write {path}: NULL in required columns {bad}")
-        version = _new_version()
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{path}/v-{version}")
-        kind = "full" if mode == "overwrite" else "append"
-        entry = [(version, kind, int(stats["rows"]), df.schema.json())]
-        spark.createDataFrame(entry, _MANIFEST_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(f"{path}/_manifest")
-        return int(stats["rows"]), f"{path}/v-{version}"
-    finally:
-        if persist and not keep:
-            df.unpersist()
+    spark, version, seen = df.sparkSession, _new_version(), Observation()
+    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"),
+                         *[F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(required)])
+    writer = counted.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/v-{version}")
+    stats = seen.get
+    bad = {c: stats[f"null_{i}"] for i, c in enumerate(required) if stats.get(f"null_{i}")}
+    if bad:
+        raise ValueError(f"refusing to write {path}: NULL in required columns {bad}")
+    rows = int(stats.get("rows") or 0)
+    entry = [(version, "full" if mode == "overwrite" else "append", rows, df.schema.json())]
+    spark.createDataFrame(entry, _MANIFEST_SCHEMA).coalesce(1) \
+        .write.mode("append").parquet(f"{path}/_manifest")
+    return rows, f"{path}/v-{version}"
 
 
 def current_versions(spark: SparkSession, path: str) -> list[tuple[str, StructType]]:

@@ -1,11 +1,11 @@
 """Loads write full refreshes, refuse NULL keys and can be rerun."""
 
 import pytest
-from pyspark.sql import functions as F
 
 import martkit.jobs as J
 from conftest import data_dir
 from martkit.plans import load as L
+from martkit.sources.staging import load_staging
 from martkit.sources.tables import current_versions, read_table, write_table
 
 
@@ -55,11 +55,25 @@ def test_extend_category_dimension_keeps_existing_keys(spark):
     assert len(extended) == full
 
 
-def test_merge_is_idempotent(spark):
+def test_merge_changes_only_milestones_of_the_written_fact(spark):
     folder = data_dir("sf0.001")
-    first = sorted(tuple(r) for r in J.merge_order_updates(spark, folder).collect())
-    second = sorted(tuple(r) for r in J.merge_order_updates(spark, folder).collect())
-    assert first == second
-    before = J.order_fact(spark, folder).where(F.col("delivery_date_key") == -1).count()
-    after = sum(1 for r in first if r[1] == -1)
-    assert after <= before
+    J.order_fact(spark, folder)
+    path = L.table_path(spark, "fact_order")
+    updates = load_staging(spark, folder).order_updates
+    changing = {*L.FACT_MILESTONES, *L.MERGED_COLUMNS} - {"order_number"}
+
+    def stored():
+        return {r.order_key: r.asDict() for r in read_table(spark, path).collect()}
+
+    before = stored()
+    L.merge_into_fact(spark, updates)
+    merged = stored()
+    assert merged.keys() == before.keys() and merged != before
+    for key, row in before.items():
+        assert {c: v for c, v in row.items() if c not in changing} == {c: v for c, v in merged[key].items() if c not in changing}
+    L.merge_into_fact(spark, updates)
+    assert stored() == merged
+    orders = {r["order_number"] for r in before.values()}
+    unknown = read_table(spark, L.table_path(spark, "unknown_order_updates")).collect()
+    assert unknown and not any(r.order_number.strip() in orders for r in unknown)
+    assert sum(r["delivery_date_key"] == -1 for r in merged.values()) < sum(r["delivery_date_key"] == -1 for r in before.values())
