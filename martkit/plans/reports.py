@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martkit.functions.numeric import mean_of, round_money, round_ratio, share_pct
 from martkit.operators.aggregate import means, resum, sum_count, unpivot_row
 from martkit.plans import rules as R
-from martkit.plans.warehouse import Star
+from martkit.plans.warehouse import Star, category_group, category_name
 
 LAGS = list(R.LAGS)
 STAGE_LAGS = [lag for _, lag in R.STAGES]
@@ -152,13 +152,19 @@ def lead_time_percentiles(star: Star, quantiles=(0.5, 0.9)) -> DataFrame:
 # ------------------------------------------------------------- revenue mix
 
 
-def revenue_by_category(star: Star) -> DataFrame:
-    f = star.fact(store=False, category=True)
-    per_key = f.groupBy("category_key").agg(
+def _category_sums(star: Star) -> DataFrame:
+    """Orders, items and revenue per category spelling, with the spelling's category.  The
+    rules run once per spelling, and the order lines are read once."""
+    per_spelling = star.lines.groupBy("category_fold").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("item_count").alias("items"),
         F.sum("net_amount").alias("revenue"))
-    cats = star.category_dim.select("category_key", "category_name", "category_group")
-    grouped = per_key.join(cats, "category_key").groupBy("category_name", "category_group").agg(
+    return per_spelling.select("orders", "items", "revenue",
+                               F.expr(category_name("category_fold")).alias("category_name"),
+                               F.expr(category_group("category_fold")).alias("category_group"))
+
+
+def revenue_by_category(star: Star) -> DataFrame:
+    grouped = _category_sums(star).groupBy("category_name", "category_group").agg(
         F.sum("orders").alias("orders"), F.sum("items").alias("items"),
         F.sum("revenue").alias("revenue"))
     # Category names come from a fixed rule list, so this window sees a handful of rows.
@@ -194,12 +200,7 @@ def category_rank_by_size(star: Star) -> DataFrame:
 
 
 def category_rollup(star: Star) -> DataFrame:
-    f = star.fact(store=False, category=True)
-    per_key = f.groupBy("category_key").agg(F.count(F.lit(1)).alias("orders"),
-                                            F.sum("net_amount").alias("revenue"))
-    joined = per_key.join(star.category_dim.select("category_key", "category_name",
-                                                   "category_group"), "category_key")
-    rolled = joined.rollup("category_group", "category_name").agg(
+    rolled = _category_sums(star).rollup("category_group", "category_name").agg(
         F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"),
         F.grouping_id().alias("_g"))
     all_rows = F.sum(F.when(F.col("_g") == 3, F.col("orders"))).over(Window.partitionBy())
