@@ -33,24 +33,32 @@ def unique_key_summary(df: DataFrame, table_name: str, keys: Sequence[str]) -> D
              ((F.col("null_keys") == 0) & (F.col("surplus_rows") == 0)).alias("ok"))
 
 
-def foreign_key_summary(fact: DataFrame, fk: str, dim: DataFrame, dim_key: str,
+def foreign_key_summary(fact: DataFrame, references: Sequence[tuple[str, DataFrame, str]],
                         unknown: int = -1) -> DataFrame:
-    """NULL, unknown-member and orphan references of one foreign key.
+    """NULL, unknown-member and orphan references of each foreign key, given as
+    ``(fact column, dimension, its key column)``.
 
-    The fact is first reduced to its distinct key values with counts (map-side
-    combined), so only one row per key value meets the dimension.
+    The fact is read once and reduced to the distinct values of each key with counts
+    (map-side combined), so only one row per value meets the dimensions.  A key has its row
+    also when the fact is empty, as long as its dimension is not.
     """
-    per_value = fact.groupBy(F.col(fk).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    keys = dim.select(F.col(dim_key).alias("_k")).distinct()
-    joined = per_value.join(keys, per_value["_v"] == keys["_k"], "left")
-    return joined.agg(
-        F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).alias("null_rows"),
-        F.coalesce(F.sum(F.when(F.col("_v") == unknown, F.col("_n"))), F.lit(0)).alias("unknown_rows"),
-        F.coalesce(F.sum(F.when(F.col("_v").isNotNull() & F.col("_k").isNull(), F.col("_n"))),
-                   F.lit(0)).alias("orphan_rows"),
-    ).select(F.lit(fk).alias("foreign_key"),
-             *[F.col(c).cast("long").alias(c) for c in ("null_rows", "unknown_rows", "orphan_rows")],
-             ((F.col("null_rows") == 0) & (F.col("orphan_rows") == 0)).alias("ok"))
+    values = F.explode(F.array(*[F.struct(F.lit(fk).alias("foreign_key"), F.col(fk).cast("long").alias("_v"))
+                                 for fk, _, _ in references]))
+    per_value = fact.select(values.alias("_r")).select("_r.*").groupBy("foreign_key", "_v") \
+                    .agg(F.count(F.lit(1)).alias("_n"))
+    known = None
+    for fk, dim, key in references:
+        keys = dim.select(F.lit(fk).alias("foreign_key"), F.col(key).cast("long").alias("_v")).distinct()
+        known = keys if known is None else known.unionByName(keys)
+    joined = per_value.join(known.withColumn("_known", F.lit(True)), ["foreign_key", "_v"], "full")
+
+    def rows(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0)).cast("long")
+
+    return joined.groupBy("foreign_key").agg(
+        rows(F.col("_v").isNull()).alias("null_rows"), rows(F.col("_v") == unknown).alias("unknown_rows"),
+        rows(F.col("_v").isNotNull() & F.col("_known").isNull()).alias("orphan_rows"),
+    ).withColumn("ok", (F.col("null_rows") == 0) & (F.col("orphan_rows") == 0))
 
 
 def weight_sums(bridge: DataFrame, key: str, weight: str, target: str = "1.0000") -> DataFrame:

@@ -97,15 +97,9 @@ def check_unique_keys(star: Star, tables: Tables | None = None) -> DataFrame:
 
 def check_foreign_keys(star: Star, tables: Tables | None = None) -> DataFrame:
     t = tables or Tables.from_star(star)
-    specs = [("order_date_key", t.dim_date, "date_key"),
-             ("delivery_date_key", t.dim_date, "date_key"),
-             ("store_key", t.dim_store, "store_key"),
-             ("category_key", t.dim_category, "category_key")]
-    out = None
-    for fk, dim, key in specs:
-        r = foreign_key_summary(t.fact_order, fk, dim, key)
-        out = r if out is None else out.unionByName(r)
-    return out
+    return foreign_key_summary(t.fact_order, [
+        ("order_date_key", t.dim_date, "date_key"), ("delivery_date_key", t.dim_date, "date_key"),
+        ("store_key", t.dim_store, "store_key"), ("category_key", t.dim_category, "category_key")])
 
 
 def check_bridge_weights(star: Star, tables: Tables | None = None) -> DataFrame:
