@@ -5,6 +5,7 @@ import pytest
 import martkit.jobs as J
 from conftest import data_dir
 from martkit.plans import load as L
+from martkit.plans.warehouse import category_dimension
 from martkit.sources.staging import load_staging
 from martkit.sources.tables import current_versions, read_table, write_table
 
@@ -44,15 +45,15 @@ def test_refresh_replaces_and_append_adds(spark, scratch_dir):
     assert read_table(spark, path).count() == 0
 
 
-def test_extend_category_dimension_keeps_existing_keys(spark):
-    folder = data_dir("sf0.001")
-    extended = J.extend_category_dimension(spark, folder).collect()
-    keys = [r.category_key for r in extended]
-    assert len(keys) == len(set(keys))
-    early_keys = {r.category_key for r in extended if r.category_key <= 0} | {-1}
-    assert -1 in keys and early_keys
-    full = J.category_dimension(spark, folder).count()
-    assert len(extended) == full
+def test_new_spellings_are_numbered_after_existing_keys(spark):
+    def orders(*categories):
+        return spark.createDataFrame([(c,) for c in categories], "category string")
+
+    existing = category_dimension(orders("banho", "Banho", "tosa", None))
+    assert {r.category_key for r in existing.collect()} == {-1, 1, 2}
+    # Only spellings that differ beyond case and accents are new.
+    new = L.append_new_spellings(existing, orders("TOSA", "racao", "Ração", "areia", None)).collect()
+    assert {(r.category_key, r.raw_category) for r in new} == {(3, "areia"), (4, "Ração")}
 
 
 def test_merge_changes_only_milestones_of_the_written_fact(spark):
