@@ -23,13 +23,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def builder(master: str = "local[*]", app_name: str = "martkit", shuffle_partitions: int = 8):
-    """A ``SparkSession.Builder`` with :data:`RECOMMENDED_CONF` applied."""
+def builder(master: str = "local[*]", app_name: str = "martkit", shuffle_partitions: int | None = None):
+    """A ``SparkSession.Builder`` with :data:`RECOMMENDED_CONF` applied.
+
+    The number of shuffle partitions is the cluster's own unless ``shuffle_partitions`` is given,
+    as for small local runs: adaptive execution merges partitions but never adds any.
+    """
     b = SparkSession.builder.master(master).appName(app_name)
     for key, value in RECOMMENDED_CONF.items():
         b = b.config(key, value)
-    return (b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-             .config("spark.ui.enabled", "false")
+    if shuffle_partitions:
+        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return (b.config("spark.ui.enabled", "false")
              .config("spark.ui.showConsoleProgress", "false"))
 
 
