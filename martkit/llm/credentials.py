@@ -1,8 +1,9 @@
 """Credentials in texts, told from widely copied examples by who owns the texts.
 
-Patterns propose candidates.  The same value in many repositories of many owners is an example
-from some documentation; one that only one owner has looks live.  So candidates are counted
-over the whole corpus by distinct repositories and owners, by their digests.
+Patterns find the spans, and every span is reported.  The same value in texts of many owners is
+an example from some documentation; one that few owners have looks live.  So values are counted
+over the whole corpus by distinct repositories and owners, by their digests.  A copied document
+says nothing about the values in it, so exact copies count as one document.
 """
 
 from __future__ import annotations
@@ -19,12 +20,10 @@ from pyspark.sql import functions as F
 from martkit.llm.spans import find_spans
 from martkit.llm.storage import stored
 
-#: Kinds in the order in which spans with the same start are reported.  The first three are
-#: reported wherever they stand, the others only if they look live.
+#: Kinds in the order in which spans with the same start are reported.
 KINDS = ("assign", "access", "hex", "private_key", "service_token", "web_token", "url_password")
-ALWAYS = 3
-#: A value that more owners than this have is a copied example.
-MOST_OWNERS = 1
+#: A value that more owners than this have is a widely copied example.
+MOST_OWNERS = 10
 
 _NAME = re.compile(r"pass(?:word|wd)|secret|token|api_?key", re.I | re.A)
 _VALUE = re.compile(r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
@@ -72,23 +71,26 @@ def credentials(docs: DataFrame, repository: Column, owner: Column, key: str = "
     """``(key, spans)`` for every row; each span has ``kind``, ``start``, ``end``, ``repositories``,
     ``owners`` and ``live``.
 
-    ``live`` holds for values that at most ``most_owners`` owners have.  A NULL repository or
-    owner counts as one more.  NULL texts are empty.  Rows that repeat a key share their spans.
+    ``live`` holds for values that at most ``most_owners`` owners have; it judges spans and drops
+    none.  Rows with the same text count for one of their owners, the first by name.  A NULL
+    repository or owner counts as one more.  NULL texts are empty.  Rows that repeat a key share
+    their spans.
     """
     places = docs.select(F.col(key).alias("key"), F.col(text).alias("text"),
                          F.struct(F.coalesce(repository.cast("string"), F.lit("")).alias("repository"),
-                                  F.coalesce(owner.cast("string"), F.lit("")).alias("owner"), F.col(key).alias("key")).alias("place"))
+                                  F.coalesce(owner.cast("string"), F.lit("")).alias("owner"),
+                                  F.sha2(F.col(text), 256).alias("copy"), F.col(key).alias("key")).alias("place"))
     found = stored(find_spans(places, find_credentials, "kind: string, start: int, end: int, value: binary",
                               "place", "text"), "credentials")
-    each = found.select("place.*", F.explode("spans").alias("s")).select("key", "repository", "owner", "s.*")
-    # Copies within one repository are counted once before they meet.
-    homes = each.select("value", "owner", "repository").distinct().groupBy("value", "owner") \
+    each = found.select("place.*", F.explode("spans").alias("s")).select("key", "repository", "owner", "copy", "s.*")
+    documents = each.groupBy("value", "copy").agg(F.min(F.struct("owner", "repository")).alias("home"))
+    # Documents of one repository are counted once before they meet.
+    homes = documents.select("value", "home.*").distinct().groupBy("value", "owner") \
                 .agg(F.count(F.lit(1)).alias("repositories")).groupBy("value") \
                 .agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"))
     kinds = F.array(*map(F.lit, KINDS))
     judged = each.join(homes, "value").withColumn("live", F.col("owners") <= most_owners) \
-                 .withColumn("rank", F.array_position(kinds, F.col("kind"))) \
-                 .filter(F.col("live") | (F.col("rank") <= ALWAYS))
+                 .withColumn("rank", F.array_position(kinds, F.col("kind")))
     spans = judged.groupBy("key").agg(F.array_sort(F.collect_set(
         F.struct("start", "rank", "kind", "end", "repositories", "owners", "live"))).alias("found"))
     rows = found.select(F.col("place.key").alias("row_key"))

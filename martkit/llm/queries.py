@@ -107,14 +107,15 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: credentials, and how many of them no other source has."""
+    """Per document: credentials, how many of them look live, and for each how widely it is copied."""
     docs = _table(spark, folder, "documents")
     found = credentials.credentials(docs, F.concat_ws("/", "source", "lang"), F.col("source"))
-    kinds = credentials.KINDS[:credentials.ALWAYS]
+    kinds = credentials.KINDS[:3]
     base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
     return found.select("doc_id", *(_count(kind) for kind in kinds), F.sha2(spans.listed(base), 256).alias("base_sha256"),
                         spans.listed(F.col("spans")).alias("spans"),
-                        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
+                        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
+                        F.transform("spans", lambda s: s.dropFields("kind", "start", "end")).alias("judgements"))
 
 
 def _count(kind: str) -> Column:
