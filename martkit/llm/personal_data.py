@@ -24,7 +24,18 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
+#: Characters of an IBAN by the country code it starts with.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+#: What follows the check digits, by length; for other country codes, as far as the groups go.
+_IBAN_REST = {n: re.compile(rf"(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+                            + "(?![A-Za-z0-9])") for n in set(_IBAN_LENGTHS.values())}
+_IBAN_REST[None] = re.compile(r"(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+(-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])")
 _WORDS = {
@@ -82,6 +93,17 @@ def _addresses(text: str) -> Iterator[tuple[int, int]]:
             at = end + 1
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """IBANs of the length that their country prescribes, whatever words or numbers follow."""
+    at = 0
+    while first := _IBAN.search(text, at):
+        at = first.end()
+        rest = _IBAN_REST[_IBAN_LENGTHS.get(first[1])].match(text, at)
+        if rest and 15 <= len(a := (first[0] + rest[0]).replace(" ", "")) <= 34 and mod97(a):
+            at = rest.end()
+            yield first.start(), at
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -98,9 +120,7 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 8 <= len(_digits(m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if 15 <= len(a := m[0].replace(" ", "")) <= 34 and mod97(a):
-            yield "iban", *m.span()
+    yield from (("iban", *s) for s in _accounts(text))
     yield from (("national_id", *m.span()) for m in _NATIONAL_ID.finditer(text))
     yield from (("local_phone", *m.span()) for m in _LOCAL_PHONE.finditer(text))
 
