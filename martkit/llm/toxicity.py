@@ -79,9 +79,10 @@ def segments(scores: list[tuple[int, float]], step: float = STEP) -> list[tuple[
 
     ``scores`` has the positions of words that score; each word costs ``step``.  A segment that
     starts below the sum at which an earlier one starts stands alone; one that ends above where
-    the earlier one ends takes it in.  Each is pushed and taken once, so the time is linear.
+    the earlier one ends takes it in.  Each knows the nearest earlier one that starts at a lower
+    sum, so the search passes over every segment once at most and the time is linear.
     """
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum after
+    found: list[tuple[int, int, float, float, int]] = []  # start, end, sum before, sum after, nearest lower
     total, done = 0.0, 0
     for at, score in scores:
         total -= (at - done) * step
@@ -91,15 +92,16 @@ def segments(scores: list[tuple[int, float]], step: float = STEP) -> list[tuple[
             total += gain
             continue
         start, before, after = at, total, total + gain
-        while found:
-            back = next((i for i in range(len(found) - 1, -1, -1) if found[i][2] < before), -1)
-            if back < 0 or found[back][3] >= after:
-                break
-            start, before = found[back][0], found[back][2]
+        back = len(found) - 1
+        while back >= 0 and found[back][2] >= before:
+            back = found[back][4]
+        while back >= 0 and found[back][3] < after:
+            start, _, before, _, lower = found[back]
             del found[back:]
-        found.append((start, at + 1, before, after))
+            back = lower
+        found.append((start, at + 1, before, after, back))
         total = after
-    return [(start, end, after - before) for start, end, before, after in found]
+    return [(start, end, after - before) for start, end, before, after, _ in found]
 
 
 def passages(text: str, model: Model) -> tuple[int, list[tuple[int, int, float]]]:
