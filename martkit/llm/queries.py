@@ -40,11 +40,12 @@ def held_out(key: str = "doc_id") -> Column:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: the probability that it is toxic."""
+    """Per document: the probability that it is toxic, and its toxic passages."""
     docs = _table(spark, folder, "documents")
     model = toxicity.fit(docs, _table(spark, folder, "labels").filter(~held_out()))
     return toxicity.toxicity(docs, model).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= toxicity.REJECT).cast("int").alias("predicted"))
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= toxicity.REJECT).cast("int").alias("predicted"),
+        "passages")
 
 
 def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,8 +34,10 @@ PRIOR, LEAST_Z = 3.0, 3.0
 STEP = 0.2
 REJECT = 0.7
 
-SEGMENTS, SCORE = "words long, scores array<double>", "score double"
-KINDS = {SEGMENTS: (pa.int64(), pa.list_(pa.float64())), SCORE: (pa.float64(),)}
+SEGMENTS = "words long, scores array<double>"
+SCORE = "score double, passages array<struct<start:int,end:int,score:double>>"
+KINDS = {SEGMENTS: (pa.int64(), pa.list_(pa.float64())),
+         SCORE: (pa.float64(), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))}
 
 _WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the beginnings that are counted besides whole words.
@@ -65,9 +67,13 @@ class Model:
             return 0.0
         return next((self.scores[f] for f in features(word) if f in self.scores), 0.0)
 
+    def chance(self, words: int) -> float:
+        """The level that clean text of that length reaches by chance, in units of the rate."""
+        return math.log(max(self.density * words, 1e-9))
+
     def evidence(self, words: int, scores: list[float]) -> float:
-        """What segments score beyond the level that clean text of that length reaches by chance."""
-        chance = math.log(max(self.density * words, 1e-9))
+        """What segments score beyond the level of chance."""
+        chance = self.chance(words)
         return sum(max(0.0, self.rate * s - chance) for s in scores)
 
     def probability(self, evidence: float) -> float:
@@ -204,11 +210,15 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
 
 def toxicity(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(key, score)``: the probability that each row's whole text is toxic.  NULL is empty."""
+    """``(key, score, passages)``: the probability that each row's whole text is toxic, and the
+    segments that score above the level of chance: ``start`` (first word, from 0), ``end`` (the
+    word after the last) and ``score``.  NULL is empty."""
 
-    def score(body: str) -> tuple[float]:
+    def score(body: str) -> tuple[float, list[dict]]:
         words, found = passages(body, model)
-        return model.probability(model.evidence(words, [s for _, _, s in found])),
+        chance = model.chance(words)
+        return (model.probability(model.evidence(words, [s for _, _, s in found])),
+                [{"start": a, "end": b, "score": s} for a, b, s in found if model.rate * s > chance])
 
     return _scan(docs, key, text, SCORE, score)
 

@@ -3,7 +3,7 @@
 import random
 import sys
 
-from martkit.llm.toxicity import segments
+from martkit.llm.toxicity import Model, segments, toxicity
 
 
 def plain(scores, first=0):
@@ -42,3 +42,11 @@ def test_search_is_linear_where_sums_fall():
         return count
 
     assert steps(800) < 2.5 * steps(400)
+
+
+def test_toxic_passages_are_returned(spark):
+    model = Model({"awful": 3.0, "slightly": 0.3}, density=0.1, slope=1.0)
+    text = "good " * 20 + "awful, awful " + "good " * 40 + "slightly " + "good " * 40 + "awful"
+    rows = toxicity(spark.createDataFrame([(1, text), (2, "good day"), (3, None)], "doc_id long, text string"), model).collect()
+    found = {r.doc_id: [(p.start, p.end, round(p.score, 6)) for p in r.passages] for r in rows}
+    assert found == {1: [(20, 22, 5.6), (103, 104, 2.8)], 2: [], 3: []}
