@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Transitions, and encoded pieces, that a worker keeps before it starts afresh.
 KEEP = 300_000
+#: Bytes of a piece after which the tokens that are settled are read off.
+BLOCK = 4096
 #: The rank of a merge that does not exist.
 NEVER = 1 << 60
 #: A boundary in one number: the token before it, then BITS bits for the place in the trie.
@@ -45,22 +47,24 @@ class Transducer:
 
     A state is a tuple of open boundaries: for each, the last token before it and the place in
     the trie of tokens that the bytes since have led to.  Reading a byte gives the next state
-    and the token that ends there if the text does; tokens are read off backwards from the end.
+    and the token that ends there if the text does.  Tokens are read off backwards, from the end
+    or from the last boundary that all open ones share, so long pieces are not held whole.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.words = {rank: word for word, rank in ranks.items()}
         self.children: dict[int, int] = {}
-        self.token, self.grows = [-1], [True]
+        self.token, self.grows, self.depth = [-1], [True], [0]
         for word, rank in ranks.items():
             node = 0
-            for byte in word:
+            for depth, byte in enumerate(word, 1):
                 self.grows[node] = True
                 to = self.children.setdefault(node << 8 | byte, len(self.token))
                 if to == len(self.token):
                     self.token.append(-1)
                     self.grows.append(False)
+                    self.depth.append(depth)
                 node = to
             self.token[node] = rank
         self.spines: dict[tuple[int, int], list[tuple[bytes, int]]] = {}
@@ -127,31 +131,71 @@ class Transducer:
             if self.grows[node]:
                 end.append(bound - at + node)
         end.append(last << BITS)
-        state = tuple(end)
+        return self._number(tuple(end)), last
+
+    def _number(self, state: tuple[int, ...]) -> int:
         to = self.numbers.setdefault(state, len(self.states))
         if to == len(self.states):
             self.states.append(state)
-        return to, last
+        return to
+
+    def _settled(self, number: int, lasts: list[int]) -> int:
+        """The last boundary that the encodings up to all open boundaries share."""
+        ends = {len(lasts) - self.depth[bound & NODE] for bound in self.states[number]}
+        while len(ends) > 1:
+            end = max(ends)
+            ends.remove(end)
+            ends.add(end - len(self.words[lasts[end - 1]]))
+        return ends.pop()
+
+    def _read_off(self, lasts: list[int], at: int) -> list[int]:
+        ids = []
+        while at:
+            last = lasts[at - 1]
+            ids.append(last)
+            at -= len(self.words[last])
+        return ids[::-1]
 
     def encode(self, word: bytes) -> list[int]:
         """Token ids of one piece; a piece that is a token itself stays whole."""
         if word in self.ranks:
             return [self.ranks[word]]
+        if len(word) > BLOCK:
+            return list(chain.from_iterable(self.stream(word[i:i + BLOCK] for i in range(0, len(word), BLOCK))))
         if len(self.moves) >= KEEP:
             self._reset()
-        moves, state, lasts = self.moves, 0, []
-        for byte in word:
+        lasts: list[int] = []
+        self._read(word, 0, lasts)
+        return self._read_off(lasts, len(word))
+
+    def _read(self, part: bytes, state: int, lasts: list[int]) -> int:
+        """The state after ``part``; ``lasts`` gets the token that may end at each byte."""
+        moves = self.moves
+        for byte in part:
             key = state << 8 | byte
             if key not in moves:
                 moves[key] = self._step(state, byte)
             state, last = moves[key]
             lasts.append(last)
-        ids, at = [], len(word)
-        while at:
-            last = lasts[at - 1]
-            ids.append(last)
-            at -= len(self.words[last])
-        return ids[::-1]
+        return state
+
+    def stream(self, parts: Iterable[bytes]) -> Iterator[list[int]]:
+        """Token ids of one piece that comes in parts, as soon as no later byte can change them.
+        Another piece may only start after its end."""
+        if len(self.moves) >= KEEP:
+            self._reset()
+        state, lasts = 0, []
+        for part in parts:
+            state = self._read(part, state, lasts)
+            if len(lasts) >= BLOCK:
+                settled = self._settled(state, lasts)
+                yield self._read_off(lasts, settled)
+                del lasts[:settled]
+                if len(self.moves) >= KEEP:
+                    bounds = self.states[state]
+                    self._reset()
+                    state = self._number(bounds)
+        yield self._read_off(lasts, len(lasts))
 
 
 class Pieces(dict):
