@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import (bpe, contamination, credentials, exact, lines, near, personal_data, spans, token_files,
-                         toxicity, warc)
+from martkit.llm import (bpe, contamination, credentials, exact, filter_audit, lines, near, personal_data, spans,
+                         token_files, toxicity, warc)
 
 #: What ends each document in token files.
 END_ID = 2
@@ -119,5 +119,10 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
                         F.transform("spans", lambda s: s.dropFields("kind", "start", "end")).alias("judgements"))
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, order of five document filters and step: what the step removes, and its Shapley value."""
+    return filter_audit.audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
 def _count(kind: str) -> Column:
     return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
