@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import (bpe, contamination, credentials, exact, filter_audit, lines, near, personal_data, spans,
-                         token_files, toxicity, warc)
+from martkit.llm import (bpe, collocations, contamination, credentials, exact, filter_audit, lines, near, personal_data,
+                         spans, token_files, toxicity, warc)
 
 #: What ends each document in token files.
 END_ID = 2
@@ -124,5 +124,10 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     return filter_audit.audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: the phrases of two or three words that stand together most against chance."""
+    return collocations.collocations(_table(spark, folder, "documents")).withColumnRenamed("part", "lang")
+
+
 def _count(kind: str) -> Column:
     return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
