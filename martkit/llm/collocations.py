@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from martkit.llm.sieve import Sieve, sifted, table
 from martkit.llm.storage import stored
 
-#: Bytes of text that are read at once; counted phrases that a task holds before it hands them on.
-BLOCK, HELD = 1 << 19, 1 << 22
+#: Bytes of text that are read at once; phrases that a task counts together; rows that it hands on at once.
+BLOCK, HELD, HANDED = 1 << 19, 1 << 20, 1 << 16
 #: Odd multipliers of the polynomials: over bytes, over words, and over bytes for the second fingerprint.
 LETTERS, WORDS, AGAIN = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
 PIECE_END = re.compile(rb"[.,;:!?\n-\r]")
@@ -121,21 +121,25 @@ def blocks(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[Block]:
         yield Block(texts, pointers, seeds, bits)
 
 
-def _summed(columns: list[np.ndarray], size: int) -> pa.RecordBatch:
-    """One row per fingerprint of the columns fingerprint, second fingerprint and pointer."""
-    keys, checks, pointers = columns
+def _summed(held: list[tuple[np.ndarray, ...]], size: int) -> Iterator[pa.RecordBatch]:
+    """One row per fingerprint of the held columns fingerprint, second fingerprint and pointer, as COUNTS."""
+    keys, checks, pointers = map(np.concatenate, zip(*held))
+    held.clear()
+    if not len(keys):
+        return
     order = np.argsort(keys)
     keys, checks, pointers = keys[order], checks[order].view(np.int64), pointers[order]
     heads = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     found = [keys[heads].view(np.int64), np.full(len(heads), size, np.int32), np.diff(np.r_[heads, len(keys)]),
              np.minimum.reduceat(pointers, heads), np.minimum.reduceat(checks, heads), np.maximum.reduceat(checks, heads)]
-    return pa.RecordBatch.from_arrays(list(map(pa.array, found)), [field.split()[0] for field in COUNTS.split(", ")])
+    rows = pa.RecordBatch.from_arrays(list(map(pa.array, found)), [field.split()[0] for field in COUNTS.split(", ")])
+    yield from (rows.slice(at, HANDED) for at in range(0, len(heads), HANDED))
 
 
 def counted(rows: DataFrame, size: int, least: int, shorter: Sieve | None, bits: int) -> DataFrame:
     """Fingerprints of the phrases of ``size`` words that occur ``least`` times, as COUNTS.
 
-    ``shorter`` holds those of one word less.
+    ``shorter`` holds those of one word less.  With single words come empty phrases, one for each.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,13 +148,16 @@ def counted(rows: DataFrame, size: int, least: int, shorter: Sieve | None, bits:
             at = block.places(size)
             if shorter:
                 at = at[shorter(block.fingerprints(at, size - 1)) & shorter(block.fingerprints(at + 1, size - 1))]
-            held.append((block.fingerprints(at, size), block.fingerprints(at, size, 1), block.pointers[at]))
+            found = lambda size: (block.fingerprints(at, size), block.fingerprints(at, size, 1), block.pointers[at])
+            held.append(found(size))
             number += len(at)
+            if size == 1:
+                yield from _summed([found(0)], 0)
             if number >= HELD:
-                yield _summed(list(map(np.concatenate, zip(*held))), size)
-                held, number = [], 0
-        if number:
-            yield _summed(list(map(np.concatenate, zip(*held))), size)
+                yield from _summed(held, size)
+                number = 0
+        if held:
+            yield from _summed(held, size)
 
     sums = rows.mapInArrow(count, COUNTS).groupBy("fingerprint", "size").agg(
         F.sum("n").alias("n"), F.min("pointer").alias("pointer"), F.min("least").alias("least"), F.max("most").alias("most"))
@@ -192,9 +199,9 @@ def frequent_phrases(docs: DataFrame, most_words: int = 3, least: int = 10, part
     pointer = F.coalesce(F.col(key).cast("long"), F.xxhash64(body))
     rows = docs.select(pointer.alias("pointer"), F.coalesce(F.col(part), F.lit("und")).alias("part"), body.alias("text"))
     levels, shorter = [], None
-    for size in range(most_words + 1):
+    for size in range(1, most_words + 1):
         levels.append(counted(rows, size, least, shorter, bits))
-        shorter = Sieve(table(levels[-1], "fingerprint")) if size else None
+        shorter = Sieve(table(levels[-1], "fingerprint"))
     counts = levels[0]
     for level in levels[1:]:
         counts = counts.unionByName(level)
