@@ -28,6 +28,8 @@ from martkit.llm.storage import stored
 BLOCK, HELD, HANDED = 1 << 19, 1 << 20, 1 << 16
 #: Odd multipliers of the polynomials: over bytes, over words, and over bytes for the second fingerprint.
 LETTERS, WORDS, AGAIN = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
+#: Parts of the corpus are ranked in so many shares.
+SHARES = 64
 PIECE_END = re.compile(rb"[.,;:!?\n-\r]")
 #: 0 for bytes of words, 1 for blanks, 2 for the ends of pieces.
 KINDS = np.array([2 if PIECE_END.match(bytes((b,))) else 1 if b in b" \t" else 0 for b in range(256)], np.uint8)
@@ -274,6 +276,8 @@ def collocations(docs: DataFrame, first: int = 2000, most_words: int = 3, least:
         "flatten(transform(sequence(2, size - 1), w -> transform(sequence(1, size - w + 1), i -> array_join(slice(words, i, w), ' '))))"))
         .alias("phrase")).groupBy("part", "phrase").agg(F.max("n").alias("around"))
     kept = best.join(inner, ["part", "phrase"], "left").filter(F.expr(f"around IS NULL OR 100 * around < {covered} * a"))
-    order = Window.partitionBy("part").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= first)
+    ranked = kept.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    for group in ["part", "share"], ["part"]:  # the best of each share first, so no task ranks a whole part
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= first)
     return _with(ranked, phrases, "n", F.lit("")).select("part", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
