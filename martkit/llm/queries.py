@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import (bpe, collocations, contamination, credentials, exact, filter_audit, lines, near, personal_data,
-                         spans, token_files, toxicity, warc)
+from martkit.llm import (bpe, collocations, contamination, credentials, exact, filter_audit, lines, mixing, near,
+                         personal_data, spans, token_files, toxicity, warc)
 
 #: What ends each document in token files.
 END_ID = 2
@@ -34,9 +34,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("n_hit") > 0).alias("contaminated"))
 
 
-def held_out(key: str = "doc_id") -> Column:
-    """A third of the documents, of which no label is learned."""
-    return F.crc32(F.col(key).cast("string").cast("binary")) % 3 == 1
+def held_out(key: str = "doc_id", parts: int = 3) -> Column:
+    """One in ``parts`` documents, of which nothing is learned."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % parts == 1
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,5 +129,13 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     return collocations.collocations(_table(spark, folder, "documents")).withColumnRenamed("part", "lang")
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log10 probability by context mixing and by word frequencies, and its bits per byte."""
+    docs = _table(spark, folder, "documents")
+    found = mixing.log_probabilities(docs, docs.filter(~held_out(parts=5)))
+    return found.select("doc_id", held_out(parts=5).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
+                        (-F.col("score") / F.log10(F.lit(2.0)) / F.col("n_bytes")).alias("bits_per_byte"))
+
+
 def _count(kind: str) -> Column:
     return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
