@@ -10,6 +10,7 @@ from martkit.functions.sql import lit
 
 US_TIMESTAMP = r"^ *(\d{1,2})/(\d{1,2})/(\d{4}) +(\d{1,2}):(\d{1,2}) *([AaPp][Mm]) *$"
 ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
+DAY_FIRST_DATE = r"^(\d{2})/(\d{2})/(\d{4})$"
 ISO_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
 INTEGER = r"^[+-]?\d+$"
 DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
@@ -48,6 +49,13 @@ def iso_date(x: str) -> str:
             f"to_date(try_make_timestamp_ntz({parts[0]}, {parts[1]}, {parts[2]}, 0, 0, 0)) END")
 
 
+def day_first_date(x: str) -> str:
+    """A trimmed ``dd/MM/yyyy`` text as a date; blank or invalid gives NULL."""
+    t = f"trim({x})"
+    day, month, year = (_part(t, DAY_FIRST_DATE, i) for i in (1, 2, 3))
+    return f"CASE WHEN {t} RLIKE {lit(DAY_FIRST_DATE)} THEN to_date(try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0)) END"
+
+
 def iso_timestamp(x: str) -> str:
     """A trimmed ``yyyy-MM-dd HH:mm:ss`` text as ``timestamp_ntz``; invalid gives NULL."""
     t = f"trim({x})"

@@ -28,29 +28,29 @@ def star(spark: SparkSession, folder: str) -> Star:
 
 def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar of every order and delivery day, written as ``dim_date``."""
-    return L.write_and_reread(star(spark, folder).date_dim, "dim_date", L.KEYS["dim_date"])[0]
+    return L.write_table(star(spark, folder).date_dim, "dim_date", L.KEYS["dim_date"])[0]
 
 
 def store_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Typed store register with match key and size band, written as ``dim_store``."""
-    return L.write_and_reread(star(spark, folder).store_dim, "dim_store", L.KEYS["dim_store"])[0]
+    return L.write_table(star(spark, folder).store_dim, "dim_store", L.KEYS["dim_store"])[0]
 
 
 def category_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """One classified row per raw category spelling, written as ``dim_category``."""
-    return L.write_and_reread(star(spark, folder).category_dim, "dim_category",
-                            L.KEYS["dim_category"])[0]
+    return L.write_table(star(spark, folder).category_dim, "dim_category",
+                         L.KEYS["dim_category"])[0]
 
 
 def area_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """One row per service area, written as ``dim_area``."""
-    return L.write_and_reread(star(spark, folder).area_dim, "dim_area", L.KEYS["dim_area"])[0]
+    return L.write_table(star(spark, folder).area_dim, "dim_area", L.KEYS["dim_area"])[0]
 
 
 def store_area_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted store-to-area bridge, written as ``bridge_store_area``."""
-    return L.write_and_reread(star(spark, folder).bridge, "bridge_store_area",
-                            L.KEYS["bridge_store_area"])[0]
+    return L.write_table(star(spark, folder).bridge, "bridge_store_area",
+                         L.KEYS["bridge_store_area"])[0]
 
 
 def order_fact(spark: SparkSession, folder: str) -> DataFrame:

@@ -145,23 +145,15 @@ def check_store_matching(star: Star) -> DataFrame:
         .select("n", col(store_match_name("store_name")).alias("pre"))
     keys = star.store_dim.where(F.col("store_key") != -1).select(F.col("match_key").alias("k")) \
         .where(F.col("k").isNotNull()).distinct()
-    aliases = s.aliases.select(F.col("alias_name").alias("pre"), F.col("canonical_name").alias("post"))
-    named = spellings.join(aliases, "pre", "left") \
-        .withColumn("post", F.coalesce(F.col("post"), F.col("pre")))
-    direct = keys.select(F.col("k").alias("pre"), F.lit(True).alias("direct"))
-    via = keys.select(F.col("k").alias("post"), F.lit(True).alias("matched"))
-    m = named.join(direct, "pre", "left").join(via, "post", "left")
-    is_direct = F.coalesce(F.col("direct"), F.lit(False))
-    is_match = F.coalesce(F.col("matched"), F.lit(False))
-    out = m.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("lines"),
-        F.coalesce(F.sum(F.when(F.col("pre").isNull(), F.col("n"))), F.lit(0)).alias("blank_names"),
-        F.coalesce(F.sum(F.when(F.col("pre").isNotNull() & is_direct, F.col("n"))), F.lit(0))
-        .alias("direct_matches"),
-        F.coalesce(F.sum(F.when(F.col("pre").isNotNull() & ~is_direct & is_match, F.col("n"))),
-                   F.lit(0)).alias("alias_matches"),
-        F.coalesce(F.sum(F.when(F.col("pre").isNotNull() & ~is_direct & ~is_match, F.col("n"))),
-                   F.lit(0)).alias("unmatched"))
+    aliases = s.aliases.select(F.col("alias_name").alias("pre"), F.col("canonical_name").alias("post"), F.lit(True).alias("aliased"))
+    named = spellings.join(aliases, "pre", "left").withColumn("post", F.coalesce(F.col("post"), F.col("pre")))
+    m = named.join(keys.select(F.col("k").alias("post"), F.lit(True).alias("matched")), "post", "left")
+    group = F.when(F.col("pre").isNull(), "blank_names").when(F.col("matched").isNull(), "unmatched") \
+             .when(F.col("aliased"), "alias_matches").otherwise("direct_matches")
+    m = m.withColumn("group", group)
+    lines = lambda *groups: F.coalesce(F.sum(F.when(F.col("group").isin(*groups), F.col("n"))), F.lit(0))
+    groups = ("blank_names", "direct_matches", "alias_matches", "unmatched")
+    out = m.agg(lines(*groups).alias("lines"), *[lines(g).alias(g) for g in groups])
     return out.select(*[F.col(c).cast("long") for c in
                         ("lines", "blank_names", "direct_matches", "alias_matches", "unmatched")],
                       (F.col("unmatched") == 0).alias("ok"))

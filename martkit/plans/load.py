@@ -1,9 +1,8 @@
 """Loads that write tables: dimensions, the fact, the whole warehouse, its checks,
 category extension, the quarantine side table and the milestone merge.
 
-Every write is a full refresh of its table (``overwrite``) under the output
-folder (see :func:`martkit.session.output_root`), and a table with a NULL in a
-required key column is refused.  Staging tables are only read.
+Every write replaces a table of the catalog as a whole (see :mod:`martkit.sources.tables`),
+and a table with a NULL in a required key column is refused.  Staging tables are only read.
 """
 
 from __future__ import annotations
@@ -33,8 +32,7 @@ from martkit.plans.warehouse import (
     fact_projection,
     store_area_bridge,
 )
-from martkit.session import checkpoint_root, output_root
-from martkit.sources.tables import read_table, write_table, write_version
+from martkit.sources.tables import read_table, write_table
 
 FACT_ORDER = ("order_key", "order_number", "order_date_key", "delivery_date_key", "store_key",
               "category_key", "discount", "channel", "ordered_at", "item_count", "net_amount",
@@ -48,18 +46,6 @@ KEYS = {"dim_date": ("date_key",), "dim_store": ("store_key", "store_code"),
         "bridge_store_area": ("store_code", "area_key")}
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/{name}"
-
-
-def write_and_reread(df: DataFrame, name: str, required=()) -> tuple[DataFrame, int]:
-    """Write ``df`` as a full version of table ``name`` and read that version's
-    files back (the version this load registered, whatever is registered later)."""
-    spark = df.sparkSession
-    n, version = write_version(df, table_path(spark, name), required=required)
-    return spark.read.schema(df.schema).parquet(version), n
-
-
 def with_order_key(fact: DataFrame) -> DataFrame:
     return sequential_ids(fact_projection(fact, *FACT_MILESTONES), "order_key").select(*FACT_ORDER, *FACT_MILESTONES)
 
@@ -100,12 +86,12 @@ def write_dimensions(star: Star) -> tuple[dict[str, DataFrame], dict[str, int]]:
     # The four dimensions are independent, so their jobs are submitted together
     # from driver threads and share the cluster instead of running one by one.
     with ThreadPoolExecutor(max_workers=len(built)) as pool:
-        futures = {name: pool.submit(write_and_reread, df, name, KEYS[name])
+        futures = {name: pool.submit(write_table, df, name, KEYS[name])
                    for name, df in built.items()}
         for name, fut in futures.items():
             tables[name], counts[name] = fut.result()
     bridge = store_area_bridge(star.staging.store_areas, tables["dim_area"])
-    tables["bridge_store_area"], counts["bridge_store_area"] = write_and_reread(
+    tables["bridge_store_area"], counts["bridge_store_area"] = write_table(
         bridge, "bridge_store_area", KEYS["bridge_store_area"])
     return tables, counts
 
@@ -113,7 +99,7 @@ def write_dimensions(star: Star) -> tuple[dict[str, DataFrame], dict[str, int]]:
 def write_fact(star: Star) -> tuple[DataFrame, int]:
     """Write the fact with its order keys and milestone dates, and read the stored rows back
     without those dates."""
-    fact, rows = write_and_reread(with_order_key(star.fact()), "fact_order", FACT_REQUIRED)
+    fact, rows = write_table(with_order_key(star.fact()), "fact_order", FACT_REQUIRED)
     return fact.select(*FACT_ORDER), rows
 
 
@@ -137,7 +123,7 @@ def verify_tables(written: Star, dims: dict[str, DataFrame], fact: DataFrame) ->
     ``load_checks``; returns the summary rows."""
     tables = Tables(dims["dim_date"], dims["dim_store"], dims["dim_category"],
                     dims["dim_area"], dims["bridge_store_area"], fact)
-    return write_and_reread(run_checks(written, tables), "load_checks")[0]
+    return write_table(run_checks(written, tables), "load_checks")[0]
 
 
 def verify_load(star: Star) -> DataFrame:
@@ -154,19 +140,11 @@ def extend_category_dimension(star: Star, cutoff: str = "2024-01-01") -> DataFra
     append one row per folded spelling it lacks, numbered after its largest key.
     Existing rows, keys included, never change.  The table is one of its own, so the
     warehouse's fact keeps pointing at the categories it was loaded with."""
-    spark = star.staging.orders.sparkSession
     orders = star.staging.orders
     early = orders.where(col(P.us_timestamp("ordered_at")) < F.lit(cutoff).cast("timestamp_ntz"))
-    path = table_path(spark, "dim_category_extended")
-    write_table(category_dimension(early), path, required=("category_key",))
-    # Both inputs of the append are checkpointed (to the shared checkpoint folder)
-    # before it, so neither can be recomputed from a folder that already holds the
-    # appended rows.
-    checkpoint_root(spark)
-    existing = read_table(spark, path).checkpoint(eager=True)
-    new_rows = append_new_spellings(existing, orders).checkpoint(eager=True)
-    write_table(new_rows, path, mode="append")
-    return existing.unionByName(new_rows)
+    existing, _ = write_table(category_dimension(early), "dim_category_extended", required=("category_key",))
+    extended = existing.unionByName(append_new_spellings(existing, orders))
+    return write_table(extended, "dim_category_extended", required=("category_key",))[0]
 
 
 def append_new_spellings(existing: DataFrame, orders: DataFrame) -> DataFrame:
@@ -182,7 +160,7 @@ def append_new_spellings(existing: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def quarantine_order_rows(star: Star) -> DataFrame:
-    df, _ = write_and_reread(failed_rules(star), "quarantine_orders")
+    df, _ = write_table(failed_rules(star), "quarantine_orders")
     return df
 
 
@@ -193,10 +171,10 @@ def merge_into_fact(spark: SparkSession, updates: DataFrame) -> DataFrame:
     columns stay as they were loaded, and merging the same updates again changes nothing.
     Updates that name no order of the fact go to the side table ``unknown_order_updates``.
     """
-    fact = read_table(spark, table_path(spark, "fact_order"))
+    fact = read_table(spark, "fact_order")
     merged = merge_milestones(fact, latest_order_state(updates)).select(*fact.columns)
-    written, _ = write_and_reread(merged, "fact_order", FACT_REQUIRED)
-    write_table(unknown_order_updates(updates, fact), table_path(spark, "unknown_order_updates"))
+    written, _ = write_table(merged, "fact_order", FACT_REQUIRED)
+    write_table(unknown_order_updates(updates, fact), "unknown_order_updates")
     return written
 
 

@@ -577,15 +577,11 @@ RECONCILE_ALLOCATION = STAR + f"""SELECT CAST(t AS DECIMAL(38,2)) AS total_reven
 
 CHECK_STORE_MATCHING = STAR + """SELECT CAST(count(*) AS BIGINT) AS lines,
   CAST(count(*) FILTER (WHERE pre_name IS NULL) AS BIGINT) AS blank_names,
-  CAST(count(*) FILTER (WHERE pre_name IS NOT NULL AND direct) AS BIGINT) AS direct_matches,
-  CAST(count(*) FILTER (WHERE pre_name IS NOT NULL AND NOT direct AND matched) AS BIGINT) AS alias_matches,
-  CAST(count(*) FILTER (WHERE pre_name IS NOT NULL AND NOT direct AND NOT matched) AS BIGINT) AS unmatched,
-  count(*) FILTER (WHERE pre_name IS NOT NULL AND NOT direct AND NOT matched) = 0 AS ok
-  FROM (SELECT l.pre_name,
-          coalesce(l.pre_name IN (SELECT match_key FROM store_dim WHERE store_key <> -1 AND match_key IS NOT NULL), false) AS direct,
-          coalesce(coalesce(a.canonical_name, l.pre_name) IN (SELECT match_key FROM store_dim
-                   WHERE store_key <> -1 AND match_key IS NOT NULL), false) AS matched
-        FROM lines l LEFT JOIN store_aliases a ON a.alias_name = l.pre_name)"""
+  CAST(count(*) FILTER (WHERE matched AND NOT aliased) AS BIGINT) AS direct_matches,
+  CAST(count(*) FILTER (WHERE matched AND aliased) AS BIGINT) AS alias_matches,
+  CAST(count(*) FILTER (WHERE pre_name IS NOT NULL AND NOT matched) AS BIGINT) AS unmatched,
+  count(*) FILTER (WHERE pre_name IS NOT NULL AND NOT matched) = 0 AS ok
+  FROM (SELECT pre_name, store_key <> -1 AS matched, pre_name IN (SELECT alias_name FROM store_aliases) AS aliased FROM fact)"""
 
 # ----------------------------------------------------------------- profiling
 

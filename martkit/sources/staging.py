@@ -56,17 +56,26 @@ def read_staging_csv(spark: SparkSession, path: str, table: str, sep: str = ";",
     ``source_columns`` lists the file's own header names in file order (they may
     hold spaces, dots or ``(R$)``); they are renamed positionally to the table's
     column names right after the read.  A wrong ``encoding`` multiplies spellings,
-    so it is explicit.
+    so it is explicit.  Quoted cells may hold separators, doubled quotes, backslashes and line breaks, and
+    no cell is trimmed.  Because of the line breaks a file is read by one task: large extracts should
+    come in several files, ``path`` being their folder.
     """
     target = STAGING_SCHEMAS[table]
     names = list(source_columns) if source_columns else target.fieldNames()
     df = (spark.read.schema(all_text_schema(names))
-          .options(header=str(header).lower(), sep=sep, encoding=encoding, quote='"',
-                   escape='"', mode="PERMISSIVE")
+          .options(header=str(header).lower(), sep=sep, encoding=encoding, mode="FAILFAST", multiLine="true", **CELLS)
           .csv(path))
     return df.toDF(*target.fieldNames())
 
 
+def write_staging_csv(df: DataFrame, path: str, sep: str = ";", encoding: str = "UTF-8") -> None:
+    """Write an all-text table as headed, delimited files that :func:`read_staging_csv` reads back as they were.
+
+    NULL and empty cells both become empty ones.
+    """
+    df.write.options(header="true", sep=sep, encoding=encoding, quoteAll="true", emptyValue="", nullValue="", **CELLS).csv(path)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a batch input over the cluster when its scan yields too few splits.
 
@@ -85,6 +94,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
+#: How cells of delimited files are quoted.
+CELLS = {"quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 @dataclass(frozen=True)
 class Staging:
     """The staging tables of one load."""

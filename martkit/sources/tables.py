@@ -1,88 +1,67 @@
-"""Modelled tables as versioned snapshots.
-
-A table is a folder holding one sub-folder per write (``v-<version>``) and a
-small manifest (``_manifest``) that lists the writes.  A full refresh writes a
-new version and registers it; readers take the latest full version plus any
-appends registered after it.  Nothing is ever deleted or overwritten: a refresh
-replaces the table for every reader once it is registered, a write that fails
-leaves the previous version in place, and a reader of an older version keeps
-reading consistent files.  Old versions can be cleaned up by the folder's owner.
+"""Modelled tables in the session's catalog, readable by name in plain SQL.
+
+Each write goes to a fresh folder; only when all its rows are written and its required columns
+hold no NULL does the catalog's table point there.  So a refresh replaces a table as a whole, a
+failed write leaves it as it was, and whoever still reads the earlier rows finds their files.  The
+files of earlier loads stay for the owner of the output folder to clean up.
 """
 
 from __future__ import annotations
 
-import json
-import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-_MANIFEST_SCHEMA = "version string, kind string, rows bigint, schema string"
+from pyspark.sql.types import StructField, StructType
 
+from martkit.session import output_root
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select ``schema``'s columns in order, cast to its types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+#: The tables' database, unless the session sets this option.
+DATABASE_OPTION, DATABASE = "spark.martkit.database", "mart"
 
 
-def _new_version() -> str:
-    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:10]}"
+def table_name(spark: SparkSession, name: str) -> str:
+    """The table's name with its database, as SQL text."""
+    return f"`{spark.conf.get(DATABASE_OPTION, DATABASE)}`.`{name}`"
 
 
-def write_table(df: DataFrame, path: str, required: Sequence[str] = (),
-                partition_by: Sequence[str] | None = None, mode: str = "overwrite") -> int:
-    return write_version(df, path, required, partition_by, mode)[0]
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """Select ``schema``'s columns in order, cast to its types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_version(df: DataFrame, path: str, required: Sequence[str] = (),
-                  partition_by: Sequence[str] | None = None, mode: str = "overwrite") -> tuple[int, str]:
-    """Write ``df`` as a new version of the table at ``path``; returns the rows
-    written and the new version's folder (:func:`write_table` returns the rows).
+def write_table(df: DataFrame, name: str, required: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """Replace table ``name`` by the rows of ``df``; returns the rows just stored, and their number.
 
-    ``mode='overwrite'`` registers a full version (a full refresh: readers see
-    only it); ``mode='append'`` registers rows added to the current version.
     The rows, and the NULLs of every ``required`` column, are counted while they are
-    written, so ``df`` is computed once and not cached.  With any such NULL the version
-    is refused: it is never registered, and readers keep the previous one.
+    written, so ``df`` is computed once and not cached.  With any such NULL the table stays as it is.
+    ``df`` may read the table that it replaces.
     """
-    if mode not in ("overwrite", "append"):
-        raise ValueError("mode must be 'overwrite' or 'append'")
-    spark, version, seen = df.sparkSession, _new_version(), Observation()
-    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"),
-                         *[F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(required)])
-    writer = counted.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/v-{version}")
+    spark, seen = df.sparkSession, Observation()
+    folder = f"{output_root(spark)}/tables/{name}/{uuid.uuid4().hex}"
+    df.observe(seen, F.count(F.lit(1)).alias("rows"),
+               *[F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(required)]).write.parquet(folder)
     stats = seen.get
     bad = {c: stats[f"null_{i}"] for i, c in enumerate(required) if stats.get(f"null_{i}")}
     if bad:
-        raise ValueError(f"refusing to write {path}: NULL in required columns {bad}")
-    rows = int(stats.get("rows") or 0)
-    entry = [(version, "full" if mode == "overwrite" else "append", rows, df.schema.json())]
-    spark.createDataFrame(entry, _MANIFEST_SCHEMA).coalesce(1) \
-        .write.mode("append").parquet(f"{path}/_manifest")
-    return rows, f"{path}/v-{version}"
-
-
-def current_versions(spark: SparkSession, path: str) -> list[tuple[str, StructType]]:
-    """Version folders making up the table now: the latest full version and the
-    appends registered after it, oldest first.  The manifest has one row per
-    write, so reading it on the driver is cheap."""
-    entries = sorted(spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{path}/_manifest").collect(),
-                     key=lambda r: r.version)
-    fulls = [i for i, r in enumerate(entries) if r.kind == "full"]
-    if not fulls:
-        raise FileNotFoundError(f"no full version registered for table {path}")
-    return [(f"{path}/v-{r.version}", StructType.fromJson(json.loads(r.schema)))
-            for r in entries[fulls[-1]:]]
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table's current rows (see :func:`current_versions`)."""
-    versions = current_versions(spark, path)
-    schema = versions[0][1]
-    return spark.read.schema(schema).parquet(*[p for p, _ in versions])
+        raise ValueError(f"refusing to write {name}: NULL in required columns {bad}")
+    schema = StructType([StructField(f.name, f.dataType) for f in df.schema])
+    _point(spark, table_name(spark, name), schema, folder)
+    return spark.read.schema(schema).parquet(folder), int(stats.get("rows") or 0)
+
+
+def _point(spark: SparkSession, table: str, schema: StructType, folder: str) -> None:
+    """Let the catalog's table have the rows in ``folder``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]} LOCATION '{output_root(spark)}/database'")
+    if spark.catalog.tableExists(table):
+        if spark.table(table).schema == schema:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            return
+        spark.sql(f"DROP TABLE {table}")  # its files stay
+    spark.catalog.createTable(table, path=folder, source="parquet", schema=schema)
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """The current rows of table ``name``."""
+    return spark.table(table_name(spark, name))

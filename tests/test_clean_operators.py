@@ -6,7 +6,7 @@ from decimal import Decimal
 from martkit.operators import clean as C
 from martkit.operators.keys import assign_surrogate_keys
 from martkit.sources.staging import read_staging_csv
-from martkit.sources.tables import current_versions, write_table
+from martkit.sources.tables import read_table, write_table
 
 
 def test_table_operators_compose(spark):
@@ -59,8 +59,7 @@ def test_csv_to_parquet_round_trip(spark, scratch_dir):
     header = text.split("\n")[0].split(";")
     df = read_staging_csv(spark, path, "stg_stores", source_columns=header)
     assert df.columns[0] == "store_code" and dict(df.dtypes)["population"] == "string"
-    write_table(df, f"{scratch_dir}/stores", required=("store_code",))
-    (version, _), = current_versions(spark, f"{scratch_dir}/stores")
-    back = spark.read.schema(df.schema).parquet(version)
+    write_table(df, "stores_read", required=("store_code",))
+    back = read_table(spark, "stores_read")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     assert sorted(r.store_name for r in back.collect() if r.store_name) == ["Loja Um"]

@@ -46,8 +46,8 @@ def test_extending_categories_leaves_the_warehouse_alone(spark):
     J.build_warehouse(spark, folder).collect()
 
     def categories():
-        fact = read_table(spark, L.table_path(spark, "fact_order")).select("order_key", "category_key")
-        dim = read_table(spark, L.table_path(spark, "dim_category")).select("category_key", "raw_category", "category_name")
+        fact = read_table(spark, "fact_order").select("order_key", "category_key")
+        dim = read_table(spark, "dim_category").select("category_key", "raw_category", "category_name")
         return sorted(map(str, fact.join(dim, "category_key").collect()))
 
     before = categories()

@@ -7,7 +7,7 @@ from conftest import data_dir
 from martkit.plans import load as L
 from martkit.plans.warehouse import category_dimension
 from martkit.sources.staging import load_staging
-from martkit.sources.tables import current_versions, read_table, write_table
+from martkit.sources.tables import read_table, write_table
 
 
 def test_build_warehouse_rerun_replaces_tables(spark):
@@ -15,31 +15,32 @@ def test_build_warehouse_rerun_replaces_tables(spark):
     first = {r.table_name: r.row_count for r in J.build_warehouse(spark, folder).collect()}
     second = {r.table_name: r.row_count for r in J.build_warehouse(spark, folder).collect()}
     assert first == second
-    fact = read_table(spark, L.table_path(spark, "fact_order"))
+    fact = read_table(spark, "fact_order")
     assert fact.count() == first["fact_order"] == spark.read.parquet(f"{folder}/stg_orders.parquet").count()
     keys = [r.order_key for r in fact.select("order_key").collect()]
     assert sorted(keys) == list(range(1, len(keys) + 1))
-    checks = read_table(spark, L.table_path(spark, "load_checks"))
+    checks = read_table(spark, "load_checks")
     assert checks.count() == 7
 
 
-def test_write_refuses_null_required_keys(spark, scratch_dir):
+def test_write_refuses_null_required_keys(spark):
     good = spark.createDataFrame([(1,), (2,)], "k int")
-    write_table(good, f"{scratch_dir}/t", required=("k",))
+    write_table(good, "numbers", required=("k",))
     bad = spark.createDataFrame([(1,), (None,)], "k int")
     with pytest.raises(ValueError):
-        write_table(bad, f"{scratch_dir}/t", required=("k",))
-    assert read_table(spark, f"{scratch_dir}/t").count() == 2
+        write_table(bad, "numbers", required=("k",))
+    assert read_table(spark, "numbers").count() == 2
 
 
-def test_refresh_replaces_and_append_adds(spark, scratch_dir):
-    path = f"{scratch_dir}/t"
+def test_refresh_replaces_the_whole_table(spark):
+    path = "refreshed"
     write_table(spark.createDataFrame([(1,), (2,)], "k int"), path)
     write_table(spark.createDataFrame([(3,)], "k int"), path)
     assert sorted(r.k for r in read_table(spark, path).collect()) == [3]
-    write_table(spark.createDataFrame([(4,)], "k int"), path, mode="append")
-    assert sorted(r.k for r in read_table(spark, path).collect()) == [3, 4]
-    assert len(current_versions(spark, path)) == 2
+    write_table(read_table(spark, path).union(spark.createDataFrame([(4,)], "k int")), path)
+    assert sorted(r.k for r in spark.sql("SELECT k FROM mart.refreshed").collect()) == [3, 4]
+    write_table(spark.createDataFrame([("x", 1)], "name string, k int"), path)
+    assert read_table(spark, path).columns == ["name", "k"]
     empty = spark.createDataFrame([], "k int")
     write_table(empty, path)
     assert read_table(spark, path).count() == 0
@@ -59,7 +60,7 @@ def test_new_spellings_are_numbered_after_existing_keys(spark):
 def test_merge_changes_only_milestones_of_the_written_fact(spark):
     folder = data_dir("sf0.001")
     J.order_fact(spark, folder)
-    path = L.table_path(spark, "fact_order")
+    path = "fact_order"
     updates = load_staging(spark, folder).order_updates
     changing = {*L.FACT_MILESTONES, *L.MERGED_COLUMNS} - {"order_number"}
 
@@ -75,6 +76,6 @@ def test_merge_changes_only_milestones_of_the_written_fact(spark):
     L.merge_into_fact(spark, updates)
     assert stored() == merged
     orders = {r["order_number"] for r in before.values()}
-    unknown = read_table(spark, L.table_path(spark, "unknown_order_updates")).collect()
+    unknown = read_table(spark, "unknown_order_updates").collect()
     assert unknown and not any(r.order_number.strip() in orders for r in unknown)
     assert sum(r["delivery_date_key"] == -1 for r in merged.values()) < sum(r["delivery_date_key"] == -1 for r in before.values())
