@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.plans import analyses as A
 from martkit.plans import checks as C
 from martkit.plans import load as L
 from martkit.plans import profiling as P
+from martkit.plans import publish as Pb
 from martkit.plans import reports as Rp
 from martkit.plans import updates as U
 from martkit.plans import versions as V
@@ -372,3 +374,41 @@ def open_orders_aging(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_order_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Orders on several lines of the load log ``stg_order_loads``, and the version that counts."""
     return V.repeated_order_versions(spark.read.parquet(f"{folder}/stg_order_loads.parquet"))
+
+
+def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the warehouse, then publish the directors' nine reports from its stored tables."""
+    L.build_warehouse(star(spark, folder), verify=False)
+    return Pb.publish_reports(spark)
+
+
+def current_order_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order of the load log: its newest line, with later milestone reports merged in."""
+    return V.current_order_fact(star(spark, folder), spark.read.parquet(f"{folder}/stg_order_loads.parquet"))
+
+
+# -- analyses -----------------------------------------------------------------
+
+def delivery_time_with_open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of orders still undelivered after each number of days, open orders included."""
+    return A.delivery_time_with_open_orders(star(spark, folder))
+
+
+def discount_by_order_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Discount rate and mean tickets per tenth of the order lines by gross amount."""
+    return A.discount_by_order_size(star(spark, folder).staging.orders)
+
+
+def missing_measure_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether missing item counts and amounts cluster in some stores or channels."""
+    return A.missing_measure_bias(star(spark, folder))
+
+
+def category_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Category shares of each month's revenue, and what new spellings bring."""
+    return A.category_mix_by_month(star(spark, folder))
+
+
+def reconcile_order_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Net amounts against gross less discount."""
+    return A.reconcile_order_amounts(star(spark, folder).staging.orders)

@@ -794,3 +794,62 @@ VERIFY_LOAD = " UNION ALL ".join(
     f"SELECT '{name}' AS check_name, CAST(count(*) AS BIGINT) AS checked_rows, "
     f"CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS violations, "
     f"count(*) FILTER (WHERE NOT ok) = 0 AS passed FROM ({sql})" for name, sql in _CHECK_SQL)
+
+# ----------------------------------------------------------------- analyses
+
+# The newest line of each order takes the place of the order extract.
+CURRENT_ORDER_FACT = f"""WITH stg_orders AS (
+  SELECT trim(l.order_number, ' ') AS order_number, NULL AS store_code,
+         l.* EXCLUDE (order_number, picked_on, invoiced_on, dispatched_on, delivered_on),
+         {', '.join(f"coalesce(CAST(u.{m} AS VARCHAR), l.{m}) AS {m}" for m in ('picked_on', 'invoiced_on', 'dispatched_on', 'delivered_on'))}
+  FROM stg_order_loads l LEFT JOIN ({LATEST_ORDER_STATE}) u ON u.order_number = trim(l.order_number, ' ')
+  WHERE load_sequence = (SELECT max(m.load_sequence) FROM stg_order_loads m WHERE trim(m.order_number, ' ') = trim(l.order_number, ' '))),
+""" + STAR.removeprefix("WITH ") + """SELECT f.order_number, s.load_sequence, CAST(f.order_date_key AS INTEGER) AS order_date_key,
+  CAST(f.delivery_date_key AS INTEGER) AS delivery_date_key, f.store_key, c.category_name, f.discount, f.channel, f.item_count, f.net_amount,
+  f.days_to_pick, f.days_to_invoice, f.days_to_dispatch, f.days_to_deliver, f.days_total
+  FROM fact f JOIN cat_dim c USING (category_key) JOIN stg_orders s USING (order_number)"""
+
+DISCOUNT_BY_ORDER_SIZE = f"""WITH l AS (
+  SELECT {money('gross_amount')} AS gross, {money('net_amount')} AS net, {discount('discount')} AS label FROM stg_orders),
+ranked AS (
+  SELECT *, CAST(ceil(10 * count(*) OVER (ORDER BY gross RANGE UNBOUNDED PRECEDING) / CAST(count(*) OVER () AS DECIMAL(18,0))) AS INTEGER) AS size_decile
+  FROM l WHERE gross IS NOT NULL)
+SELECT size_decile, min(gross) AS min_gross, max(gross) AS max_gross, count(*) AS orders,
+  count(*) FILTER (WHERE label = 'Sim') AS discounted_orders, count(*) FILTER (WHERE label = 'Nao') AS full_orders,
+  {rr("(100 * count(*) FILTER (WHERE label = 'Sim'))", "count(*) FILTER (WHERE label IN ('Sim', 'Nao'))")} AS pct_discounted,
+  {rr("(100 * sum(net) FILTER (WHERE label = 'Sim'))", "(100 * count(net) FILTER (WHERE label = 'Sim'))")} AS avg_ticket_discounted,
+  {rr("(100 * sum(net) FILTER (WHERE label = 'Nao'))", "(100 * count(net) FILTER (WHERE label = 'Nao'))")} AS avg_ticket_full
+FROM ranked GROUP BY size_decile"""
+
+MISSING_MEASURE_BIAS = STAR + """, groups AS (
+  SELECT 'store' AS dimension, s.store_code AS value, item_count, net_amount FROM fact JOIN store_dim s USING (store_key)
+  UNION ALL SELECT 'channel', channel, item_count, net_amount FROM fact),
+whole AS (SELECT count(*) FILTER (WHERE item_count IS NULL) / count(*) AS i, count(*) FILTER (WHERE net_amount IS NULL) / count(*) AS a FROM fact)
+SELECT dimension, value, count(*) AS orders, count(*) FILTER (WHERE item_count IS NULL) AS no_item_count,
+  count(*) FILTER (WHERE net_amount IS NULL) AS no_net_amount,
+  CASE WHEN any_value(i) NOT IN (0, 1) THEN round((count(*) FILTER (WHERE item_count IS NULL) / count(*) - any_value(i))
+    / sqrt(any_value(i) * (1 - any_value(i)) / count(*)), 4) END AS items_z,
+  CASE WHEN any_value(a) NOT IN (0, 1) THEN round((count(*) FILTER (WHERE net_amount IS NULL) / count(*) - any_value(a))
+    / sqrt(any_value(a) * (1 - any_value(a)) / count(*)), 4) END AS amount_z
+FROM groups, whole GROUP BY dimension, value"""
+
+CATEGORY_MIX_BY_MONTH = STAR + f""", marked AS (
+  SELECT coalesce(strftime(ordered_at, '%Y-%m'), 'N/I') AS year_month, {category_label('cat_fold', 0)} AS category_name, net_amount,
+         cat_fold IS NOT NULL AND NOT coalesce(bool_or(ordered_at < TIMESTAMP '2024-02-01') OVER (PARTITION BY cat_fold), false) AS fresh
+  FROM lines),
+months AS (SELECT year_month, sum(net_amount) AS whole FROM marked GROUP BY 1)
+SELECT year_month, category_name, count(*) AS orders, {money_out('sum(net_amount)')} AS revenue,
+  {rr(f"(100 * {cents('sum(net_amount)')})", cents('any_value(whole)'))} AS pct_of_month,
+  {rr(f"(100 * {cents('coalesce(sum(net_amount) FILTER (WHERE fresh), 0)')})", cents('any_value(whole)'))} AS pct_new_spellings
+FROM marked JOIN months USING (year_month) GROUP BY year_month, category_name"""
+
+RECONCILE_ORDER_AMOUNTS = f"""WITH l AS (
+  SELECT {money('net_amount')} AS net, {money('gross_amount')} - {money('discount_amount')} AS expected,
+         {money_text('net_amount')} AS amount_text FROM stg_orders),
+s AS (
+  SELECT *, CASE WHEN net = expected THEN 'agrees'
+    WHEN regexp_matches(amount_text, '^-?\\d{{1,3}}(\\.\\d{{3}})+$') AND CAST(replace(amount_text, '.', '') AS DECIMAL(18,2)) = expected THEN 'agrees_as_thousands'
+    WHEN net IS NULL OR expected IS NULL THEN 'not_checkable' ELSE 'disagrees' END AS status FROM l)
+SELECT v.status, count(s.status) AS lines, CAST(coalesce(sum(net), 0) AS DECIMAL(38,2)) AS revenue,
+  CAST(coalesce(sum(CASE WHEN s.status = 'agrees_as_thousands' THEN expected ELSE net END), 0) AS DECIMAL(38,2)) AS settled_revenue
+FROM (VALUES ('agrees'), ('agrees_as_thousands'), ('not_checkable'), ('disagrees')) v(status) LEFT JOIN s USING (status) GROUP BY v.status"""

@@ -79,8 +79,8 @@ def milestone_columns(df: DataFrame) -> list[Column]:
     return [F.expr(e) for e in MILESTONE_EXPRS]
 
 
-def order_lines(orders: DataFrame) -> DataFrame:
-    """Every order line typed, one row per line, without dimension keys.
+def order_lines(orders: DataFrame, *more: str) -> DataFrame:
+    """Every order line typed, one row per line, without dimension keys; the columns ``more`` stay as they are.
 
     Columns: order_number, ordered_at, erp_day, picked, invoiced, dispatched,
     delivered, store_name (raw), store_code (raw), store_match_name, category
@@ -103,6 +103,7 @@ def order_lines(orders: DataFrame) -> DataFrame:
         as_(P.integer("item_count"), "item_count"),
         as_(P.money("net_amount"), "net_amount"),
         as_(P.money_text("net_amount"), "amount_text"),
+        *more,
     )
     return typed.selectExpr(
         "*",
@@ -335,7 +336,7 @@ class Star:
         return date_dimension(self.lines)
 
     @cached_property
-    def _store_lookup(self) -> DataFrame:
+    def store_lookup(self) -> DataFrame:
         return prepare_lookup(store_lookup(self.store_dim, self.staging.aliases), "name",
                               "store_key")
 
@@ -348,7 +349,7 @@ class Star:
         def build():
             df = self.lines
             if store:
-                df = with_store_key(df, self._store_lookup)
+                df = with_store_key(df, self.store_lookup)
             if category:
                 df = with_category_key(df, self._category_lookup)
             return df

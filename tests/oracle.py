@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-STAGING = ("stg_orders", "stg_order_updates", "stg_stores", "stg_store_areas", "store_aliases")
+STAGING = ("stg_orders", "stg_order_loads", "stg_order_updates", "stg_stores", "stg_store_areas", "store_aliases")
 
 
 def duckdb_rows(folder: str, sql: str):
