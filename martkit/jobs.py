@@ -338,10 +338,10 @@ def stream_order_updates(spark: SparkSession, folder: str) -> DataFrame:
     from martkit.session import new_run_dir
     from martkit.streaming import orders as S
     run = new_run_dir(spark, "order-state")
-    q = S.start_order_state_stream(S.read_stream(spark, folder, "stg_order_updates"),
-                                   f"{run}/state", f"{run}/checkpoint")
+    table = "order_state_" + run.rsplit("-", 1)[1]  # a new stream starts with an empty table
+    q = S.start_order_state_stream(S.read_stream(spark, folder, "stg_order_updates"), table, f"{run}/checkpoint")
     q.awaitTermination()
-    return S.read_order_state(spark, f"{run}/state")
+    return S.read_order_state(spark, table)
 
 
 def stream_order_fact(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,7 @@ from martkit.plans.warehouse import (
     fact_projection,
     store_area_bridge,
 )
+from martkit.sources.buckets import merge_buckets, write_buckets
 from martkit.sources.tables import read_table, write_table
 
 FACT_ORDER = ("order_key", "order_number", "order_date_key", "delivery_date_key", "store_key",
@@ -99,7 +100,7 @@ def write_dimensions(star: Star) -> tuple[dict[str, DataFrame], dict[str, int]]:
 def write_fact(star: Star) -> tuple[DataFrame, int]:
     """Write the fact with its order keys and milestone dates, and read the stored rows back
     without those dates."""
-    fact, rows = write_table(with_order_key(star.fact()), "fact_order", FACT_REQUIRED)
+    fact, rows = write_buckets(with_order_key(star.fact()), "fact_order", "order_number", FACT_REQUIRED)
     return fact.select(*FACT_ORDER), rows
 
 
@@ -168,14 +169,15 @@ def merge_into_fact(spark: SparkSession, updates: DataFrame) -> DataFrame:
     """Merge the latest milestones of ``updates`` into the written fact by order number.
 
     Only the milestones, the delivery date key and the lags change; order keys and all other
-    columns stay as they were loaded, and merging the same updates again changes nothing.
+    columns stay as they were loaded, and merging the same updates again changes nothing.  Only the
+    fact's buckets with reported orders are written anew.
     Updates that name no order of the fact go to the side table ``unknown_order_updates``.
     """
+    merge_buckets(spark, "fact_order", "order_number", latest_order_state(updates),
+                  lambda fact, state: merge_milestones(fact, state).select(fact.columns), FACT_REQUIRED)
     fact = read_table(spark, "fact_order")
-    merged = merge_milestones(fact, latest_order_state(updates)).select(*fact.columns)
-    written, _ = write_table(merged, "fact_order", FACT_REQUIRED)
     write_table(unknown_order_updates(updates, fact), "unknown_order_updates")
-    return written
+    return fact
 
 
 def merge_order_updates(star: Star) -> DataFrame:

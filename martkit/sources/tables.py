@@ -31,29 +31,47 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_table(df: DataFrame, name: str, required: Sequence[str] = ()) -> tuple[DataFrame, int]:
-    """Replace table ``name`` by the rows of ``df``; returns the rows just stored, and their number.
+def store(df: DataFrame, name: str, required: Sequence[str] = (), partition_by: Sequence[str] = ()) -> tuple[str, int]:
+    """Write the rows of ``df`` to a fresh folder for table ``name``; returns the folder and their number.
 
-    The rows, and the NULLs of every ``required`` column, are counted while they are
-    written, so ``df`` is computed once and not cached.  With any such NULL the table stays as it is.
-    ``df`` may read the table that it replaces.
+    The rows, and the NULLs of every ``required`` column, are counted while they are written, so ``df`` is
+    computed once and not cached.  With any such NULL this raises ``ValueError``.
     """
-    spark, seen = df.sparkSession, Observation()
-    folder = f"{output_root(spark)}/tables/{name}/{uuid.uuid4().hex}"
+    seen, folder = Observation(), f"{output_root(df.sparkSession)}/tables/{name}/{uuid.uuid4().hex}"
     df.observe(seen, F.count(F.lit(1)).alias("rows"),
-               *[F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(required)]).write.parquet(folder)
+               *[F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(required)]) \
+      .write.partitionBy(*partition_by).parquet(folder)
     stats = seen.get
     bad = {c: stats[f"null_{i}"] for i, c in enumerate(required) if stats.get(f"null_{i}")}
     if bad:
         raise ValueError(f"refusing to write {name}: NULL in required columns {bad}")
-    schema = StructType([StructField(f.name, f.dataType) for f in df.schema])
-    _point(spark, table_name(spark, name), schema, folder)
-    return spark.read.schema(schema).parquet(folder), int(stats.get("rows") or 0)
+    return folder, int(stats.get("rows") or 0)
+
+
+def plain_schema(df: DataFrame) -> StructType:
+    """The columns of ``df``, all of which may be NULL."""
+    return StructType([StructField(f.name, f.dataType) for f in df.schema])
+
+
+def write_table(df: DataFrame, name: str, required: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """Replace table ``name`` by the rows of ``df``; returns the rows just stored, and their number.
+
+    With a NULL in a ``required`` column the table stays as it is.  ``df`` may read the table that it replaces.
+    """
+    spark = df.sparkSession
+    folder, rows = store(df, name, required)
+    _point(spark, table_name(spark, name), plain_schema(df), folder)
+    return spark.read.schema(plain_schema(df)).parquet(folder), rows
+
+
+def create_database(spark: SparkSession) -> None:
+    database = spark.conf.get(DATABASE_OPTION, DATABASE)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{output_root(spark)}/database'")
 
 
 def _point(spark: SparkSession, table: str, schema: StructType, folder: str) -> None:
     """Let the catalog's table have the rows in ``folder``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]} LOCATION '{output_root(spark)}/database'")
+    create_database(spark)
     if spark.catalog.tableExists(table):
         if spark.table(table).schema == schema:
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")

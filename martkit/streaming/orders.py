@@ -3,14 +3,13 @@
 * :func:`start_order_fact_stream` appends typed, keyed fact rows batch by batch
   through the file sink, whose commit log makes the output exactly-once.
 * :func:`start_order_state_stream` keeps the latest milestone state per order in
-  Spark's state store (no watermark: late lines still count).  Each batch emits
-  the new full state of the orders it touched into its own batch folder;
-  :func:`read_order_state` keeps the newest row per order.
+  Spark's state store (no watermark: late lines still count).  Each batch replaces the rows
+  of the orders it touched in a table with one row per order.
 * :func:`start_completeness_stream` keeps the six completeness counters in a
   global streaming aggregate and writes the six-row report every batch;
   :func:`read_completeness_report` returns the newest one.
 
-Batch output goes to ``batch=<id>/attempt=<uuid>`` folders and nothing is
+Reports go to ``batch=<id>/attempt=<uuid>`` folders and nothing is
 overwritten: a batch replayed after a restart writes a second attempt with the
 same rows (the state store replays from its committed version), and readers
 use one attempt of the newest batch.
@@ -43,7 +42,9 @@ from martkit.plans.warehouse import (
     with_store_key,
 )
 from martkit.session import checkpoint_root
+from martkit.sources.buckets import merge_buckets, write_buckets
 from martkit.sources.staging import STAGING_SCHEMAS
+from martkit.sources.tables import read_table, table_name
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
@@ -115,30 +116,29 @@ def order_state_updates(updates_stream: DataFrame) -> DataFrame:
     return base.groupBy("order_number").agg(*aggs, F.max("_at").alias("last_extracted_at"))
 
 
-def start_order_state_stream(updates_stream: DataFrame, state_dir: str, checkpoint: str,
+def start_order_state_stream(updates_stream: DataFrame, table: str, checkpoint: str,
                              available_now: bool = True,
                              processing_time: str | None = None) -> StreamingQuery:
-    """Keep the latest milestone state per order current under ``state_dir``."""
+    """Keep the latest milestone state per order current in the catalog table ``table``, one row per order.
+
+    A batch has the whole new state of its orders, which takes the place of their rows, so a
+    batch that is repeated after a stop changes nothing.  The table is created if it is missing.
+    """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("order_number",
-                           *[unpack_date(F.col(raw)).alias(raw) for _, raw in MILESTONES],
-                           "last_extracted_at")
-        out.write.mode("errorifexists").parquet(
-            f"{state_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+        new = batch.select("order_number", *[unpack_date(F.col(raw)).alias(raw) for _, raw in MILESTONES], "last_extracted_at")
+        spark = batch.sparkSession
+        if not spark.catalog.tableExists(table_name(spark, table)):
+            write_buckets(new.limit(0), table, "order_number")
+        merge_buckets(spark, table, "order_number", new, lambda old, new: old.join(new, "order_number", "left_anti").unionByName(new))
 
     writer = order_state_updates(updates_stream).writeStream.outputMode("update") \
         .option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _run(writer, available_now, processing_time)
 
 
-def read_order_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current state: per order, the row written by the newest batch (attempts of
-    one batch hold the same rows, so any of them will do)."""
-    log = spark.read.parquet(state_dir)
-    newest = F.max_by(F.struct(*[F.col(c) for c in STATE_COLUMNS[1:]]),
-                      F.struct(F.col("batch"), F.col("attempt")))
-    return log.groupBy("order_number").agg(newest.alias("_s")) \
-        .select("order_number", *[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS[1:]])
+def read_order_state(spark: SparkSession, table: str) -> DataFrame:
+    """Current state, one row per order."""
+    return read_table(spark, table).select(*STATE_COLUMNS)
 
 
 # -- completeness report -------------------------------------------------------------------

@@ -7,6 +7,7 @@ from conftest import data_dir
 from martkit.plans import load as L
 from martkit.plans.warehouse import category_dimension
 from martkit.sources.staging import load_staging
+from martkit.sources.buckets import merge_buckets, write_buckets
 from martkit.sources.tables import read_table, write_table
 
 
@@ -79,3 +80,22 @@ def test_merge_changes_only_milestones_of_the_written_fact(spark):
     unknown = read_table(spark, "unknown_order_updates").collect()
     assert unknown and not any(r.order_number.strip() in orders for r in unknown)
     assert sum(r["delivery_date_key"] == -1 for r in merged.values()) < sum(r["delivery_date_key"] == -1 for r in before.values())
+
+
+def test_a_merge_writes_only_the_buckets_that_it_touches(spark):
+    rows = [(str(i), 0) for i in range(200)]
+    write_buckets(spark.createDataFrame(rows, "name string, n int"), "counted", "name", buckets=8)
+
+    def files():
+        return {f for (f,) in spark.sql("SELECT DISTINCT _metadata.file_path FROM mart.counted").collect()}
+
+    before, changes = files(), spark.createDataFrame([("7", 5), ("new", 6)], "name string, n int")
+
+    def upsert(old, new):
+        return old.join(new, "name", "left_anti").unionByName(new)
+
+    for _ in range(2):
+        merge_buckets(spark, "counted", "name", changes, upsert)
+        found = sorted((r.name, r.n) for r in read_table(spark, "counted").collect())
+        assert found == sorted({**dict(rows), "7": 5, "new": 6}.items())
+    assert len(before & files()) >= 6

@@ -33,16 +33,18 @@ def test_order_state_stream_restart(spark, scratch_dir):
     os.makedirs(landing)
     for f in files[:2]:
         os.link(f"{src}/{f}", f"{landing}/{f}")
-    ck, state = f"{scratch_dir}/ck", f"{scratch_dir}/state"
+    ck, state = f"{scratch_dir}/ck", "order_state_restarted"
     stream = S.read_stream(spark, landing, "stg_order_updates", glob="*.parquet", max_files_per_trigger=1)
     S.start_order_state_stream(stream, state, ck).awaitTermination()
     for f in files[2:]:
         os.link(f"{src}/{f}", f"{landing}/{f}")
-    # Replaying an already written batch folder must not change anything: rerun with the same checkpoint.
+    # The stream goes on from its checkpoint.
     stream = S.read_stream(spark, landing, "stg_order_updates", glob="*.parquet", max_files_per_trigger=1)
     S.start_order_state_stream(stream, state, ck).awaitTermination()
     expected = latest_order_state(load_staging(spark, folder).order_updates)
     assert rows(S.read_order_state(spark, state).select(*expected.columns)) == rows(expected)
+    stored = spark.table(f"mart.{state}")
+    assert stored.count() == stored.select("order_number").distinct().count()
 
 
 def test_fact_stream_equals_batch_fact(spark, scratch_dir):
