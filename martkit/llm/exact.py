@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.llm.sieve import sifted, table
 from martkit.llm.storage import decided, stored
 
 FIRST_BYTES = 48
@@ -46,9 +47,11 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
     left = alike.filter(F.col("length") > FIRST_BYTES) \
                 .select("id", "length", "piece", F.col("head").alias("group")).distinct()
-    rest = docs.withColumns({"length": F.octet_length("body"), "piece": F.substring("body", 1, FIRST_BYTES)}) \
-               .filter(F.col("length") > FIRST_BYTES).join(left, ["id", "length", "piece"]) \
-               .select("id", "length", "group", F.expr(f"substring(body, {FIRST_BYTES + 1})").alias("rest"))
+    # Texts known to be single are left out before the others are shuffled.
+    going_on = sifted(docs, F.xxhash64("id"), table(left.select(F.xxhash64("id").alias("hash")), "hash"))
+    rest = going_on.withColumns({"length": F.octet_length("body"), "piece": F.substring("body", 1, FIRST_BYTES)}) \
+                   .filter(F.col("length") > FIRST_BYTES).join(left, ["id", "length", "piece"]) \
+                   .select("id", "length", "group", F.expr(f"substring(body, {FIRST_BYTES + 1})").alias("rest"))
     done, width = FIRST_BYTES, LATER_BYTES
     rest = stored(rest, "exact")
     while not rest.isEmpty():
