@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 #: Pieces that are encoded separately; the rank files were made with it.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Transitions, and encoded pieces, that a worker keeps before it starts afresh.
-KEEP = 300_000
+KEEP = 150_000
+#: Texts that a worker hands on at once.
+ROWS = 500
 #: Bytes of a piece after which the tokens that are settled are read off.
 BLOCK = 4096
 #: The rank of a merge that does not exist.
@@ -293,21 +295,26 @@ def id_lists(texts: Iterable[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(runs), "<i4")))
 
 
+def _encoding(ranks_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(ranks_path)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                runs = (encoder(text.as_py() or "") for text in part.column(1))
+                yield pa.RecordBatch.from_arrays([part.column(0), id_lists(runs)], ["key", "ids"])
+
+    return encode
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, ids)``: the token ids of each row's whole text, an empty array for NULL.
 
-    ``ranks_path`` must be readable on every executor.
+    ``ranks_path`` must be readable on every executor.  Every row gives a row, also if it repeats another.
     """
     kind = docs.schema[key].dataType.simpleString()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks_path)
-        for batch in batches:
-            runs = (encoder(text.as_py() or "") for text in batch.column(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), id_lists(runs)], ["key", "ids"])
-
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(encode, f"key {kind}, ids array<int>").withColumnRenamed("key", key)
+    return rows.mapInArrow(_encoding(ranks_path), f"key {kind}, ids array<int>").withColumnRenamed("key", key)
 
 
 def decode_stream(ids: Iterable[Iterable[int]], token: dict[int, bytes]) -> Iterator[str]:
@@ -324,11 +331,7 @@ def _tokens(path: str) -> dict[int, bytes]:
     return {rank: word for word, rank in load_ranks(path).items()}
 
 
-def decode_ids(encoded: DataFrame, ranks_path: str, key: str = "doc_id", ids: str = "ids",
-               block: int = 65536) -> DataFrame:
-    """``(key, ids, text)``: the text that each row's ids stand for; NULL ids give an empty text."""
-    kind = encoded.schema[key].dataType.simpleString()
-
+def _decoding(ranks_path: str, block: int = 65536) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = _tokens(ranks_path)
         for batch in batches:
@@ -340,5 +343,20 @@ def decode_ids(encoded: DataFrame, ranks_path: str, key: str = "doc_id", ids: st
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              ["key", "ids", "text"])
 
+    return decode
+
+
+def decode_ids(encoded: DataFrame, ranks_path: str, key: str = "doc_id", ids: str = "ids",
+               block: int = 65536) -> DataFrame:
+    """``(key, ids, text)``: the text that each row's ids stand for; NULL ids give an empty text."""
+    kind = encoded.schema[key].dataType.simpleString()
     rows = encoded.select(F.col(key).alias("key"), F.col(ids).alias("ids"))
-    return rows.mapInArrow(decode, f"key {kind}, ids array<int>, text string").withColumnRenamed("key", key)
+    return rows.mapInArrow(_decoding(ranks_path, block), f"key {kind}, ids array<int>, text string").withColumnRenamed("key", key)
+
+
+def round_trip(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(key, ids, text)``: :func:`encode_texts` and :func:`decode_ids` in one pass, so a task needs one worker."""
+    kind, encode, decode = docs.schema[key].dataType.simpleString(), _encoding(ranks_path), _decoding(ranks_path)
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return rows.mapInArrow(lambda batches: decode(encode(batches)), f"key {kind}, ids array<int>, text string") \
+               .withColumnRenamed("key", key)

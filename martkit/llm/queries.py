@@ -55,8 +55,7 @@ def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its token ids and the text they decode to, as digests."""
-    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    decoded = bpe.decode_ids(bpe.encode_texts(_table(spark, folder, "documents"), ranks), ranks)
+    decoded = bpe.round_trip(_table(spark, folder, "documents"), _tokenizer("byte_bpe_multi_50k.tiktoken"))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
