@@ -25,8 +25,6 @@ from martkit.llm.storage import stored
 
 #: At most so many labelled documents are learned from; those with the smallest hash.
 MOST_LABELLED = 20_000
-#: At most so many words have a score of their own; those whose log-odds are surest.
-MOST_WORDS = 20_000
 #: Documents that the prior adds for each word, clean and toxic ones in their proportion, and
 #: the least standard deviations from zero that count.
 PRIOR, LEAST_Z = 3.0, 3.0
@@ -142,7 +140,7 @@ def _word_scores(docs: DataFrame) -> tuple[dict[str, float], float]:
     places = by_word.filter("word NOT LIKE '%*'").agg(F.sum("good")).first()[0]
     share = F.col("good") / max(places or 0, 1)
     best = by_word.select("word", odds.alias("odds"), sure.alias("z"), share.alias("share")) \
-                  .filter(F.abs("z") >= LEAST_Z).orderBy(F.abs("z").desc(), "word").limit(MOST_WORDS).collect()
+                  .filter(F.abs("z") >= LEAST_Z).orderBy(F.abs("z").desc(), "word").collect()
     odds, share = (np.array([r[c] for r in best]) for c in ("odds", "share"))
     whole = np.array([not r.word.endswith("*") for r in best], bool)
     low, high = 0.0, 50.0
@@ -187,14 +185,16 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     """Learn from the texts that ``labels`` marks 1 or 0, MOST_LABELLED at most.
 
     Words are learned from one half of them; chance and calibration from the other half.
-    Labels of NULL and other values, and labels without a document, are passed over.  Where
+    Labels of NULL and other values, and labels without a document, are passed over; a document with
+    several labels is toxic if one says so, and copies of a text have the label of the smallest key.  Where
     nothing can be learned, every text gets the same score.
     """
     known = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("toxic")) \
-                  .filter("toxic IN (0, 1) AND id IS NOT NULL").orderBy(F.xxhash64("id"), "id").limit(MOST_LABELLED)
+                  .filter("toxic IN (0, 1) AND id IS NOT NULL").groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(MOST_LABELLED)
     known = stored(known, "labels")  # its size is bounded, so it goes to every executor
     taught = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(known), "id")
-    taught = stored(taught.dropDuplicates(["text"]), "taught")  # copies would count as evidence
+    first = taught.groupBy("text").agg(F.min(F.struct("id", "toxic")).alias("first"))  # copies would count as evidence
+    taught = stored(first.select("text", "first.*"), "taught")
     half = F.pmod(F.xxhash64("id", F.lit("half")), F.lit(2))
     model = Model(*_word_scores(taught.filter(half == 0)))
 
@@ -204,6 +204,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
     rest = taught.filter(half == 1).withColumn("key", F.struct("id", "toxic"))
     rows = _scan(rest, "key", "text", SEGMENTS, scores).select("key.toxic", "words", "scores").collect()
+    rows.sort()  # so that sums do not depend on how the documents are dealt out
     if rows:
         _calibrate(model, np.array([r.toxic for r in rows]), np.array([r.words for r in rows]), [r.scores for r in rows])
     return model
@@ -224,14 +225,13 @@ def toxicity(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "te
 
 
 def drop_toxic(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text", reject: float = REJECT) -> DataFrame:
-    """``docs`` without the rows whose text scores ``reject`` or more."""
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    at = docs.columns.index(text)
+    """``docs`` without the rows whose text scores ``reject`` or more; rows that repeat are judged alike.
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = (passages(body.as_py() or "", model) for body in batch.column(at))
-            yield batch.filter(pa.array([model.probability(model.evidence(n, [s for _, _, s in found])) < reject
-                                         for n, found in rows], pa.bool_()))
+    Only scores come back from the Python workers, not the texts.
+    """
+    @F.arrow_udf("double")
+    def score(bodies: pa.Array) -> pa.Array:
+        rows = (passages(body.as_py() or "", model) for body in bodies)
+        return pa.array([model.probability(model.evidence(n, [s for _, _, s in found])) for n, found in rows], pa.float64())
 
-    return docs.mapInArrow(keep, kinds)
+    return docs.filter(score(text) < reject)

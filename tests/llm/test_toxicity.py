@@ -3,7 +3,7 @@
 import random
 import sys
 
-from martkit.llm.toxicity import Model, segments, toxicity
+from martkit.llm.toxicity import REJECT, Model, drop_toxic, fit, segments, toxicity
 
 
 def plain(scores, first=0):
@@ -50,3 +50,17 @@ def test_toxic_passages_are_returned(spark):
     rows = toxicity(spark.createDataFrame([(1, text), (2, "good day"), (3, None)], "doc_id long, text string"), model).collect()
     found = {r.doc_id: [(p.start, p.end, round(p.score, 6)) for p in r.passages] for r in rows}
     assert found == {1: [(20, 22, 5.6), (103, 104, 2.8)], 2: [], 3: []}
+
+
+def test_scores_do_not_depend_on_how_rows_are_dealt_out(spark):
+    # Made-up texts: each occurs twice, and the copies disagree on the label.
+    texts = [f"{'nasty awful' if i % 3 == 0 else 'kind fine'} w{i % 7} w{i % 11}" for i in range(300)]
+    docs = spark.createDataFrame([(i + k, t) for i, t in enumerate(texts) for k in (0, 1000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i + k, int(i % 3 == 0) ^ (k > 0 and i % 5 == 0)) for i in range(300) for k in (0, 1000)],
+                                   "doc_id long, toxic int")
+    found = [{r.doc_id: r.score for r in toxicity(docs, fit(docs.repartition(n), labels.repartition(m))).collect()}
+             for n, m in ((1, 3), (7, 1))]
+    assert found[0] == found[1]
+    model = fit(docs, labels)
+    kept = {r.doc_id for r in drop_toxic(docs, model).collect()}
+    assert kept == {doc for doc, score in found[0].items() if score < REJECT} and 0 < len(kept) < 600
