@@ -40,8 +40,7 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    decoded = bpe.decode_ids(bpe.encode_texts(docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("hash"))),
-                                              ranks, "key"), ranks, "key")
+    decoded = bpe.round_trip(docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("hash"))), ranks, "key")
     return decoded.select("key.doc_id", "ids", F.size("ids").alias("n_tokens"),
                           (F.xxhash64("text") == F.col("key.hash")).alias("round_trip"))
 
