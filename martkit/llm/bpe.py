@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 #: Pieces that are encoded separately; the rank files were made with it.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Transitions, and encoded pieces, that a worker keeps before it starts afresh.
-KEEP = 150_000
+KEEP = 400_000
 #: Texts that a worker hands on at once.
 ROWS = 500
 #: Bytes of a piece after which the tokens that are settled are read off.
