@@ -16,6 +16,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,9 +26,12 @@ from martkit.llm.storage import file_system, shared_folder, stored
 
 MAGIC = b"WARC/1.1\r\n"
 PART_BYTES = 32 << 20
+#: Longer headers are not searched for their end.
+MOST_HEADER = 4 << 20
 #: Payloads of fewer bytes are stored again rather than referred to.
 LEAST_REVISIT = 100
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_MARKS = re.compile(rb"(WARC/1\.1)(?=\r\n)|\r\nContent-Length: ([^\r]*)(?=\r\n)|\r\n(?=\r\n)")
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
@@ -95,7 +99,7 @@ class Archive:
         """Fields, start of the block and start of the next record; None if none starts at ``at``."""
         length = 4096
         while (stop := (head := self.bytes(at, min(length, self.size - at))).find(b"\r\n\r\n")) < 0:
-            if at + length >= self.size or length > 1 << 20 or not head.startswith(MAGIC):
+            if at + length >= self.size or length >= MOST_HEADER or not head.startswith(MAGIC):
                 return None
             length *= 4
         fields = dict(line.split(": ", 1) for line in head[len(MAGIC):stop].decode("utf-8", "replace").split("\r\n")
@@ -108,31 +112,51 @@ class Archive:
         return (fields, block, after) if after <= self.size else None
 
 
+def successors(data: bytes) -> Iterator[tuple[int, int]]:
+    """Every place that could start a record, and where the next record would start.
+
+    Look-alikes that follow each other end at the same blank line and share the last length
+    before it, so one pass serves them all.
+    """
+    starts, measured, length = [], 0, b""
+    for mark in _MARKS.finditer(data):
+        if mark[1]:
+            starts.append(mark.start())
+        elif mark[2] is not None:
+            measured, length = len(starts), mark[2]
+        elif starts:
+            if measured and re.fullmatch(b"[0-9]{1,18}", length):
+                after = mark.start() + 4 + int(length) + 4
+                yield from ((start, after) for start in starts[:measured])
+            starts, measured = [], 0
+
+
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every possible record start in a part: where the chain from it leaves the part."""
     for batch in batches:
         for file, low, high in zip(*map(pa.Array.to_pylist, batch.columns)):
-            archive = Archive(file, PART_BYTES + 8192)
-            data = archive.bytes(low, min(high - low + len(MAGIC) - 1, archive.size - low))
-            places = [low + m.start() for m in re.finditer(re.escape(MAGIC), data)]
+            archive, ahead = Archive(file, 0), 8192
+            # The header of the last record may end after the part.
+            while (data := archive.bytes(low, min(high - low + ahead, archive.size - low))).find(b"\r\n\r\n", high - low) < 0 \
+                    and high + ahead < archive.size and ahead < MOST_HEADER:
+                ahead *= 8
             leaves: dict[int, int] = {}
-            for at in reversed(places):
-                if found := archive.header(at):
-                    after = found[2]
-                    to = after if after >= high else leaves.get(after)
-                    if to is not None:
-                        leaves[at] = to
+            for start, end in reversed(list(successors(data))):
+                at, after = low + start, low + end
+                to = after if after >= high else leaves.get(after)
+                if at < high and to is not None and after <= archive.size:
+                    leaves[at] = to
             yield pa.RecordBatch.from_pydict({"file": [file] * len(leaves), "at": list(leaves), "to": list(leaves.values())},
                                              schema=pa.schema([("file", pa.string()), ("at", pa.int64()), ("to", pa.int64())]))
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _records(batches: Iterator[pa.RecordBatch], part_bytes: int) -> Iterator[pa.RecordBatch]:
     names = ["page", "record_type", "refers_to", "url", "payload"]
     kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.binary()]
     number = re.compile("<urn:page:(-?[0-9]+)>").fullmatch
     for batch in batches:
         for file, at in zip(*map(pa.Array.to_pylist, batch.columns)):
-            archive, high = Archive(file, 4 << 20), (at // PART_BYTES + 1) * PART_BYTES
+            archive, high = Archive(file, 4 << 20), (at // part_bytes + 1) * part_bytes
             rows, size = [], 0
             while at < min(high, archive.size):
                 fields, block, after = archive.header(at)
@@ -146,20 +170,21 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows, size = [], 0
 
 
-def read_warc(archives: DataFrame, key: str = "page_id") -> DataFrame:
-    """``(key, record_type, refers_to, url, payload)`` of every record in the listed archives.
+def read_warc(archives: DataFrame, key: str = "page_id", part_bytes: int = PART_BYTES) -> DataFrame:
+    """``(key, record_type, refers_to, url, payload)`` of every record in the listed archives, which
+    tasks read in parts of ``part_bytes``.
 
     The payload of a revisit is empty.  A record that does not lead on to another record or to
     the end of its file breaks the chain; reading then fails rather than leave records out.
     """
     spark = archives.sparkSession
     size = archives.agg(F.max("size").alias("most"), F.sum("size").alias("all")).first()
-    parts = archives.select("file", "size", F.explode(F.expr(f"sequence(0, size - 1, {PART_BYTES})")).alias("low")) \
-                    .select("file", "low", F.least(F.col("low") + PART_BYTES, "size").alias("high"))
-    tasks = max(1, (size["all"] or 0) // PART_BYTES, archives.count())
+    parts = archives.select("file", "size", F.explode(F.expr(f"sequence(0, size - 1, {part_bytes})")).alias("low")) \
+                    .select("file", "low", F.least(F.col("low") + part_bytes, "size").alias("high"))
+    tasks = max(1, (size["all"] or 0) // part_bytes, archives.count())
     jumps = stored(parts.repartition(tasks, "file", "low").mapInArrow(_chains, "file string, at long, to long"), "chains")
     entries = archives.select("file", F.lit(0).cast("long").alias("at"))
-    for _ in range(math.ceil(math.log2((size["most"] or 0) / PART_BYTES + 2))):
+    for _ in range(math.ceil(math.log2((size["most"] or 0) / part_bytes + 2))):
         entries = stored(entries.unionByName(entries.join(jumps, ["file", "at"]).select("file", F.col("to").alias("at"))),
                          "entries")
         onward = jumps.select("file", F.col("at").alias("to"), F.col("to").alias("next"))
@@ -170,5 +195,5 @@ def read_warc(archives: DataFrame, key: str = "page_id") -> DataFrame:
         raise ValueError(f"the records do not lead to the end of {', '.join(r.file for r in broken)}")
     inside = entries.join(archives, "file").filter("at < size").select("file", "at")
     return inside.repartition(tasks, "file", "at") \
-                 .mapInArrow(_records, "page long, record_type string, refers_to long, url string, payload binary") \
+                 .mapInArrow(partial(_records, part_bytes=part_bytes), "page long, record_type string, refers_to long, url string, payload binary") \
                  .withColumnRenamed("page", key)
