@@ -81,6 +81,11 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
     return covered.join(single.select("doc", "seq", "at", "line"), ["doc", "seq"]).select(F.col("doc").alias(key), "at", "line")
 
 
+def _marked(at: Column, line: Column) -> Column:
+    """A line's number and 32 bits of its digest in one number, which sets can look up."""
+    return F.shiftleft(at.cast("long"), 32).bitwiseOR(F.xxhash64(line).bitwiseAND(0xFFFFFFFF))
+
+
 def drop_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated runs of lines deleted from ``text``, and the columns
     ``n_lines`` and ``n_removed``.
@@ -88,11 +93,15 @@ def drop_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Rows without a key, and NULL texts, stay as they are.  Of rows that repeat a key, one is
     searched, and what is deleted there goes from the same lines of the others.
     """
-    removed = repeated_runs(docs, key, text, least_words).groupBy(key).agg(F.collect_set(F.struct("at", "line")).alias("_removed"))
-    lines = F.split(text, "\n")
-    kept = F.filter(lines, lambda line, at: ~F.array_contains(F.col("_removed"), F.struct(at.alias("at"), F.unhex(F.md5(line)).alias("line"))))
+    removed = repeated_runs(docs, key, text, least_words).groupBy(key) \
+        .agg(F.collect_set(_marked(F.col("at"), F.col("line"))).alias("_removed"))
+    # The lines are split before the join, so that each can be taken from the array by its number.
+    split = docs.withColumn(text, F.split(text, "\n"))
+    every = F.transform(text, lambda line, at: _marked(at, F.unhex(F.md5(line))))
+    kept = F.array_except(every, "_removed")
     some = F.col("_removed").isNotNull()
-    return decided(docs, removed, key).withColumns({
-        "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
-        "n_removed": F.when(some, F.size(lines) - F.size(kept)).otherwise(0).cast("long"),
-        text: F.when(some, F.array_join(kept, "\n")).otherwise(F.col(text))}).drop("_removed")
+    return decided(split, removed, key).withColumns({
+        "n_lines": F.coalesce(F.size(text), F.lit(0)).cast("long"),
+        "n_removed": F.when(some, F.size(text) - F.size(kept)).otherwise(0).cast("long"),
+        text: F.array_join(F.when(some, F.transform(kept, lambda mark: F.get(F.col(text), F.shiftright(mark, 32).cast("int"))))
+                           .otherwise(F.col(text)), "\n")}).drop("_removed")
