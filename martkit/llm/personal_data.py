@@ -6,7 +6,9 @@ Every search is linear in the text, however long its runs of letters or digits a
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -125,6 +127,12 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("local_phone", *m.span()) for m in _LOCAL_PHONE.finditer(text))
 
 
+def _overlaps(spans: list[Span], start: int, end: int) -> bool:
+    """Whether one of ``spans``, which are sorted and apart, shares a character with ``start`` to ``end``."""
+    at = bisect_left(spans, end, key=lambda s: s[1])
+    return at > 0 and spans[at - 1][2] > start
+
+
 def find_personal_data(text: str) -> list[Span]:
     """``(kind, start, end, score)`` by kind and start, in code points, end exclusive.
 
@@ -132,16 +140,19 @@ def find_personal_data(text: str) -> list[Span]:
     pattern and validator hold.  The other kinds also need the score, which context words
     within CONTEXT characters raise; they give way to spans found before that they overlap.
     """
-    found: list[Span] = []
+    found: dict[str, list[Span]] = {}
     for kind, start, end in _proposed(text):
         near = text[max(0, start - CONTEXT):start] + " " + text[end:end + CONTEXT]
         score = min(1.0, _ALONE[kind] + 0.3 * bool(_CONTEXT[kind].search(near)))
         sure = kind in KINDS[:4]
-        if sure or score >= LEAST_SCORE and not any(a < end and start < b for _, a, b, _ in found):
-            found.append((kind, start, end, score))
-    return found
+        if sure or score >= LEAST_SCORE and not any(_overlaps(spans, start, end) for spans in found.values()):
+            found.setdefault(kind, []).append((kind, start, end, score))
+    return list(chain(*found.values()))
 
 
 def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(key, spans)`` for every row, see :func:`find_personal_data`."""
+    """``(key, spans)`` for every row, see :func:`find_personal_data`.
+
+    NULL texts are empty.  Every row gives a row, so those that repeat a key do too.
+    """
     return find_spans(docs, find_personal_data, "kind: string, start: int, end: int, score: double", key, text)
