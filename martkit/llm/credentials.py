@@ -24,18 +24,24 @@ from martkit.llm.storage import stored
 KINDS = ("assign", "access", "hex", "private_key", "service_token", "web_token", "url_password")
 #: A value that more owners than this have is a widely copied example.
 MOST_OWNERS = 10
+#: Keys, tokens and passwords of fewer bits a character are placeholders.
+LEAST_ENTROPY = 2.5
 
 _NAME = re.compile(r"pass(?:word|wd)|secret|token|api_?key", re.I | re.A)
 _VALUE = re.compile(r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _OTHERS = {
-    "private_key": re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]+-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    # Header lines of encrypted keys hold dashes, but no five in a row.
+    "private_key": re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----[^-]*+(?:-(?!----)[^-]*+)*+"
+                              r"-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"),
     "service_token": re.compile(r"(?<![A-Za-z0-9])(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}|sk_live_[A-Za-z0-9]{20,})"),
-    "web_token": re.compile(r"(?<![A-Za-z0-9])eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{20,}"),
-    "url_password": re.compile(r"://[^\s/:@]{1,64}:([^\s/@]{6,128})@"),
+    "url_password": re.compile(r"://[^\s/:@]*+:([^\s/@]{6,}+)@"),
 }
-_MARKS = {"private_key": "PRIVATE KEY-----", "service_token": "_", "web_token": "eyJ", "url_password": "://"}
+_MARKS = {"private_key": ["PRIVATE KEY"], "service_token": ["_", "xox"], "url_password": ["://"]}
+_TOKEN_START = re.compile(r"(?<![A-Za-z0-9])eyJ[A-Za-z0-9_-]{10}")
+_TOKEN_REST = re.compile(r"\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{20,}+")
+_TOKEN_LETTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_-")
 
 
 def entropy(value: str) -> float:
@@ -52,6 +58,21 @@ def _assigned(text: str) -> Iterator[tuple[int, int, str]]:
             yield name.start(), value.end(), value[1]
 
 
+def _web_tokens(text: str) -> Iterator[tuple[int, int, str]]:
+    """Three parts with dots between.  The search goes by the dots, so that a long run of what could
+    start a token is read once."""
+    free, rest = 0, _TOKEN_REST.search(text)
+    while rest:
+        start = dot = rest.start()
+        while start > free and text[start - 1] in _TOKEN_LETTERS:
+            start -= 1
+        first = _TOKEN_START.search(text, start, dot)
+        if first:
+            free = rest.end()
+            yield first.start(), free, text[first.start():free]
+        rest = _TOKEN_REST.search(text, free if first else dot + 1)
+
+
 def find_credentials(text: str) -> list[tuple[str, int, int, bytes]]:
     """``(kind, start, end, digest)`` by start, then kind, in code points, end exclusive; the
     digest is of the value alone, so that differently named copies meet."""
@@ -59,9 +80,10 @@ def find_credentials(text: str) -> list[tuple[str, int, int, bytes]]:
     found += [("access", *m.span(), m[0]) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span(), m[0]) for m in _HEX.finditer(text)]
     for kind, pattern in _OTHERS.items():
-        if _MARKS[kind] in text:
+        if any(mark in text for mark in _MARKS[kind]):
             found += [(kind, *m.span(), m[m.lastindex or 0]) for m in pattern.finditer(text)
-                      if entropy(m[m.lastindex or 0]) > 2.5]
+                      if entropy(m[m.lastindex or 0]) > LEAST_ENTROPY]
+    found += [("web_token", *span) for span in _web_tokens(text) if entropy(span[2]) > LEAST_ENTROPY]
     found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return [(kind, start, end, sha256(value.encode()).digest()) for kind, start, end, value in found]
 
