@@ -38,8 +38,8 @@ BITS = 32
 NODE = (1 << BITS) - 1
 #: Stands for the token before the first.
 START = 1 << 31
-#: Marks that are a piece of their own after a letter and before white space.
-MARKS = frozenset(".,;:!?)")
+#: A run of these marks is a piece of its own after a letter and before white space.
+MARKS = '!"#$%&()*+,-./:;<=>?@[]^_`{|}~'
 #: Finds white space other than blanks and line feeds.
 OTHER_SPACE = re.compile(r"[^\S \n]").search
 
@@ -231,24 +231,35 @@ class Encoder(dict):
     def __missing__(self, part: str) -> bytes:
         if len(self) >= self.keep:
             self.clear()
+        word = part.rstrip(MARKS)
         if part.isalpha():
             ids = self.pieces.encode(" " + part)
             ids = pack(f"<{len(ids)}I", *ids)
-        elif part[-1:] in MARKS and part[:-1].isalpha():
-            ids = self[part[:-1]] + self.pieces[part[-1]]
+        elif word.isalpha():
+            ids = self[word] + self.pieces[part[len(word):]]
+        elif "\n" in part and all(lines := part.split("\n")):
+            ids = self.pieces["\n"].join([self[lines[0]], *map(self.bare, lines[1:])])
         else:
             ids = self.whole(" " + part)
         self[part] = ids
         return ids
 
+    def bare(self, part: str) -> bytes:
+        """The ids of what starts a text or line and is followed by white space or nothing."""
+        word = part.rstrip(MARKS)
+        if not word.isalpha():
+            return self.whole(part)
+        return self.pieces[word] + self.pieces[part[len(word):]] if len(word) < len(part) else self.pieces[word]
+
     def whole(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, splitter().findall(text)))
 
-    def __call__(self, text: str) -> bytes:
+    def __call__(self, text: str, parts: list[str] | None = None) -> bytes:
+        """The ids of ``text``; ``parts`` is what its spaces separate, if that is known."""
         if "  " in text or "\n " in text or OTHER_SPACE(text):
             return self.whole(text)
-        first, *rest = text.split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, rest))
+        first, *rest = parts or text.split(" ")
+        return self.bare(first) + b"".join(map(self.__getitem__, rest))
 
 
 def load_ranks(path: str) -> dict[bytes, int]:

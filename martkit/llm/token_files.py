@@ -106,29 +106,39 @@ class LibraryEncoder(Encoder):
 
     def __init__(self, tokenizer):
         super().__init__(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
-        names = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-        #: Whether a token starts with a space, which byte-level vocabularies write as a letter.
-        self.opens = np.array([name is not None and name[0] == "\u0120" for name in names])
+        names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
+        #: Whether a token starts with a space or line feed, which byte-level vocabularies write as letters.
+        self.opens = {mark: np.array([name[:1] == letter for name in names]) for mark, letter in ((" ", "\u0120"), ("\n", "\u010a"))}
 
     def whole(self, text: str) -> bytes:
         ids = self.pieces.encode(text)
         return pack(f"<{len(ids)}I", *ids)
 
-    def learn(self, texts: list[str]) -> None:
-        """Encode the new words of ``texts`` together, which costs much less than one by one.
+    def together(self, words: set[str], mark: str) -> Iterator[tuple[str, bytes]]:
+        """Encode words after a space or line feed, many at once, which costs much less than one by one.
 
-        Each follows a space and has letters only, so a token that starts with a space starts a word.
+        Only those of letters alone are encoded, so a token that starts with the mark starts a word.
+        A space belongs to the word's first token; a line feed is a token of its own and is left out.
         """
-        new = set().union(*(text.split(" ") for text in texts)).difference(self)
-        words = list({w for p in new if (w := p[:-1] if p[-1:] in MARKS else p).isalpha() and w not in self})
+        letters, skip = [w for w in words if w.isalpha()], 4 * (mark == "\n")
+        for at in range(0, len(letters), 10_000):
+            some = letters[at:at + 10_000]
+            ids = np.array(self.pieces.encode(mark + mark.join(some)), "<u4")
+            starts = (4 * np.flatnonzero(self.opens[mark][ids])).tolist()
+            data = ids.tobytes()
+            yield from zip(some, (data[a + skip:b] for a, b in zip(starts, [*starts[1:], len(data)])))
+
+    def learn(self, parts: set[str]) -> None:
+        """Encode the new words among ``parts``, which spaces separate in texts."""
+        new = [part.split("\n") for part in parts if part not in self]
+        words = {word for lines in new if (word := lines[0].rstrip(MARKS)) not in self}
+        after = {word for lines in new for line in lines[1:] if (word := line.rstrip(MARKS)) not in self.pieces}
         if len(self) + len(new) > self.keep:
             self.clear()
-        for at in range(0, len(words), 10_000):
-            some = words[at:at + 10_000]
-            ids = np.array(self.pieces.encode(" " + " ".join(some)), "<u4")
-            starts = (4 * np.flatnonzero(self.opens[ids])).tolist()
-            data = ids.tobytes()
-            self.update(zip(some, (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)]))))
+        if len(self.pieces) + len(after) > self.keep:
+            self.pieces.clear()
+        self.update(self.together(words, " "))
+        self.pieces.update(self.together(after, "\n"))
 
 
 @lru_cache(2)
@@ -146,8 +156,9 @@ def _encoded(batches: Iterable[pa.RecordBatch], encoder: LibraryEncoder, end: by
         for at in range(0, batch.num_rows, 500):
             keys, texts = (column.to_pylist() for column in batch.slice(at, 500).columns)
             texts = [text or "" for text in texts]
-            encoder.learn(texts)
-            yield from ((key, encoder(text) + end) for key, text in zip(keys, texts))
+            parts = [text.split(" ") for text in texts]
+            encoder.learn(set().union(*parts))
+            yield from ((key, encoder(*text) + end) for key, *text in zip(keys, texts, parts))
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id",
