@@ -394,6 +394,11 @@ def delivery_time_with_open_orders(spark: SparkSession, folder: str) -> DataFram
     return A.delivery_time_with_open_orders(star(spark, folder))
 
 
+def backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders waiting at the end of each day, per depot and delivery stage."""
+    return A.backlog_by_day(star(spark, folder))
+
+
 def discount_by_order_size(spark: SparkSession, folder: str) -> DataFrame:
     """Discount rate and mean tickets per tenth of the order lines by gross amount."""
     return A.discount_by_order_size(star(spark, folder).staging.orders)

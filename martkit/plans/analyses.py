@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import parse as P
+from martkit.functions import text as T
 from martkit.functions.numeric import mean_of, round_money, share_pct
-from martkit.functions.sql import as_, lit
+from martkit.functions.sql import as_, col, lit
+from martkit.operators.keys import first_line_per_key
 from martkit.operators.running import running_total
 from martkit.plans import rules as R
 from martkit.plans.warehouse import Star, category_name, discount_label
+from martkit.sources.staging import STORE_COLUMNS
 
 
 def delivery_time_with_open_orders(star: Star) -> DataFrame:
@@ -35,6 +38,44 @@ def delivery_time_with_open_orders(star: Star) -> DataFrame:
     return at_risk.select("segment", F.col("days").cast("int"), "at_risk", "delivered", (100 * left).alias("pct_undelivered"))
 
 
+def backlog_by_day(star: Star) -> DataFrame:
+    """Orders that wait at the end of each day, by the store's depot and the last stage reached by then.
+
+    An order waits from its ERP entry until the day before its delivery, and days end with the latest
+    order date.  Each order adds one where it enters a stage and takes one away where it leaves, so its
+    waiting days are never listed: the changes are added up per store and day, then per depot.
+    """
+    # A later stage counts even if an earlier one has no date, so each ends where any later one begins.
+    stages = ("erp_day", "picked", "invoiced", "dispatched", "delivered")
+    labels = ("none", *stages[1:4])
+    far = F.lit("9999-12-31").cast("date")
+    stays = F.array(*[F.struct(F.lit(label).alias("last_stage"), F.greatest("erp_day", stage).alias("start"),
+                               F.least(far, *stages[at + 1:]).alias("stop"), F.col(stage).isNotNull().alias("reached"))
+                      for at, (label, stage) in enumerate(zip(labels, stages))])
+    entry = F.unix_date("erp_day").cast("long")
+    changes = star.fact(store=True, category=False).filter("erp_day IS NOT NULL") \
+        .select("store_key", entry.alias("entry"), F.explode(stays).alias("s")).filter("s.reached AND s.start < s.stop") \
+        .select("store_key", "entry", "s.last_stage", F.explode(F.array(
+            F.struct(F.col("s.start").alias("day"), F.lit(1).alias("n")), F.struct(F.col("s.stop").alias("day"), F.lit(-1).alias("n")))).alias("c")) \
+        .groupBy("store_key", "last_stage", "c.day").agg(F.sum("c.n").alias("n"), F.sum(F.col("c.n") * F.col("entry")).alias("entries"))
+
+    register = first_line_per_key(star.staging.stores, col(T.trim_spaces("store_code")), list(STORE_COLUMNS), "store_code")
+    depots = star.store_dim.select("store_key", "store_code").join(
+        register.selectExpr("store_code", as_(f"nullif({T.trim_spaces('depot_code')}, '')", "depot")), "store_code", "left")
+    cells = changes.join(depots, "store_key").groupBy(F.coalesce("depot", F.lit(R.UNKNOWN)).alias("depot_code"), "last_stage", "day") \
+                   .agg(F.sum("n").alias("n"), F.sum("entries").alias("entries"))
+    # A depot's stage has one row per day at most.  What holds after a change holds until the next.
+    in_order = Window.partitionBy("depot_code", "last_stage").orderBy("day")
+    end = F.broadcast(star.lines.agg(F.max(F.to_date("ordered_at")).alias("end")))
+    levels = cells.select("depot_code", "last_stage", "day", F.sum("n").over(in_order).alias("orders"),
+                          F.sum("entries").over(in_order).alias("entries"), F.lead("day").over(in_order).alias("next")) \
+                  .crossJoin(end).filter("orders > 0 AND day <= end")
+    days = F.sequence("day", F.least(F.date_sub("next", 1), "end"))
+    waited = F.col("orders") * F.unix_date("day") - F.col("entries")
+    return levels.select("depot_code", "last_stage", "orders", "entries", F.explode(days).alias("day")) \
+                 .select("day", "depot_code", "last_stage", "orders", mean_of(waited, F.col("orders")).alias("avg_days_open"))
+
+
 def discount_by_order_size(orders: DataFrame) -> DataFrame:
     """Discount rate and mean tickets for each tenth of the order lines, by gross amount.
 

@@ -853,3 +853,14 @@ s AS (
 SELECT v.status, count(s.status) AS lines, CAST(coalesce(sum(net), 0) AS DECIMAL(38,2)) AS revenue,
   CAST(coalesce(sum(CASE WHEN s.status = 'agrees_as_thousands' THEN expected ELSE net END), 0) AS DECIMAL(38,2)) AS settled_revenue
 FROM (VALUES ('agrees'), ('agrees_as_thousands'), ('not_checkable'), ('disagrees')) v(status) LEFT JOIN s USING (status) GROUP BY v.status"""
+
+BACKLOG_BY_DAY = STAR + """, depots AS (
+  SELECT s.store_key, coalesce(nullif(trim(r.depot_code, ' '), ''), 'Nao Informado') AS depot_code
+  FROM store_dim s LEFT JOIN store_first r ON r.code = s.store_code AND s.store_key <> -1),
+waiting_days AS (
+  SELECT CAST(unnest(generate_series(min(erp_day), max(CAST(ordered_at AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day FROM lines)
+SELECT day, depot_code, CASE WHEN dispatched <= day THEN 'dispatched' WHEN invoiced <= day THEN 'invoiced'
+    WHEN picked <= day THEN 'picked' ELSE 'none' END AS last_stage,
+  CAST(count(*) AS BIGINT) AS orders, """ + rr("sum(date_diff('day', erp_day, day))", "count(*)") + """ AS avg_days_open
+  FROM fact JOIN depots USING (store_key) JOIN waiting_days ON erp_day <= day AND (delivered IS NULL OR delivered > day)
+  GROUP BY ALL"""
