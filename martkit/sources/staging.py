@@ -68,12 +68,14 @@ def read_staging_csv(spark: SparkSession, path: str, table: str, sep: str = ";",
     return df.toDF(*target.fieldNames())
 
 
-def write_staging_csv(df: DataFrame, path: str, sep: str = ";", encoding: str = "UTF-8") -> None:
+def write_staging_csv(df: DataFrame, path: str, sep: str = ";", encoding: str = "UTF-8",
+                      lines_per_file: int = 200_000) -> None:
     """Write an all-text table as headed, delimited files that :func:`read_staging_csv` reads back as they were.
 
-    NULL and empty cells both become empty ones.
+    NULL and empty cells both become empty ones.  A file has at most ``lines_per_file`` lines, since one task
+    reads it as a whole: a larger table gives more files, not larger ones.
     """
-    df.write.options(header="true", sep=sep, encoding=encoding, quoteAll="true", emptyValue="", nullValue="", **CELLS).csv(path)
+    df.write.options(maxRecordsPerFile=lines_per_file, header="true", sep=sep, encoding=encoding, quoteAll="true", emptyValue="", nullValue="", **CELLS).csv(path)
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -83,14 +85,16 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     read by a single task and everything computed per line before the first
     shuffle runs on one core.  When the scan has fewer partitions than the
     session's default parallelism, the lines are dealt round-robin to that many
-    partitions; a large input already arriving in many splits is left as it is,
-    so no shuffle is added at scale.  Streaming inputs are returned unchanged.
+    partitions, or to four for each split if that is more, so that partitions do
+    not grow with the input; a large input already arriving in many splits is left
+    as it is, so no shuffle is added at scale.  Streaming inputs are returned unchanged.
     """
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+    splits = df.rdd.getNumPartitions()
+    if splits < target:
+        return df.repartition(max(target, 4 * splits))
     return df
 
 
