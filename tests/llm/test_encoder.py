@@ -1,8 +1,9 @@
 """Cached words give the ids of the tokenizer libraries, whatever stands around them."""
 
 import os
-from struct import unpack
+from struct import pack, unpack
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -42,3 +43,24 @@ def test_library_words(plain, texts):
     encoder.learn({part for text in texts for part in text.split(" ")})
     assert [list(unpack(f"<{len(ids) // 4}I", ids)) for ids in map(encoder, texts)] \
         == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+@settings(max_examples=400, deadline=None)
+@given(texts=TEXTS)
+def test_columns_of_texts(plain, texts):
+    encoder = token_files._encoder(VOCABULARY)
+    found = encoder.column(pa.array(texts, pa.string()))
+    assert [list(unpack(f"<{len(ids) // 4}I", ids)) for ids in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_words_are_encoded_together_when_the_cache_is_full(plain, monkeypatch):
+    encoder, calls = token_files.LibraryEncoder(plain), []
+    monkeypatch.setattr(encoder, "keep", 700)
+    encode = encoder.pieces.encode
+    monkeypatch.setattr(encoder.pieces, "encode", lambda text: calls.append(text) or encode(text))
+    letters = "abcdefghij"
+    for first in "xyz":
+        texts = [" ".join(f"{first}{a}{b}{mark}" for b in letters for mark in ("", ",", ".")) + f"\n{first}{a}" for a in letters for _ in range(5)]
+        found = list(token_files._encoded([pa.record_batch({"key": range(50), "text": texts})] * 4, encoder, b""))
+        assert [ids for _, ids in found[:50]] == [pack(f"<{len(i)}I", *i) for i in (plain.encode(t).ids for t in texts)]
+    assert len(calls) < 60
