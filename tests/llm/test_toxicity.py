@@ -1,5 +1,6 @@
 """Maximum-scoring segments: what they are, and how long the search takes."""
 
+import gc
 import random
 import sys
 
@@ -34,11 +35,13 @@ def test_search_is_linear_where_sums_fall():
             return trace
 
         before = sys.gettrace()
+        gc.disable()  # finalizers of other objects would be counted
         sys.settrace(trace)
         try:
             segments([(10 * i, 0.5) for i in range(n)])
         finally:
             sys.settrace(before)
+            gc.enable()
         return count
 
     assert steps(800) < 2.5 * steps(400)
