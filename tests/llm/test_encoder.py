@@ -1,6 +1,7 @@
 """Cached words give the ids of the tokenizer libraries, whatever stands around them."""
 
 import os
+import random
 from struct import pack, unpack
 
 import pyarrow as pa
@@ -34,6 +35,29 @@ def test_transducer(library, texts):
     assert [list(unpack(f"<{len(ids) // 4}I", ids)) for ids in map(encoder, texts)] == [library.encode_ordinary(t) for t in texts]
 
 
+@settings(max_examples=400, deadline=None)
+@given(texts=TEXTS)
+def test_columns_by_ranks(library, texts):
+    found = bpe._encoder(RANKS).column(pa.array([*texts, None], pa.string()))
+    assert [list(unpack(f"<{len(ids) // 4}I", ids)) for ids in found] == [*map(library.encode_ordinary, texts), []]
+
+
+@pytest.mark.parametrize("keep, slots", [(bpe.KEEP, bpe.SLOTS), (2000, 4)])
+def test_new_words_go_through_the_transducer_together(library, monkeypatch, keep, slots):
+    monkeypatch.setattr(bpe, "KEEP", keep)
+    monkeypatch.setattr(bpe, "SLOTS", slots)
+    encoder, calls = bpe.RankEncoder(bpe.load_ranks(RANKS)), []
+    encode = encoder.transducer.encode
+    monkeypatch.setattr(encoder.transducer, "encode", lambda piece: calls.append(piece) or encode(piece))
+    draw = random.Random(1)
+    # Made-up words, most of which occur once; some are long.
+    words = ["".join(draw.choices("etaoinshrdluéßñ日", k=draw.choice([1, 3, 5, 9, 20, 90]))) for _ in range(6000)]
+    texts = [" ".join(words[i:i + 60]) for i in range(0, 6000, 50)]
+    found = [list(unpack(f"<{len(ids) // 4}I", ids)) for ids in encoder.column(pa.array(texts))]
+    assert found == [library.encode_ordinary(t) for t in texts]
+    assert len(calls) < 200 + sum(len(word.encode()) >= bpe.SHORT for word in words)
+
+
 @settings(max_examples=400, deadline=None)
 @given(texts=TEXTS)
 def test_library_words(plain, texts):
