@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import data_dir
 
@@ -53,6 +54,24 @@ def test_odd_rows_with_and_without_shared_fingerprints(spark, bits):
     assert sorted(map(tuple, found.collect())) == by_text(DOCUMENTS)
 
 
+def test_counts_are_shuffled_in_ranges_of_fingerprints(monkeypatch):
+    monkeypatch.setattr(collocations, "HELD", 500)
+    draw, rows, plain = np.random.default_rng(1), [], {}
+    for _ in range(20):
+        keys = draw.integers(0, 3000, 1000).astype(np.uint64) << np.uint64(45)
+        checks, pointers = draw.integers(0, 3, 1000).astype(np.uint64), draw.integers(0, 99, 1000)
+        for key, check, pointer in zip(keys.view(np.int64).tolist(), checks.tolist(), pointers.tolist()):
+            n, first, low, high = plain.get(key, (0, pointer, check, check))
+            plain[key] = n + 1, min(first, pointer), min(low, check), max(high, check)
+        for size in 1, 2:
+            rows += [row for batch in collocations._packed([(keys, checks, pointers)], size) for row in batch.to_pylist()]
+    assert len(rows) < 20 * 2 * 50
+    rows.sort(key=lambda row: (row["size"], row["range"]))
+    batches = [pa.RecordBatch.from_pylist(rows[i:i + 700]) for i in range(0, len(rows), 700)]
+    found = [tuple(row.values()) for batch in collocations._totals(8)(iter(batches)) for row in batch.to_pylist()]
+    assert sorted(found) == sorted((key, size, *rest) for key, rest in plain.items() for size in (1, 2) if rest[0] >= 8)
+
+
 def test_long_texts_are_cut_at_ends_of_pieces(spark, monkeypatch):
     monkeypatch.setattr(collocations, "BLOCK", 50)
     parts = list(collocations._parts(LOUD * 9))
