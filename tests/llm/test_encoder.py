@@ -88,3 +88,14 @@ def test_words_are_encoded_together_when_the_cache_is_full(plain, monkeypatch):
         found = list(token_files._encoded([pa.record_batch({"key": range(50), "text": texts})] * 4, encoder, b""))
         assert [ids for _, ids in found[:50]] == [pack(f"<{len(i)}I", *i) for i in (plain.encode(t).ids for t in texts)]
     assert len(calls) < 60
+
+
+def test_the_library_is_not_asked_where_tokens_stand(plain):
+    class Tokens:
+        """The tokenizer without the slower form of encoding."""
+
+        id_to_token, get_vocab_size, encode_batch_fast = plain.id_to_token, plain.get_vocab_size, plain.encode_batch_fast
+
+    text = "Some words, some\nlines  and 12 spaces"
+    found = token_files.LibraryEncoder(Tokens()).column(pa.array([text, text[:10]]))
+    assert [list(unpack(f"<{len(ids) // 4}I", ids)) for ids in found] == [plain.encode(t).ids for t in (text, text[:10])]
