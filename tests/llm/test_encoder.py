@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 from struct import pack, unpack
 
 import pyarrow as pa
@@ -58,6 +59,21 @@ def test_new_words_go_through_the_transducer_together(library, monkeypatch, keep
     assert len(calls) < 200 + sum(len(word.encode()) >= bpe.SHORT for word in words)
 
 
+
+def test_a_worker_does_not_hold_what_a_large_task_learned(library):
+    draw = random.Random(2)
+    # Made-up words, most of which occur once.
+    texts = [" ".join("".join(draw.choices("etaoinshrdlu", k=9)) for _ in range(500)) for _ in range(80)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(80)), pa.array(texts)], ["key", "text"])
+    encode = bpe._encoding(RANKS)
+    list(encode(iter([batch.slice(0, 1)])))  # loads the ranks
+    before = sys.getallocatedblocks()
+    found = [ids for part in encode(iter([batch])) for ids in part.column(1).to_pylist()]
+    assert found == [library.encode_ordinary(text) for text in texts]
+    del found
+    assert sys.getallocatedblocks() < before + 50_000
+
+
 @settings(max_examples=400, deadline=None)
 @given(texts=TEXTS)
 def test_library_words(plain, texts):
